@@ -3,7 +3,7 @@
 All locations come from the Spark session, so on a cluster they resolve to
 the shared storage the cluster is configured with:
 
-* ``chipreg.output.dir`` if set, else ``spark.sql.warehouse.dir``: root of the
+* ``spark.chipreg.output.dir`` if set, else ``spark.sql.warehouse.dir``: root of the
   tables jobs write (new snapshots, appended batches, quarantine, audit log).
 * ``spark.checkpoint.dir``: root of streaming checkpoints and of lineage cuts.
   When the session has none, ``<output root>/_checkpoints`` is registered as
@@ -21,7 +21,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OUTPUT_DIR_CONF = "chipreg.output.dir"
+OUTPUT_DIR_CONF = "spark.chipreg.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 

@@ -20,15 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_number(df: DataFrame, order_col: str, out_col: str = "rn", start: int = 1,
+def dense_number(df: DataFrame, order_col: str | list[str], out_col: str = "rn", start: int = 1,
                  partitions: int | None = None) -> DataFrame:
-    """Adds ``out_col`` = start, start+1, ... in ``order_col`` order (unique key)."""
+    """Adds ``out_col`` = start, start+1, ... in ``order_col`` order (a unique
+    key: one column or a list of columns)."""
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     spark = df.sparkSession
     from chipreg.sources.warehouse import checkpoint_root
 
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(order_col)).sortWithinPartitions(order_col)
+    ordered = df.repartitionByRange(n, *[F.col(c) for c in order_cols]).sortWithinPartitions(
+        *order_cols)
     frozen = ordered.checkpoint(eager=True)
 
     positioned = frozen.select(

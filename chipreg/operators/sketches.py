@@ -1,0 +1,63 @@
+"""Mergeable heavy-hitter summary (Misra-Gries) for top-k by count.
+
+Each task keeps at most ``capacity`` counters over its rows; when a batch
+pushes it over, every counter drops by the (capacity+1)-th largest count and
+non-positive ones leave. Summing the per-task summaries is again a valid
+summary (Agarwal et al., "Mergeable Summaries", PODS 2012): each key's
+estimate undercounts its true count by at most ``n / (capacity + 1)`` over
+``n`` rows, and every key above that share survives.
+
+Only ``capacity`` rows per task cross the shuffle, instead of one row per
+distinct key.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The per-partition step runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SUMMARY = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("cnt", T.LongType()),
+])
+
+
+def _summarize(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        labels = pd.Series(dtype="object")
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            grouped = pdf.groupby("key", dropna=False, sort=False)
+            counts = counts.add(grouped.size().astype("int64"), fill_value=0).astype("int64")
+            batch_labels = grouped["label"].min()
+            labels = pd.concat([labels, batch_labels]).groupby(level=0).min()
+            if len(counts) > capacity:
+                threshold = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts - threshold
+                counts = counts[counts > 0]
+            labels = labels.reindex(counts.index)
+        if len(counts):
+            yield pd.DataFrame({"key": counts.index.astype(object), "label": labels.values,
+                                "cnt": counts.values.astype("int64")})
+    return run
+
+
+def heavy_hitters(df: DataFrame, key: str, label: str, capacity: int = 5000) -> DataFrame:
+    """Estimated counts of the most frequent ``key`` values: ``key, label
+    (smallest label seen), cnt``. Estimates never exceed the true count and
+    fall short by at most ``rows / (capacity + 1)``."""
+    partial = df.select(F.col(key).alias("key"), F.col(label).alias("label")).mapInPandas(
+        _summarize(capacity), _SUMMARY)
+    return partial.groupBy("key").agg(F.min("label").alias("label"), F.sum("cnt").alias("cnt"))

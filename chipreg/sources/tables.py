@@ -32,3 +32,27 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reads one registry table as a stream of its Parquet files.
+
+    A table stored as a folder streams its files as they appear; a table
+    stored as a single file streams from its parent folder filtered to that
+    file name.
+    """
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))

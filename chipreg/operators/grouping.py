@@ -28,3 +28,17 @@ def ordered_concat(df: DataFrame, group_col: str, order_col: str, columns: dict[
         *[F.expr(f"listagg({src}, '{sep}') WITHIN GROUP (ORDER BY _chunk)").alias(dst)
           for src, dst in columns.items()]
     )
+
+
+def count_with_label(df: DataFrame, group_cols: list[str], label_col: str, label_name: str,
+                     count_name: str) -> DataFrame:
+    """Rows per group plus the group's smallest ``label_col`` value.
+
+    ``min`` over a string cannot run in a hash aggregate, so counting first
+    per (group, label) keeps the big pass hash-based and partial; the sort
+    based ``min`` then sees one row per distinct label only.
+    """
+    per_label = df.groupBy(*group_cols, F.col(label_col).alias("_label")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_label.groupBy(*group_cols).agg(
+        F.min("_label").alias(label_name), F.sum("_n").alias(count_name))

@@ -27,7 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SUMMARY = T.StructType([
     T.StructField("key", T.StringType()),
-    T.StructField("label", T.StringType()),
     T.StructField("cnt", T.LongType()),
 ])
 
@@ -35,29 +34,23 @@ _SUMMARY = T.StructType([
 def _summarize(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
-        labels = pd.Series(dtype="object")
         for pdf in batches:
             if pdf.empty:
                 continue
-            grouped = pdf.groupby("key", dropna=False, sort=False)
-            counts = counts.add(grouped.size().astype("int64"), fill_value=0).astype("int64")
-            batch_labels = grouped["label"].min()
-            labels = pd.concat([labels, batch_labels]).groupby(level=0).min()
+            counts = counts.add(pdf["key"].value_counts(dropna=False), fill_value=0)
             if len(counts) > capacity:
                 threshold = counts.nlargest(capacity + 1).iloc[-1]
                 counts = counts - threshold
                 counts = counts[counts > 0]
-            labels = labels.reindex(counts.index)
         if len(counts):
-            yield pd.DataFrame({"key": counts.index.astype(object), "label": labels.values,
+            yield pd.DataFrame({"key": counts.index.astype(object),
                                 "cnt": counts.values.astype("int64")})
     return run
 
 
-def heavy_hitters(df: DataFrame, key: str, label: str, capacity: int = 5000) -> DataFrame:
-    """Estimated counts of the most frequent ``key`` values: ``key, label
-    (smallest label seen), cnt``. Estimates never exceed the true count and
-    fall short by at most ``rows / (capacity + 1)``."""
-    partial = df.select(F.col(key).alias("key"), F.col(label).alias("label")).mapInPandas(
-        _summarize(capacity), _SUMMARY)
-    return partial.groupBy("key").agg(F.min("label").alias("label"), F.sum("cnt").alias("cnt"))
+def heavy_hitters(df: DataFrame, key: str, capacity: int = 5000) -> DataFrame:
+    """Estimated counts of the most frequent ``key`` values: ``key, cnt``.
+    Estimates never exceed the true count and fall short by at most
+    ``rows / (capacity + 1)``."""
+    partial = df.select(F.col(key).alias("key")).mapInPandas(_summarize(capacity), _SUMMARY)
+    return partial.groupBy("key").agg(F.sum("cnt").alias("cnt"))

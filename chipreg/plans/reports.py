@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date, days_back, months_back
 from chipreg.functions.text import fold, fold_literal
+from chipreg.operators.grouping import count_with_label
 from chipreg.operators.registry import catalog_key, link_pets
 from chipreg.sources.tables import Tables
 
@@ -67,9 +68,9 @@ def species_count_by_site(spark: SparkSession, base_dir: str, species: int | str
     """
     t = Tables(spark, base_dir)
     rows = _species_window(t, species, months, as_date(as_of))
+    keyed = rows.withColumn("_site", fold("veterinaria"))
     return (
-        rows.groupBy(fold("veterinaria").alias("_site"))
-        .agg(F.min("veterinaria").alias("sede"), F.count(F.lit(1)).alias("perros_atendidos"))
+        count_with_label(keyed, ["_site"], "veterinaria", "sede", "perros_atendidos")
         .select("sede", "perros_atendidos")
         .orderBy(F.desc("perros_atendidos"), F.asc_nulls_first("sede"))
     )
@@ -92,10 +93,10 @@ def monthly_count_at_site(spark: SparkSession, base_dir: str, species: int | str
     rows = _species_window(t, species, months, as_date(as_of)).where(
         fold("veterinaria") == catalog_key(t.veterinaria_cat, site)
     )
+    keyed = rows.select(F.year("fecha_implantacion").alias("anio"),
+                        F.month("fecha_implantacion").alias("mes"), "veterinaria")
     return (
-        rows.groupBy(F.year("fecha_implantacion").alias("anio"),
-                     F.month("fecha_implantacion").alias("mes"))
-        .agg(F.min("veterinaria").alias("sede"), F.count(F.lit(1)).alias("gatos_atendidos"))
+        count_with_label(keyed, ["anio", "mes"], "veterinaria", "sede", "gatos_atendidos")
         .orderBy(F.desc("anio"), F.desc("mes"))
     )
 
@@ -118,11 +119,11 @@ def monthly_count_by_site(spark: SparkSession, base_dir: str, species: int | str
     trailing window (the registry's first benchmark query)."""
     t = Tables(spark, base_dir)
     rows = _species_window(t, species, months, as_date(as_of))
+    keyed = rows.select(F.year("fecha_implantacion").alias("anio"),
+                        F.month("fecha_implantacion").alias("mes"),
+                        fold("veterinaria").alias("_site"), "veterinaria")
     return (
-        rows.groupBy(F.year("fecha_implantacion").alias("anio"),
-                     F.month("fecha_implantacion").alias("mes"),
-                     fold("veterinaria").alias("_site"))
-        .agg(F.min("veterinaria").alias("sede"), F.count(F.lit(1)).alias("gatos_atendidos"))
+        count_with_label(keyed, ["anio", "mes", "_site"], "veterinaria", "sede", "gatos_atendidos")
         .select("anio", "mes", "sede", "gatos_atendidos")
         .orderBy(F.desc("anio"), F.desc("mes"), F.desc("gatos_atendidos"), F.asc_nulls_first("sede"))
     )
@@ -236,9 +237,9 @@ def multi_pet_owners(spark: SparkSession, base_dir: str) -> DataFrame:
     (map-side) aggregate, so a hot owner costs one row per map task.
     """
     t = Tables(spark, base_dir)
+    keyed = t.mascota.select(fold("duenio").alias("_owner"), "duenio")
     return (
-        t.mascota.groupBy(fold("duenio").alias("_owner"))
-        .agg(F.min("duenio").alias("duenio"), F.count(F.lit(1)).alias("mascotas"))
+        count_with_label(keyed, ["_owner"], "duenio", "duenio", "mascotas")
         .where(F.col("mascotas") > 1)
         .select("duenio", "mascotas")
         .orderBy(F.desc("mascotas"), "duenio")
@@ -254,11 +255,10 @@ GROUP BY {_k('duenio')} HAVING count(*) > 1
 def _initials(pets: DataFrame, letters: list[str]) -> DataFrame:
     initial = F.upper(F.substring("nombre", 1, 1))
     keys = [fold_literal(letter.upper()) for letter in letters]
+    initials = pets.select(initial.alias("_ini")).where(fold("_ini").isin(keys))
     return (
-        pets.select(initial.alias("_ini"))
-        .where(fold("_ini").isin(keys))
-        .groupBy(fold("_ini").alias("_key"))
-        .agg(F.min("_ini").alias("letra_inicial"), F.count(F.lit(1)).alias("total_mascotas"))
+        count_with_label(initials.withColumn("_key", fold("_ini")), ["_key"], "_ini",
+                         "letra_inicial", "total_mascotas")
         .select("letra_inicial", "total_mascotas")
     )
 

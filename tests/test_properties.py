@@ -36,7 +36,7 @@ def test_heavy_hitters_bound_with_a_hot_key(spark):
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string"))
         .alias("k")).repartition(6)
     capacity = 200
-    est = {r.key: r.cnt for r in heavy_hitters(df, "k", "k", capacity).collect()}
+    est = {r.key: r.cnt for r in heavy_hitters(df, "k", capacity).collect()}
     exact = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
     slack = n / (capacity + 1)
     assert exact["hot"] - slack <= est["hot"] <= exact["hot"]

@@ -52,7 +52,10 @@ def job_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
 
 
 def stream_checkpoint(spark: SparkSession, job: str, *key_parts: object) -> str:
-    return f"{checkpoint_root(spark)}/chipreg/{job}/{run_key(job, *key_parts)}"
+    """Checkpoint of one streaming job run. It is keyed by the output root as
+    well, because progress is only meaningful together with the sink it
+    wrote to."""
+    return f"{checkpoint_root(spark)}/chipreg/{job}/{run_key(job, output_root(spark), *key_parts)}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -14,6 +14,25 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 1 << 16
 
 
+def rollup_with_lists(df: DataFrame, group_col: str, order_col: str, label_col: str,
+                      label_name: str, count_name: str, columns: dict[str, str], sep: str,
+                      chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Per ``group_col``: row count, smallest ``label_col`` and the ordered
+    lists of :func:`ordered_concat`, in one scan and two aggregation stages
+    (per id-range chunk, then per group) with no join."""
+    chunk_col = F.floor(F.col(order_col) / F.lit(chunk)).alias("_chunk")
+    partial = df.groupBy(group_col, chunk_col).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(label_col).alias("_label"),
+        *[F.expr(f"listagg({src}, '{sep}') WITHIN GROUP (ORDER BY {order_col})").alias(src)
+          for src in columns]
+    )
+    return partial.groupBy(group_col).agg(
+        F.sum("_n").alias(count_name), F.min("_label").alias(label_name),
+        *[F.expr(f"listagg({src}, '{sep}') WITHIN GROUP (ORDER BY _chunk)").alias(dst)
+          for src, dst in columns.items()]
+    )
+
+
 def ordered_concat(df: DataFrame, group_col: str, order_col: str, columns: dict[str, str],
                    sep: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Per ``group_col``: each ``columns`` key joined by ``sep`` in

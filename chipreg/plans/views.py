@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date, days_back, months_back
 from chipreg.functions.text import fold
-from chipreg.operators.grouping import count_with_label, ordered_concat
+from chipreg.operators.grouping import rollup_with_lists
 from chipreg.operators.registry import link_pets
 from chipreg.sources.tables import Tables
 
@@ -123,13 +123,10 @@ def owner_rollup(spark: SparkSession, base_dir: str, more_than: int = 1) -> Data
     pets = Tables(spark, base_dir).mascota.select(
         fold("duenio").alias("_owner"), "duenio", "id", "nombre", "especie"
     )
-    owners = count_with_label(pets, ["_owner"], "duenio", "duenio", "total_mascotas").where(
-        F.col("total_mascotas") > more_than)
-    members = pets.join(owners.select("_owner"), "_owner", "left_semi")
-    lists = ordered_concat(members, "_owner", "id", {"nombre": "nombres_mascotas",
-                                                      "especie": "especies"}, ", ")
+    owners = rollup_with_lists(pets, "_owner", "id", "duenio", "duenio", "total_mascotas",
+                               {"nombre": "nombres_mascotas", "especie": "especies"}, ", ")
     return (
-        owners.join(lists, "_owner")
+        owners.where(F.col("total_mascotas") > more_than)
         .select("duenio", "total_mascotas", "nombres_mascotas", "especies")
         .orderBy(F.desc("total_mascotas"), "duenio")
     )

@@ -61,3 +61,14 @@ def count_with_label(df: DataFrame, group_cols: list[str], label_col: str, label
         F.count(F.lit(1)).alias("_n"))
     return per_label.groupBy(*group_cols).agg(
         F.min("_label").alias(label_name), F.sum("_n").alias(count_name))
+
+
+# Largest key group a single task may order by itself in a keyed window.
+MAX_WINDOW_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the biggest ``keys`` group (a partial aggregate; only
+    one number reaches the driver)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)

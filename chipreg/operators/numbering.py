@@ -51,3 +51,30 @@ def dense_number(df: DataFrame, order_col: str | list[str], out_col: str = "rn",
     return numbered.withColumn(
         out_col, (F.col("_off") + F.col("_pos") + F.lit(start)).cast("long")
     ).drop("_part", "_pos", "_off")
+
+
+def running_sum(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
+                partitions: int | None = None) -> DataFrame:
+    """Adds ``out_col``: the sum of ``value_col`` over all rows up to and
+    including this one in ``order_cols`` order (a unique key), computed as a
+    distributed prefix sum: per range partition, then shifted by the totals
+    of the partitions before it. No task sees more than its range."""
+    spark = df.sparkSession
+    from chipreg.sources.warehouse import checkpoint_root
+
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frozen = (df.repartitionByRange(n, *[F.col(c) for c in order_cols])
+              .sortWithinPartitions(*order_cols).checkpoint(eager=True))
+    parted = frozen.withColumn("_part", F.spark_partition_id())
+    local = parted.withColumn(
+        "_local", F.sum(value_col).over(
+            Window.partitionBy("_part").orderBy(*order_cols)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = parted.groupBy("_part").agg(F.sum(value_col).alias("_tot"))
+    offsets = totals.select(
+        "_part",
+        F.coalesce(F.sum("_tot").over(Window.orderBy("_part").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return local.join(F.broadcast(offsets), "_part").withColumn(
+        out_col, F.col("_local") + F.col("_off")).drop("_part", "_local", "_off")

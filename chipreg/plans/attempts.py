@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chipreg.operators.numbering import dense_number
+from chipreg.operators.grouping import MAX_WINDOW_ROWS, largest_group
+from chipreg.operators.numbering import dense_number, running_sum
 from chipreg.operators.registry import distinct_rows
 from chipreg.sources import schemas as S
 from chipreg.sources.tables import Tables
@@ -134,11 +135,47 @@ FROM ({ATTEMPT_AUDIT_LOG_SQL}) ORDER BY id DESC LIMIT 10
 """
 
 
-def attempt_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def attempt_requests(spark: SparkSession, base_dir: str,
+                     max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Attempts grouped into requests: per chip and label, in id order, an
     attempt starts a request unless its attempt number is higher than the
-    previous attempt's; the result is the last attempt's outcome."""
+    previous attempt's; the result is the last attempt's outcome.
+
+    A chip can hold a large share of all attempts. When the largest
+    (chip, label) group fits ``max_window_rows``, a window per group does the
+    ordering; beyond that, no window is partitioned by chip: rows are numbered
+    densely in (chip, label, id) order across range partitions, each row meets
+    its predecessor through an equi-join on the number, and request ids are a
+    distributed prefix sum of the request starts.
+    """
     attempts = distinct_rows(Tables(spark, base_dir).chip_attempts, "id")
+    if largest_group(attempts, ["microchip_id", "etiqueta"]) <= max_window_rows:
+        return _requests_by_window(attempts)
+    order = ["microchip_id", "etiqueta", "id"]
+    numbered = dense_number(attempts, order, "_g")
+    prev = numbered.select((F.col("_g") + 1).alias("_g"), F.col("microchip_id").alias("_pchip"),
+                           F.col("etiqueta").alias("_plabel"), F.col("intento").alias("_pint"))
+    paired = numbered.join(prev, "_g", "left")
+    same_key = (F.col("_pchip") == F.col("microchip_id")) & \
+        F.col("_plabel").eqNullSafe(F.col("etiqueta"))
+    continues = same_key & (F.col("intento") > F.col("_pint"))
+    flagged = paired.select(
+        "_g", "id", "microchip_id", "etiqueta", "intento", "error_code", "inicio",
+        F.when(continues, 0).otherwise(1).alias("_start"))
+    with_req = running_sum(flagged, ["_g"], "_start", "_req")
+    return (
+        with_req.groupBy("_req")
+        .agg(F.min("id").alias("first_id"), F.first("microchip_id").alias("microchip_id"),
+             F.first("etiqueta").alias("etiqueta"), F.count(F.lit(1)).alias("intentos"),
+             F.max_by("error_code", "id").alias("_last_code"),
+             F.min_by("inicio", "id").alias("inicio"))
+        .select("first_id", "microchip_id", "etiqueta", "intentos",
+                F.coalesce(F.col("_last_code").cast("string"), F.lit("OK")).alias("resultado"),
+                "inicio")
+    )
+
+
+def _requests_by_window(attempts: DataFrame) -> DataFrame:
     order = Window.partitionBy("microchip_id", "etiqueta").orderBy("id")
     prev = F.lag("intento").over(order)
     starts = attempts.withColumn(

@@ -64,10 +64,3 @@ def zero_pad(col: Column, width: int) -> Column:
     text = col.cast("string")
     return F.when(F.length(text) >= width, text).otherwise(F.lpad(text, width, "0"))
 
-
-# SQL twin of fold() for DuckDB oracles: lower(strip_accents(rtrim(x, ' '))).
-DUCKDB_FOLD = "lower(strip_accents(rtrim({0}, ' ')))"
-
-
-def duckdb_fold(expr: str) -> str:
-    return DUCKDB_FOLD.format(expr)

@@ -276,13 +276,18 @@ def _fold_notes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": [chip], "nueva_nota": [note]})
 
 
-def annotate_notes(chips: DataFrame, attempts: DataFrame) -> DataFrame:
+def annotate_notes(chips: DataFrame, attempts: DataFrame,
+                   max_fold_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """The chip table after the successful attempts' prefixes.
 
     Each successful attempt prepends ``'[<label> T<attempt>] '`` to the
     current notes (null notes count as empty), in order of start time then
     id, so the newest prefix comes first; a null label makes the notes null;
     an attempt whose result would exceed the notes limit is skipped.
+
+    Chips with at most ``max_fold_rows`` attempts are folded one chip per
+    task in a single streaming pass; chips above it (hot chips) go through
+    :func:`_annotate_large`, which splits them across tasks.
     """
     ok = (distinct_rows(attempts, "id").where(F.col("error_code").isNull())
           .select("microchip_id", "inicio", "id",
@@ -290,11 +295,14 @@ def annotate_notes(chips: DataFrame, attempts: DataFrame) -> DataFrame:
                            F.col("intento").cast("string"), F.lit("] ")).alias("prefijo")))
     notes = chips.select(F.col("id").alias("microchip_id"), "observaciones")
     rows = ok.join(notes, "microchip_id")
-    n = int(chips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "microchip_id").sortWithinPartitions(
-        "microchip_id", "inicio", "id")
-    updated = ordered.select("microchip_id", "observaciones", "prefijo").mapInPandas(
-        _fold_notes, _NOTES_OUT)
+    if largest_group(rows, ["microchip_id"]) <= max_fold_rows:
+        updated = _annotate_folding(rows)
+    else:
+        # At most rows / max_fold_rows chips can be this big: a bounded list.
+        big = rows.groupBy("microchip_id").count().where(
+            F.col("count") > max_fold_rows).select("microchip_id")
+        updated = _annotate_folding(rows.join(F.broadcast(big), "microchip_id", "left_anti")) \
+            .unionByName(_annotate_large(rows.join(F.broadcast(big), "microchip_id", "left_semi")))
     hits = updated.withColumn("_hit", F.lit(True))
     merged = chips.join(hits, "id", "left")
     return merged.select(
@@ -304,12 +312,89 @@ def annotate_notes(chips: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def chip_annotation_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+def _annotate_folding(rows: DataFrame) -> DataFrame:
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(n, "microchip_id").sortWithinPartitions(
+        "microchip_id", "inicio", "id")
+    return ordered.select("microchip_id", "observaciones", "prefijo").mapInPandas(
+        _fold_notes, _NOTES_OUT)
+
+
+# Shortest possible prefix: '[' + empty label + ' T' + one digit + '] '.
+MIN_PREFIX = 6
+
+
+def _annotate_large(rows: DataFrame) -> DataFrame:
+    """The greedy prefix fold for chips with very many attempts, spread
+    over tasks.
+
+    Only attempts after a chip's last null-label attempt matter (that one
+    clears the notes). Until the first skipped attempt, an attempt is taken
+    exactly when the running prefix length still fits, which is a
+    distributed prefix sum. After the first skip the room left is shorter
+    than one prefix and every taken prefix uses at least ``MIN_PREFIX``
+    characters, so the rest is a few rounds of "earliest later attempt that
+    still fits", each a grouped minimum.
+    """
+    keyed = rows.withColumn("_o", F.struct("inicio", "id"))
+    resets = keyed.where(F.col("prefijo").isNull()).groupBy("microchip_id").agg(
+        F.max("_o").alias("_reset"))
+    base = (keyed.groupBy("microchip_id").agg(F.first("observaciones").alias("_orig"))
+            .join(resets, "microchip_id", "left")
+            .select("microchip_id",
+                    F.when(F.col("_reset").isNull(), F.col("_orig")).alias("_base"),
+                    (F.lit(NOTES_LIMIT) - F.length(F.coalesce(
+                        F.when(F.col("_reset").isNull(), F.col("_orig")), F.lit(""))))
+                    .alias("_cap")))
+    live = (keyed.join(resets, "microchip_id", "left")
+            .where(F.col("_reset").isNull() | (F.col("_o") > F.col("_reset")))
+            .select("microchip_id", "inicio", "id", "_o", "prefijo",
+                    F.length("prefijo").alias("_p")))
+    summed = running_sum(live, ["microchip_id", "inicio", "id"], "_p", "_g")
+    start = summed.groupBy("microchip_id").agg(F.min(F.col("_g") - F.col("_p")).alias("_g0"))
+    scored = (summed.join(start, "microchip_id").join(base.select("microchip_id", "_cap"),
+                                                      "microchip_id")
+              .withColumn("_s", F.col("_g") - F.col("_g0")))
+    taken = [scored.where(F.col("_s") <= F.col("_cap")).select("microchip_id", "_o", "prefijo")]
+    skips = scored.where(F.col("_s") > F.col("_cap")).groupBy("microchip_id", "_cap").agg(
+        F.min(F.struct("_o", "_s", "_p")).alias("_k"))
+    state = skips.select("microchip_id", F.col("_k._o").alias("_last"),
+                         (F.col("_cap") - F.col("_k._s") + F.col("_k._p")).alias("_room"))
+    tail = (scored.join(state.select("microchip_id", F.col("_last").alias("_skip")),
+                        "microchip_id")
+            .where(F.col("_o") > F.col("_skip"))
+            .select("microchip_id", "_o", "prefijo", "_p")).checkpoint(eager=True)
+    for _ in range(NOTES_LIMIT // MIN_PREFIX + 1):
+        found = (tail.join(state, "microchip_id")
+                 .where((F.col("_o") > F.col("_last")) & (F.col("_p") <= F.col("_room")))
+                 .groupBy("microchip_id", "_room")
+                 .agg(F.min(F.struct("_o", "_p", "prefijo")).alias("_n"))).checkpoint(eager=True)
+        if found.isEmpty():
+            break
+        taken.append(found.select("microchip_id", F.col("_n._o").alias("_o"),
+                                  F.col("_n.prefijo").alias("prefijo")))
+        state = found.select("microchip_id", F.col("_n._o").alias("_last"),
+                             (F.col("_room") - F.col("_n._p")).alias("_room"))
+    accepted = taken[0]
+    for more in taken[1:]:
+        accepted = accepted.unionByName(more)
+    prefixes = accepted.groupBy("microchip_id").agg(
+        F.expr("listagg(prefijo, '') WITHIN GROUP (ORDER BY _o DESC)").alias("_acc"))
+    return base.join(prefixes, "microchip_id", "left").select(
+        F.col("microchip_id").alias("id"),
+        F.when(F.col("_acc").isNull(), F.col("_base"))
+        .otherwise(F.concat(F.col("_acc"), F.coalesce(F.col("_base"), F.lit(""))))
+        .alias("nueva_nota"))
+
+
+def chip_annotation_apply(spark: SparkSession, base_dir: str,
+                          max_fold_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Writes the annotated chip snapshot to a new location and appends the
     attempts' audit rows to the log; returns the snapshot."""
     t = Tables(spark, base_dir)
-    out = job_dir(spark, "chip_annotation_apply", base_dir)
-    snapshot = write_table(annotate_notes(t.microchip, t.chip_attempts), f"{out}/microchip")
+    out = job_dir(spark, "chip_annotation_apply", base_dir, max_fold_rows)
+    snapshot = write_table(annotate_notes(t.microchip, t.chip_attempts, max_fold_rows),
+                           f"{out}/microchip")
     attempt_audit_log(spark, base_dir)
     return snapshot
 

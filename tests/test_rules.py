@@ -240,7 +240,8 @@ def test_change_merge_latest_wins_and_late_changes_do_not_override(spark, make_t
     assert history[2] == TS(2026, 5, 2) and history[1] is None
 
 
-def test_annotation_prefixes_newest_first(spark, make_tables):
+@pytest.mark.parametrize("max_fold_rows", [0, 1_000_000])
+def test_annotation_prefixes_newest_first(spark, make_tables, max_fold_rows):
     chips = [(1, 0, "C1", None, None, None), (2, 0, "C2", None, None, "x" * 250),
              (3, 0, "C3", None, None, "old")]
     # rows: id, etiqueta, microchip_id, intento, error_code, inicio
@@ -253,7 +254,8 @@ def test_annotation_prefixes_newest_first(spark, make_tables):
              (7, "d", 3, 1, None, TS(2026, 1, 5)),
              (8, "z", 99, 1, None, TS(2026, 1, 5))]           # unknown chip
     folder = make_tables(microchip=chips, chip_attempts=tries)
-    notes = {r.id: r.observaciones for r in attempts.chip_annotation_apply(spark, folder).collect()}
+    notes = {r.id: r.observaciones
+             for r in attempts.chip_annotation_apply(spark, folder, max_fold_rows).collect()}
     assert notes == {1: "[demo T1] ", 2: "x" * 250, 3: "[d T1] "}
 
 

@@ -146,3 +146,10 @@ def test_keyed_scans_agree_with_windows(spark, sf):
     hist_window = changes.chip_value_history(spark, sf)
     hist_scan = changes.chip_value_history(spark, sf, max_window_rows=0)
     assert sorted(hist_window.collect()) == sorted(hist_scan.collect())
+
+
+def test_sessions_agree_with_session_windows(spark, sf):
+    feed = read_table(spark, sf, "chip_changes")
+    by_window = aggregates.sessionize(feed)
+    by_scan = aggregates.sessionize(feed, max_window_rows=0)
+    assert sorted(by_window.collect()) == sorted(by_scan.collect())

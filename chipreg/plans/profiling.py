@@ -211,3 +211,52 @@ SELECT min(id) AS "mascotaA", arg_min(microchip_id, id) AS "chipA",
        max(id) AS "mascotaB", arg_max(microchip_id, id) AS "chipB"
 FROM two HAVING count(*) = 2
 """
+
+
+# Registered chip code formats: 'CHIP-<site tag>-<10 digits>' or 15 digits.
+CODE_FORMAT = r"^(?i:CHIP)-[A-Za-z0-9]+-[0-9]{10}$|^[0-9]{15}$"
+
+
+def chip_code_format_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chip codes, stored or arriving in the intake batch, that follow
+    neither registered format: ``tabla``, ``fila`` (the chip id for stored
+    chips), ``codigo``. Null codes are left to the required-value check."""
+    t = Tables(spark, base_dir)
+    bad = ~F.col("codigo").rlike(CODE_FORMAT)
+    stored = t.microchip.where(bad).select(
+        F.lit("microchip").alias("tabla"), F.col("id").alias("fila"), "codigo")
+    arriving = t.chip_intake.dropDuplicates(["fila"]).where(bad).select(
+        F.lit("chip_intake").alias("tabla"), "fila", "codigo")
+    return stored.unionByName(arriving)
+
+
+CHIP_CODE_FORMAT_CHECK_SQL = """
+SELECT 'microchip' AS tabla, id AS fila, codigo FROM microchip
+WHERE NOT regexp_full_match(codigo, '[Cc][Hh][Ii][Pp]-[A-Za-z0-9]+-[0-9]{10}|[0-9]{15}')
+UNION ALL
+SELECT DISTINCT 'chip_intake', fila, codigo FROM chip_intake
+WHERE NOT regexp_full_match(codigo, '[Cc][Hh][Ii][Pp]-[A-Za-z0-9]+-[0-9]{10}|[0-9]{15}')
+"""
+
+
+def reserved_stock_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chips no pet points at, counted per catalog site and implant month
+    (null month for undated chips): the reserved stock each clinic holds."""
+    t = Tables(spark, base_dir)
+    links = t.mascota.select(F.col("microchip_id").alias("id")).where(F.col("id").isNotNull())
+    reserved = t.microchip.join(links, "id", "left_anti")
+    per_spelling = reserved.groupBy(
+        "veterinaria", F.trunc("fecha_implantacion", "month").alias("mes")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    mapped = attach_catalog_id(per_spelling, "veterinaria", t.veterinaria_cat, "sede_id")
+    return mapped.groupBy("sede_id", "mes").agg(F.sum("_n").alias("chips"))
+
+
+RESERVED_STOCK_BY_SITE_SQL = f"""
+SELECT v.id AS sede_id, CAST(date_trunc('month', c.fecha_implantacion) AS DATE) AS mes,
+       count(*) AS chips
+FROM microchip c
+LEFT JOIN veterinaria_cat v ON {_K.format('v.nombre')} = {_K.format('c.veterinaria')}
+WHERE c.id NOT IN (SELECT microchip_id FROM mascota WHERE microchip_id IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -153,3 +153,18 @@ def test_sessions_agree_with_session_windows(spark, sf):
     by_window = aggregates.sessionize(feed)
     by_scan = aggregates.sessionize(feed, max_window_rows=0)
     assert sorted(by_window.collect()) == sorted(by_scan.collect())
+
+
+def test_clustered_layout_prunes_months(spark, sf):
+    import datetime as dt
+
+    from chipreg.plans import maintenance
+
+    written = maintenance.clustered_registry_write(spark, sf)
+    path = written.inputFiles()[0].split("/mes=")[0]
+    month = maintenance.read_clustered(spark, path, dt.date(2026, 3, 1), dt.date(2026, 3, 31))
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(mes" in plan
+    assert "(mes#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    expected = written.where("fecha_implantacion BETWEEN '2026-03-01' AND '2026-03-31'")
+    assert sorted(month.collect()) == sorted(expected.collect())

@@ -46,10 +46,11 @@ def intake_arrivals_hourly(spark: SparkSession, base_dir: str,
 
 INTAKE_ARRIVALS_HOURLY_SQL = """
 SELECT tabla, ventana_inicio, count(*) AS filas FROM (
-  SELECT DISTINCT 'chip_intake' AS tabla, fila, time_bucket(INTERVAL 1 HOUR, recibido_en) AS ventana_inicio
+  SELECT DISTINCT 'chip_intake' AS tabla, fila, to_timestamp(floor(epoch(recibido_en) / 3600) * 3600) AS ventana_inicio
   FROM chip_intake
   UNION ALL
-  SELECT DISTINCT 'pet_intake', fila, time_bucket(INTERVAL 1 HOUR, recibido_en) FROM pet_intake
+  SELECT DISTINCT 'pet_intake', fila, to_timestamp(floor(epoch(recibido_en) / 3600) * 3600)
+  FROM pet_intake
 ) GROUP BY ALL
 """
 
@@ -72,7 +73,7 @@ def attempt_failures_hourly(spark: SparkSession, base_dir: str,
 
 
 ATTEMPT_FAILURES_HOURLY_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, inicio) AS ventana_inicio, etiqueta, count(*) AS intentos,
+SELECT to_timestamp(floor(epoch(inicio) / 3600) * 3600) AS ventana_inicio, etiqueta, count(*) AS intentos,
        count(*) FILTER (WHERE error_code IN (1213, 1205)) AS fallos
 FROM (SELECT DISTINCT * FROM chip_attempts) GROUP BY ALL
 """

@@ -63,5 +63,12 @@ def attach_catalog_id(df: DataFrame, text_col: str, catalog: DataFrame, id_name:
 
 
 def distinct_rows(df: DataFrame, key: str | list[str]) -> DataFrame:
-    """One row per key, for inputs whose repeated keys are delivered copies."""
-    return df.dropDuplicates([key] if isinstance(key, str) else key)
+    """One row per ``key`` for inputs whose rows sharing a key are delivered
+    copies of one another.
+
+    Since the copies are whole-row copies, a full-row ``distinct`` keeps one
+    of each: a hash aggregate on all columns with map-side combining.
+    ``dropDuplicates(key)`` would carry the other columns in ``first()``
+    buffers, which text columns push into a sort-based aggregate.
+    """
+    return df.distinct()

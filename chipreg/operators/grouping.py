@@ -8,12 +8,16 @@ tasks, and then joins the (few) chunk strings per group in chunk order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 16
 
 
+def _joined(items: str, field: str, sep: str) -> Column:
+    return F.array_join(F.transform(items, lambda x: x[field]), sep)
+
+
 def rollup_with_lists(df: DataFrame, group_col: str, order_col: str, label_col: str,
                       label_name: str, count_name: str, columns: dict[str, str], sep: str,
                       chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -23,30 +27,33 @@ def rollup_with_lists(df: DataFrame, group_col: str, order_col: str, label_col:
     chunk_col = F.floor(F.col(order_col) / F.lit(chunk)).alias("_chunk")
     partial = df.groupBy(group_col, chunk_col).agg(
         F.count(F.lit(1)).alias("_n"), F.min(label_col).alias("_label"),
-        *[F.expr(f"listagg({src}, '{sep}') WITHIN GROUP (ORDER BY {order_col})").alias(src)
-          for src in columns]
-    )
-    return partial.groupBy(group_col).agg(
+        F.array_sort(F.collect_list(F.struct(order_col, *columns))).alias("_items"))
+    pieces = partial.select(group_col, "_chunk", "_n", "_label",
+                            *[_joined("_items", src, sep).alias(src) for src in columns])
+    grouped = pieces.groupBy(group_col).agg(
         F.sum("_n").alias(count_name), F.min("_label").alias(label_name),
-        *[F.expr(f"listagg({src}, '{sep}') WITHIN GROUP (ORDER BY _chunk)").alias(dst)
-          for src, dst in columns.items()]
-    )
+        F.array_sort(F.collect_list(F.struct("_chunk", *columns))).alias("_parts"))
+    return grouped.select(group_col, count_name, label_name,
+                          *[_joined("_parts", src, sep).alias(dst) for src, dst in columns.items()])
 
 
 def ordered_concat(df: DataFrame, group_col: str, order_col: str, columns: dict[str, str],
                    sep: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Per ``group_col``: each ``columns`` key joined by ``sep`` in
     ``order_col`` order (nulls skipped, duplicates kept), named by the
-    mapping's values. ``order_col`` must be an integral, unique key."""
+    mapping's values. ``order_col`` must be an integral, unique key.
+
+    Each (group, id-range chunk) sorts only its own rows; the chunk strings
+    are then joined in chunk order."""
     chunk_col = F.floor(F.col(order_col) / F.lit(chunk)).alias("_chunk")
     partial = df.groupBy(group_col, chunk_col).agg(
-        *[F.expr(f"listagg({src}, '{sep}') WITHIN GROUP (ORDER BY {order_col})").alias(src)
-          for src in columns]
-    )
-    return partial.groupBy(group_col).agg(
-        *[F.expr(f"listagg({src}, '{sep}') WITHIN GROUP (ORDER BY _chunk)").alias(dst)
-          for src, dst in columns.items()]
-    )
+        F.array_sort(F.collect_list(F.struct(order_col, *columns))).alias("_items"))
+    pieces = partial.select(group_col, "_chunk",
+                            *[_joined("_items", src, sep).alias(src) for src in columns])
+    grouped = pieces.groupBy(group_col).agg(
+        F.array_sort(F.collect_list(F.struct("_chunk", *columns))).alias("_parts"))
+    return grouped.select(group_col,
+                          *[_joined("_parts", src, sep).alias(dst) for src, dst in columns.items()])
 
 
 def count_with_label(df: DataFrame, group_cols: list[str], label_col: str, label_name: str,

@@ -29,6 +29,8 @@ from chipreg.sources.warehouse import append_batch, job_dir, run_key, write_tabl
 
 CATALOGS = ("especie", "raza", "veterinaria_cat", "cat_nombre_mascota", "cat_nombre")
 CODE_DIGITS = 6
+# Catalogs up to this many rows (counted first) are broadcast to the lookups.
+MAX_BROADCAST_ROWS = 100_000
 
 
 class EmptyCatalog(ValueError):
@@ -70,11 +72,15 @@ FROM raza r JOIN especie e ON r.especie_id = e.id
 
 
 def cyclic_lookup(df: DataFrame, key: Column, catalog: DataFrame, id_col: str,
-                  values: dict[str, str]) -> DataFrame:
-    """Left-joins a size-checked catalog on ``id == key`` (a miss gives
-    nulls), adding ``values`` (catalog column -> output name)."""
-    lookup = F.broadcast(catalog.select(F.col(id_col).cast("long").alias("_cid"),
-                                        *[F.col(c).alias(o) for c, o in values.items()]))
+                  values: dict[str, str], size: int) -> DataFrame:
+    """Left-joins a catalog of ``size`` rows on ``id == key`` (a miss gives
+    nulls), adding ``values`` (catalog column -> output name). The catalog is
+    broadcast only when its counted size is within ``MAX_BROADCAST_ROWS``;
+    a larger one is left to the planner's join choice."""
+    lookup = catalog.select(F.col(id_col).cast("long").alias("_cid"),
+                            *[F.col(c).alias(o) for c, o in values.items()])
+    if size <= MAX_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
     return df.withColumn("_ckey", key.cast("long")).join(
         lookup, F.col("_ckey") == F.col("_cid"), "left").drop("_ckey", "_cid")
 
@@ -88,11 +94,11 @@ def pet_columns(rows: DataFrame, rn: Column, t: Tables, sizes: dict[str, int],
     """Adds the load's pet columns for row number ``rn``: name, species and
     breed (same breed id), birth date and owner."""
     with_name = cyclic_lookup(rows, _cycle(rn, sizes["cat_nombre_mascota"]), t.cat_nombre_mascota,
-                              "id", {"nombre": "nombre"})
+                              "id", {"nombre": "nombre"}, sizes["cat_nombre_mascota"])
     with_breed = cyclic_lookup(with_name, _cycle(rn, sizes["raza"]), breed_lookup(t), "id_raza",
-                               {"especie_txt": "especie", "raza_txt": "raza"})
+                               {"especie_txt": "especie", "raza_txt": "raza"}, sizes["raza"])
     with_owner = cyclic_lookup(with_breed, _cycle(rn, sizes["cat_nombre"], 0), t.cat_nombre, "id",
-                               {"nombre": "_owner_first"})
+                               {"nombre": "_owner_first"}, sizes["cat_nombre"])
     return with_owner.withColumn(
         "fecha_nacimiento",
         F.date_add(F.lit(as_of), (F.lit(-3650) + F.pmod(rn, F.lit(3650))).cast("int")),
@@ -116,7 +122,7 @@ def generate_registry(t: Tables, rows: int, tag: str, as_of: dt.date) -> DataFra
         .alias("observaciones"),
     )
     chips = cyclic_lookup(chips, _cycle(n, sizes["veterinaria_cat"]), t.veterinaria_cat, "id",
-                          {"nombre": "veterinaria"})
+                          {"nombre": "veterinaria"}, sizes["veterinaria_cat"])
     wide = pet_columns(chips, n, t, sizes, as_of)
     return wide.select(
         "n", "codigo", "fecha_implantacion", "veterinaria", "observaciones", "nombre", "especie",

@@ -5,7 +5,8 @@ feed merge.
   means earlier arrival (``recibido_en``, then ``fila``): a key clashing with
   the registry or with a row accepted by an earlier batch (or earlier in the
   same batch) is rejected, and new ids continue from the highest id so far in
-  arrival order. Rows already processed (a repeated ``fila``) are skipped.
+  arrival order. A repeated ``fila`` is dropped by streaming deduplication
+  (a keyed state lookup) before it reaches the batch.
 * The audit log writes two rows per distinct attempt; the log id is derived
   from the attempt id (``2 * attempt_id + seq - 1``), unique without state.
 * The change feed keeps the winning change per chip and column; since the
@@ -48,12 +49,9 @@ def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, sou
     target = getattr(t, table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # Repeated filas were dropped upstream by streaming deduplication.
         rows = distinct_rows(batch, "fila")
         earlier_ok = read_batches(spark, accepted_path, before=batch_id)
-        earlier_bad = read_batches(spark, rejected_path, before=batch_id)
-        for done in (earlier_ok, earlier_bad):
-            if done is not None:
-                rows = rows.join(done.select("fila"), "fila", "left_anti")
         known = target
         if earlier_ok is not None:
             known = target.unionByName(earlier_ok.select("id", *columns))
@@ -66,7 +64,7 @@ def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, sou
         written = read_batches(spark, accepted_path).where(F.col(BATCH_COLUMN) == batch_id)
         write_batch(written.select("id", *columns), registry_path, batch_id)
 
-    stream = stream_table(spark, base_dir, source, max_files_per_trigger)
+    stream = stream_table(spark, base_dir, source, max_files_per_trigger).dropDuplicates(["fila"])
     run_until_caught_up(stream, spark, job, (base_dir, as_of), sink)
     done = read_batches(spark, accepted_path)
     if done is None:

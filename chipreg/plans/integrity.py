@@ -56,7 +56,11 @@ def violations(df: DataFrame, key_cols: list[str], rules: list[tuple[str, str, i
         for name, value_of in extra.items():
             fields.append(value_of(columna).alias(name) if callable(value_of) else value_of.alias(name))
         items.append(F.struct(*fields))
-    exploded = df.select(*key_cols, F.explode(F.array(*items)).alias("_v"))
+    any_broken = F.lit(False)
+    for _, _, _, broken in rules:
+        any_broken = any_broken | F.coalesce(broken, F.lit(False))
+    # Most rows break no rule: keep only rows breaking one before exploding.
+    exploded = df.where(any_broken).select(*key_cols, F.explode(F.array(*items)).alias("_v"))
     return exploded.where(F.col("_v._broken")).select(
         *key_cols, "_v.columna", "_v.regla", "_v.error_code",
         *[F.col(f"_v.{name}").alias(name) for name in extra],

@@ -1,0 +1,41 @@
+"""A bucketed index of key values, for membership checks of small batches
+against a large table.
+
+The distinct keys are written once as Parquet partitioned by
+``bucket = pmod(hash(key), buckets)``. A batch then reads only the bucket
+folders its own keys fall in (partition pruning), so checking a micro-batch
+of a few thousand keys against a registry of billions reads a small share of
+the index instead of rescanning the table. The list of touched buckets has at
+most ``buckets`` entries.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 256
+
+
+def _bucket(col: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(col), F.lit(buckets))
+
+
+def build_key_index(keys: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Writes the distinct non-null values of the single column ``_key``."""
+    (keys.where(F.col("_key").isNotNull()).distinct()
+     .withColumn("bucket", _bucket(F.col("_key"), buckets))
+     .repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def keys_in_index(spark: SparkSession, path: str, batch_keys: DataFrame,
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The index entries (column ``_key``) that share a bucket with one of
+    ``batch_keys._key``; a semi-join with them answers membership."""
+    touched = [r[0] for r in batch_keys.where(F.col("_key").isNotNull())
+               .select(_bucket(F.col("_key"), buckets)).distinct().collect()]
+    index = spark.read.parquet(path)
+    if not touched:
+        return index.where(F.lit(False)).select("_key")
+    return index.where(F.col("bucket").isin(touched)).select("_key")

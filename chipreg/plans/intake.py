@@ -73,15 +73,20 @@ def _first_per_key(df: DataFrame, order_col: str) -> tuple[DataFrame, DataFrame]
             joined.where(F.col(order_col) > F.col("_first")).drop("_first"))
 
 
-def split_chip_batch(batch: DataFrame, chips: DataFrame, as_of: dt.date,
-                     order_col: str = "fila") -> tuple[DataFrame, DataFrame]:
+def split_chip_batch(batch: DataFrame, chips: DataFrame | None, as_of: dt.date,
+                     order_col: str = "fila",
+                     registered_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejections) of a chip batch. Rejections hold ``fila,
-    columna, regla, error_code, choque`` (``choque`` only for key clashes)."""
+    columna, regla, error_code, choque`` (``choque`` only for key clashes).
+
+    Registered codes come from ``chips``, or already folded from
+    ``registered_keys`` (column ``_key``)."""
     row_bad = violations(batch, ["fila"], chip_row_rules(as_of)).withColumn(
         "choque", F.lit(None).cast("string"))
     passing = batch.join(row_bad.select("fila"), "fila", "left_anti")
     keyed = passing.withColumn("_key", fold("codigo"))
-    registered = chips.select(fold("codigo").alias("_key"))
+    registered = registered_keys if registered_keys is not None else \
+        chips.select(fold("codigo").alias("_key"))
     existing = keyed.join(registered, "_key", "left_semi")
     fresh = keyed.join(registered, "_key", "left_anti")
     accepted, later = _first_per_key(fresh, order_col)
@@ -90,10 +95,16 @@ def split_chip_batch(batch: DataFrame, chips: DataFrame, as_of: dt.date,
     return accepted.drop("_key"), rejected
 
 
-def split_pet_batch(batch: DataFrame, pets: DataFrame, chips: DataFrame, as_of: dt.date,
-                    order_col: str = "fila") -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejections) of a pet batch, as :func:`split_chip_batch`."""
-    chip_ids = chips.select(F.col("id").alias("microchip_id"))
+def split_pet_batch(batch: DataFrame, pets: DataFrame | None, chips: DataFrame | None,
+                    as_of: dt.date, order_col: str = "fila",
+                    linked_keys: DataFrame | None = None,
+                    chip_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejections) of a pet batch, as :func:`split_chip_batch`.
+
+    Existing chip ids and already-linked chip ids come from ``chips`` and
+    ``pets``, or from ``chip_keys`` and ``linked_keys`` (column ``_key``)."""
+    chip_ids = (chip_keys.select(F.col("_key").alias("microchip_id")) if chip_keys is not None
+                else chips.select(F.col("id").alias("microchip_id")))
     orphans = (batch.where(F.col("microchip_id").isNotNull())
                .join(chip_ids, "microchip_id", "left_anti")
                .select("fila", F.lit("microchip_id").alias("columna"),
@@ -104,7 +115,8 @@ def split_pet_batch(batch: DataFrame, pets: DataFrame, chips: DataFrame, as_of:
     passing = batch.join(row_bad.select("fila"), "fila", "left_anti")
     chipless = passing.where(F.col("microchip_id").isNull())
     keyed = passing.where(F.col("microchip_id").isNotNull()).withColumn("_key", F.col("microchip_id"))
-    linked = pets.select(F.col("microchip_id").alias("_key")).where(F.col("_key").isNotNull())
+    linked = linked_keys if linked_keys is not None else \
+        pets.select(F.col("microchip_id").alias("_key")).where(F.col("_key").isNotNull())
     existing = keyed.join(linked, "_key", "left_semi")
     fresh = keyed.join(linked, "_key", "left_anti")
     first, later = _first_per_key(fresh, order_col)

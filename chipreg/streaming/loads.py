@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date
+from chipreg.functions.text import fold
+from chipreg.operators.key_index import build_key_index, keys_in_index
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
 from chipreg.plans.attempts import LOG_COLUMNS, log_events
@@ -40,23 +42,31 @@ def _arrival_key(df: DataFrame) -> DataFrame:
 
 
 def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, source: str,
-                   columns: list[str], split, as_of: dt.date,
+                   columns: list[str], indexes: dict[str, DataFrame], split, as_of: dt.date,
                    max_files_per_trigger: int | None) -> DataFrame:
+    """Runs one intake stream. ``indexes`` names the registry key sets to
+    index once per run; ``split(rows, probe, earlier_ok)`` validates one
+    micro-batch, where ``probe(name, batch_keys)`` returns the index entries
+    sharing a bucket with ``batch_keys``."""
     root = job_dir(spark, job, base_dir, as_of)
     accepted_path, rejected_path = f"{root}/accepted", f"{root}/quarantine"
     registry_path = registry_table_path(spark, base_dir, table)
-    t = Tables(spark, base_dir)
-    target = getattr(t, table)
+    target = getattr(Tables(spark, base_dir), table)
+    for name, keys in indexes.items():
+        build_key_index(keys, f"{root}/_index/{name}")
+    registry_max = target.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+    def probe(name: str, batch_keys: DataFrame) -> DataFrame:
+        return keys_in_index(spark, f"{root}/_index/{name}", batch_keys)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Repeated filas were dropped upstream by streaming deduplication.
-        rows = distinct_rows(batch, "fila")
+        rows = _arrival_key(distinct_rows(batch, "fila"))
         earlier_ok = read_batches(spark, accepted_path, before=batch_id)
-        known = target
+        accepted, rejected = split(rows, probe, earlier_ok)
+        base = F.lit(registry_max)
         if earlier_ok is not None:
-            known = target.unionByName(earlier_ok.select("id", *columns))
-        accepted, rejected = split(_arrival_key(rows), known)
-        base = known.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+            base = F.greatest(base, earlier_ok.agg(F.max("id")).scalar())
         numbered = dense_number(accepted.drop("_arrival"), ARRIVAL, "_rn")
         result = numbered.select("fila", (base + F.col("_rn")).alias("id"), *columns, "recibido_en")
         write_batch(rejected.join(rows.drop("_arrival"), "fila"), rejected_path, batch_id)
@@ -77,14 +87,24 @@ def chip_intake_stream_load(spark: SparkSession, base_dir: str,
                             as_of: dt.date | str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Validates and appends chip intake rows as they arrive; returns every
-    accepted row with its id. Rejected rows go to the quarantine table."""
+    accepted row with its id. Rejected rows go to the quarantine table.
+
+    Registered codes are indexed once per run; each micro-batch reads only
+    the index buckets of its own codes plus the codes accepted so far."""
     as_of = as_date(as_of)
+    chips = Tables(spark, base_dir).microchip
 
-    def split(rows: DataFrame, chips: DataFrame):
-        return split_chip_batch(rows, chips, as_of, order_col="_arrival")
+    def split(rows: DataFrame, probe, earlier_ok: DataFrame | None):
+        batch_keys = rows.select(fold("codigo").alias("_key"))
+        registered = probe("codigos", batch_keys)
+        if earlier_ok is not None:
+            registered = registered.unionByName(earlier_ok.select(fold("codigo").alias("_key")))
+        return split_chip_batch(rows, None, as_of, order_col="_arrival",
+                                registered_keys=registered)
 
     return _intake_stream(spark, base_dir, "chip_intake_stream_load", "microchip", "chip_intake",
-                          CHIP_COLUMNS, split, as_of, max_files_per_trigger)
+                          CHIP_COLUMNS, {"codigos": chips.select(fold("codigo").alias("_key"))},
+                          split, as_of, max_files_per_trigger)
 
 
 CHIP_INTAKE_STREAM_LOAD_SQL = """
@@ -113,15 +133,27 @@ def pet_intake_stream_load(spark: SparkSession, base_dir: str,
                            as_of: dt.date | str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Validates and appends pet intake rows as they arrive; returns every
-    accepted row with its id. Text is stored as given."""
+    accepted row with its id. Text is stored as given.
+
+    Chip ids and already-linked chip ids are indexed once per run; each
+    micro-batch reads only the index buckets of its own chip ids plus the
+    links accepted so far."""
     as_of = as_date(as_of)
-    chips = Tables(spark, base_dir).microchip
+    t = Tables(spark, base_dir)
+    indexes = {"chips": t.microchip.select(F.col("id").alias("_key")),
+               "enlazados": t.mascota.select(F.col("microchip_id").alias("_key"))}
 
-    def split(rows: DataFrame, pets: DataFrame):
-        return split_pet_batch(rows, pets, chips, as_of, order_col="_arrival")
+    def split(rows: DataFrame, probe, earlier_ok: DataFrame | None):
+        batch_keys = rows.select(F.col("microchip_id").alias("_key"))
+        linked = probe("enlazados", batch_keys)
+        if earlier_ok is not None:
+            linked = linked.unionByName(
+                earlier_ok.select(F.col("microchip_id").alias("_key")).where(F.col("_key").isNotNull()))
+        return split_pet_batch(rows, None, None, as_of, order_col="_arrival",
+                               linked_keys=linked, chip_keys=probe("chips", batch_keys))
 
     return _intake_stream(spark, base_dir, "pet_intake_stream_load", "mascota", "pet_intake",
-                          PET_COLUMNS, split, as_of, max_files_per_trigger)
+                          PET_COLUMNS, indexes, split, as_of, max_files_per_trigger)
 
 
 PET_INTAKE_STREAM_LOAD_SQL = """

@@ -168,3 +168,16 @@ def test_clustered_layout_prunes_months(spark, sf):
     assert "(mes#" in plan.split("PartitionFilters: [")[1].split("]")[0]
     expected = written.where("fecha_implantacion BETWEEN '2026-03-01' AND '2026-03-31'")
     assert sorted(month.collect()) == sorted(expected.collect())
+
+
+def test_key_index_answers_membership(spark, scratch):
+    from chipreg.operators.key_index import build_key_index, keys_in_index
+
+    path = tempfile.mkdtemp(prefix="index-", dir=scratch)
+    table = spark.range(0, 20000).select((F.col("id") * 3).cast("string").alias("_key"))
+    build_key_index(table, path, buckets=16)
+    batch = spark.createDataFrame([("0",), ("3",), ("4",), ("59997",), (None,)], "_key string")
+    found = batch.join(keys_in_index(spark, path, batch, buckets=16), "_key", "left_semi")
+    assert sorted(r._key for r in found.collect()) == ["0", "3", "59997"]
+    empty = spark.createDataFrame([(None,)], "_key string")
+    assert keys_in_index(spark, path, empty, buckets=16).count() == 0

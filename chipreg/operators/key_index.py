@@ -15,6 +15,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+KEYS_PER_BUCKET = 200_000
+
+
+def bucket_count(spark: SparkSession, path: str, rows: int) -> int:
+    """Bucket count of the index family at ``path``: sized from ``rows`` on
+    first use (about ``KEYS_PER_BUCKET`` keys per bucket, 8 to 4096) and
+    stored there, so later runs and restarts probe with the same count."""
+    from chipreg.sources.tables import _is_dir
+
+    meta = f"{path}/_buckets"
+    try:
+        if _is_dir(spark, meta):
+            return int(spark.read.parquet(meta).first()[0])
+    except Exception:
+        pass
+    buckets = max(8, min(4096, rows // KEYS_PER_BUCKET))
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(meta)
+    return buckets
 
 
 def _bucket(col: Column, buckets: int) -> Column:
@@ -29,13 +47,33 @@ def build_key_index(keys: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS)
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
+def add_to_key_index(keys: DataFrame, path: str, part: str, value: int,
+                     buckets: int = DEFAULT_BUCKETS) -> None:
+    """Adds keys to an index as its own ``<part>=<value>`` partition inside
+    each bucket; writing the same part again replaces it."""
+    (keys.where(F.col("_key").isNotNull()).distinct()
+     .withColumn("bucket", _bucket(F.col("_key"), buckets))
+     .withColumn(part, F.lit(int(value)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", part).parquet(path))
+
+
 def keys_in_index(spark: SparkSession, path: str, batch_keys: DataFrame,
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int = DEFAULT_BUCKETS, where: Column | None = None) -> DataFrame:
     """The index entries (column ``_key``) that share a bucket with one of
-    ``batch_keys._key``; a semi-join with them answers membership."""
+    ``batch_keys._key`` (and pass ``where``, a filter on the index's
+    partitions); a semi-join with them answers membership."""
     touched = [r[0] for r in batch_keys.where(F.col("_key").isNotNull())
                .select(_bucket(F.col("_key"), buckets)).distinct().collect()]
-    index = spark.read.parquet(path)
-    if not touched:
-        return index.where(F.lit(False)).select("_key")
-    return index.where(F.col("bucket").isin(touched)).select("_key")
+    from chipreg.sources.tables import _is_dir
+
+    try:
+        present = _is_dir(spark, path)
+    except Exception:
+        present = False
+    if not touched or not present:
+        return batch_keys.select("_key").where(F.lit(False))
+    index = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+    if where is not None:
+        index = index.where(where)
+    return index.select("_key")

@@ -17,12 +17,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date
 from chipreg.functions.text import fold
-from chipreg.operators.key_index import build_key_index, keys_in_index
+from chipreg.operators.key_index import (
+    add_to_key_index, bucket_count, build_key_index, keys_in_index,
+)
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
 from chipreg.plans.attempts import LOG_COLUMNS, log_events
@@ -42,37 +44,46 @@ def _arrival_key(df: DataFrame) -> DataFrame:
 
 
 def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, source: str,
-                   columns: list[str], indexes: dict[str, DataFrame], split, as_of: dt.date,
-                   max_files_per_trigger: int | None) -> DataFrame:
+                   columns: list[str], indexes: dict[str, DataFrame], accepted_key: Column,
+                   split, as_of: dt.date, max_files_per_trigger: int | None) -> DataFrame:
     """Runs one intake stream. ``indexes`` names the registry key sets to
-    index once per run; ``split(rows, probe, earlier_ok)`` validates one
-    micro-batch, where ``probe(name, batch_keys)`` returns the index entries
-    sharing a bucket with ``batch_keys``."""
+    index once per run; ``split(rows, probe)`` validates one micro-batch,
+    where ``probe(name, batch_keys)`` returns the index entries sharing a
+    bucket with ``batch_keys``. The index ``aceptados`` holds
+    ``accepted_key`` of the rows accepted by earlier micro-batches."""
     root = job_dir(spark, job, base_dir, as_of)
     accepted_path, rejected_path = f"{root}/accepted", f"{root}/quarantine"
     registry_path = registry_table_path(spark, base_dir, table)
     target = getattr(Tables(spark, base_dir), table)
+    size = target.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()
+    registry_max = size.m
+    buckets = bucket_count(spark, f"{root}/_index", size.n)
     for name, keys in indexes.items():
-        build_key_index(keys, f"{root}/_index/{name}")
-    registry_max = target.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        build_key_index(keys, f"{root}/_index/{name}", buckets)
 
-    def probe(name: str, batch_keys: DataFrame) -> DataFrame:
-        return keys_in_index(spark, f"{root}/_index/{name}", batch_keys)
+    max_ids_path = f"{root}/_max_id"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        def probe(name: str, batch_keys: DataFrame) -> DataFrame:
+            earlier = F.col(BATCH_COLUMN) < F.lit(batch_id) if name == "aceptados" else None
+            return keys_in_index(spark, f"{root}/_index/{name}", batch_keys, buckets, where=earlier)
+
         # Repeated filas were dropped upstream by streaming deduplication.
         rows = _arrival_key(distinct_rows(batch, "fila"))
-        earlier_ok = read_batches(spark, accepted_path, before=batch_id)
-        accepted, rejected = split(rows, probe, earlier_ok)
+        accepted, rejected = split(rows, probe)
         base = F.lit(registry_max)
-        if earlier_ok is not None:
-            base = F.greatest(base, earlier_ok.agg(F.max("id")).scalar())
+        earlier_max = read_batches(spark, max_ids_path, before=batch_id)
+        if earlier_max is not None:
+            base = F.greatest(base, earlier_max.agg(F.max("id")).scalar())
         numbered = dense_number(accepted.drop("_arrival"), ARRIVAL, "_rn")
         result = numbered.select("fila", (base + F.col("_rn")).alias("id"), *columns, "recibido_en")
         write_batch(rejected.join(rows.drop("_arrival"), "fila"), rejected_path, batch_id)
         write_batch(result, accepted_path, batch_id)
         written = read_batches(spark, accepted_path).where(F.col(BATCH_COLUMN) == batch_id)
         write_batch(written.select("id", *columns), registry_path, batch_id)
+        add_to_key_index(written.select(accepted_key.alias("_key")), f"{root}/_index/aceptados",
+                         BATCH_COLUMN, batch_id, buckets)
+        write_batch(written.agg(F.max("id").alias("id")), max_ids_path, batch_id)
 
     stream = stream_table(spark, base_dir, source, max_files_per_trigger).dropDuplicates(["fila"])
     run_until_caught_up(stream, spark, job, (base_dir, as_of), sink)
@@ -94,17 +105,15 @@ def chip_intake_stream_load(spark: SparkSession, base_dir: str,
     as_of = as_date(as_of)
     chips = Tables(spark, base_dir).microchip
 
-    def split(rows: DataFrame, probe, earlier_ok: DataFrame | None):
+    def split(rows: DataFrame, probe):
         batch_keys = rows.select(fold("codigo").alias("_key"))
-        registered = probe("codigos", batch_keys)
-        if earlier_ok is not None:
-            registered = registered.unionByName(earlier_ok.select(fold("codigo").alias("_key")))
+        registered = probe("codigos", batch_keys).unionByName(probe("aceptados", batch_keys))
         return split_chip_batch(rows, None, as_of, order_col="_arrival",
                                 registered_keys=registered)
 
     return _intake_stream(spark, base_dir, "chip_intake_stream_load", "microchip", "chip_intake",
                           CHIP_COLUMNS, {"codigos": chips.select(fold("codigo").alias("_key"))},
-                          split, as_of, max_files_per_trigger)
+                          fold("codigo"), split, as_of, max_files_per_trigger)
 
 
 CHIP_INTAKE_STREAM_LOAD_SQL = """
@@ -143,17 +152,15 @@ def pet_intake_stream_load(spark: SparkSession, base_dir: str,
     indexes = {"chips": t.microchip.select(F.col("id").alias("_key")),
                "enlazados": t.mascota.select(F.col("microchip_id").alias("_key"))}
 
-    def split(rows: DataFrame, probe, earlier_ok: DataFrame | None):
+    def split(rows: DataFrame, probe):
         batch_keys = rows.select(F.col("microchip_id").alias("_key"))
-        linked = probe("enlazados", batch_keys)
-        if earlier_ok is not None:
-            linked = linked.unionByName(
-                earlier_ok.select(F.col("microchip_id").alias("_key")).where(F.col("_key").isNotNull()))
+        linked = probe("enlazados", batch_keys).unionByName(probe("aceptados", batch_keys))
         return split_pet_batch(rows, None, None, as_of, order_col="_arrival",
                                linked_keys=linked, chip_keys=probe("chips", batch_keys))
 
     return _intake_stream(spark, base_dir, "pet_intake_stream_load", "mascota", "pet_intake",
-                          PET_COLUMNS, indexes, split, as_of, max_files_per_trigger)
+                          PET_COLUMNS, indexes, F.col("microchip_id"), split, as_of,
+                          max_files_per_trigger)
 
 
 PET_INTAKE_STREAM_LOAD_SQL = """

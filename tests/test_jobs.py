@@ -72,3 +72,14 @@ def test_change_merge_rerun_gives_the_same_snapshot(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     first = sorted(changes.chip_change_upsert(spark, folder).collect())
     assert sorted(changes.chip_change_upsert(spark, folder).collect()) == first
+
+
+def test_command_line_lists_and_runs(spark, data_root, capsys):
+    from chipreg.__main__ import jobs, main
+
+    found = jobs()
+    assert {"owner_rollup", "chip_intake_stream_load", "registry_full_build"} <= set(found)
+    main(["list"])
+    assert "monthly_count_by_site" in capsys.readouterr().out
+    main(["species_count", os.path.join(data_root, "sf0.001"), "--arg", "months=6", "--show", "1"])
+    assert "perros_ultimo_ano" in capsys.readouterr().out

@@ -83,3 +83,15 @@ def test_command_line_lists_and_runs(spark, data_root, capsys):
     assert "monthly_count_by_site" in capsys.readouterr().out
     main(["species_count", os.path.join(data_root, "sf0.001"), "--arg", "months=6", "--show", "1"])
     assert "perros_ultimo_ano" in capsys.readouterr().out
+
+
+def test_stream_audit_log_equals_batch_log_except_ids(spark, data_root):
+    from chipreg.plans import attempts
+    from chipreg.streaming import loads
+
+    folder = os.path.join(data_root, "sf0.01")
+    streamed = loads.attempt_stream_audit_log(spark, folder)
+    batch = attempts.attempt_audit_log(spark, folder)
+    rest = [c for c in batch.columns if c != "id"]
+    assert sorted(streamed.select(*rest).collect()) == sorted(batch.select(*rest).collect())
+    assert streamed.select("id").distinct().count() == streamed.count()

@@ -20,6 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def width(df: DataFrame) -> int:
+    """Partitions for a shuffle of ``df``: at least the session's shuffle
+    partitions, and at least as many as ``df`` already has (its file splits
+    grow with the data, so tasks stay near the scan's split size)."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+               df.rdd.getNumPartitions())
+
+
 def dense_number(df: DataFrame, order_col: str | list[str], out_col: str = "rn", start: int = 1,
                  partitions: int | None = None) -> DataFrame:
     """Adds ``out_col`` = start, start+1, ... in ``order_col`` order (a unique
@@ -29,7 +37,7 @@ def dense_number(df: DataFrame, order_col: str | list[str], out_col: str = "rn",
     from chipreg.sources.warehouse import checkpoint_root
 
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or width(df)
     ordered = df.repartitionByRange(n, *[F.col(c) for c in order_cols]).sortWithinPartitions(
         *order_cols)
     frozen = ordered.checkpoint(eager=True)
@@ -63,7 +71,7 @@ def running_sum(df: DataFrame, order_cols: list[str], value_col: str, out_col: s
     from chipreg.sources.warehouse import checkpoint_root
 
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or width(df)
     frozen = (df.repartitionByRange(n, *[F.col(c) for c in order_cols])
               .sortWithinPartitions(*order_cols).checkpoint(eager=True))
     parted = frozen.withColumn("_part", F.spark_partition_id())

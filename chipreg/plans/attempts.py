@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chipreg.operators.grouping import MAX_WINDOW_ROWS, largest_group
-from chipreg.operators.numbering import dense_number, running_sum
+from chipreg.operators.numbering import dense_number, running_sum, width
 from chipreg.operators.registry import distinct_rows
 from chipreg.sources import schemas as S
 from chipreg.sources.tables import Tables
@@ -313,8 +313,7 @@ def annotate_notes(chips: DataFrame, attempts: DataFrame,
 
 
 def _annotate_folding(rows: DataFrame) -> DataFrame:
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "microchip_id").sortWithinPartitions(
+    ordered = rows.repartition(width(rows), "microchip_id").sortWithinPartitions(
         "microchip_id", "inicio", "id")
     return ordered.select("microchip_id", "observaciones", "prefijo").mapInPandas(
         _fold_notes, _NOTES_OUT)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chipreg.operators.numbering import width
 from chipreg.operators.registry import link_pets
 from chipreg.sources.tables import Tables
 from chipreg.sources.warehouse import job_dir, write_table
@@ -138,7 +139,7 @@ def write_clustered(df: DataFrame, path: str, partitions: int | None = None,
     Parquet min/max statistics on site and species let filters skip row
     groups inside a month.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or width(df)
     (df.repartitionByRange(n, "mes", "veterinaria", "especie")
        .sortWithinPartitions("mes", "veterinaria", "especie")
        .write.mode("overwrite")

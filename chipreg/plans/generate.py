@@ -226,26 +226,25 @@ def generate_pets_for_batch(spark: SparkSession, base_dir: str, tag: str = "ARC0
                             as_of: dt.date | str | None = None) -> DataFrame:
     """Creates one stand-in pet per chip of a code batch, linked to its chip.
 
-    New pets get ids ``max(mascota.id) + rn``. They are checked against the
-    registry rules together with the stored pets; pets passing every check
-    are appended to ``mascota`` and the rest go to a quarantine table. Returns
-    every generated pet.
+    New pets get ids ``max(mascota.id) + rn``. They are checked with the
+    intake rules (required values, lengths, birth date, chip exists, chip not
+    already linked, no two new pets on one chip); pets passing every check
+    are appended to ``mascota`` and the rest go to a quarantine table. Only
+    key columns of the registry are read for the checks. Returns every
+    generated pet.
     """
-    from chipreg.plans.intake import registry_table_path
+    from chipreg.plans.intake import PET_COLUMNS, registry_table_path, split_pet_batch
 
     as_of = as_date(as_of)
     t = Tables(spark, base_dir)
     out = job_dir(spark, "generate_pets_for_batch", base_dir, tag, as_of)
     pets = write_table(stand_in_pets(t, tag, as_of), f"{out}/pets")
     base = t.mascota.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new = pets.select((base + F.col("rn")).alias("id"), "eliminado", "nombre", "especie", "raza",
-                      "fecha_nacimiento", "duenio", "microchip_id")
-    problems = audit_tables(t.microchip, t.mascota.unionByName(new), as_of)
-    bad_ids = problems.where(F.col("tabla") == "mascota").select("id")
-    rejected = new.join(bad_ids, "id", "left_semi")
-    accepted = new.join(bad_ids, "id", "left_anti")
-    write_table(problems.join(rejected.select("id"), "id", "left_semi"), f"{out}/quarantine")
-    append_batch(accepted, registry_table_path(spark, base_dir, "mascota"),
+    candidates = pets.select(F.col("rn").alias("fila"), (base + F.col("rn")).alias("id"),
+                             *PET_COLUMNS)
+    accepted, rejected = split_pet_batch(candidates, t.mascota, t.microchip, as_of)
+    write_table(rejected.join(candidates, "fila"), f"{out}/quarantine")
+    append_batch(accepted.select("id", *PET_COLUMNS), registry_table_path(spark, base_dir, "mascota"),
                  run_key("generate_pets_for_batch", base_dir, tag, as_of))
     return pets
 

@@ -163,10 +163,16 @@ def attempt_requests(spark: SparkSession, base_dir: str,
         "_g", "id", "microchip_id", "etiqueta", "intento", "error_code", "inicio",
         F.when(continues, 0).otherwise(1).alias("_start"))
     with_req = running_sum(flagged, ["_g"], "_start", "_req")
+    # Request ids are unique across chips and labels, so they alone group.
+    return _summarize_requests(with_req, ["_req"],
+                               [F.first("microchip_id").alias("microchip_id"),
+                                F.first("etiqueta").alias("etiqueta")])
+
+
+def _summarize_requests(numbered: DataFrame, keys: list[str], extra: list) -> DataFrame:
     return (
-        with_req.groupBy("_req")
-        .agg(F.min("id").alias("first_id"), F.first("microchip_id").alias("microchip_id"),
-             F.first("etiqueta").alias("etiqueta"), F.count(F.lit(1)).alias("intentos"),
+        numbered.groupBy(*keys)
+        .agg(F.min("id").alias("first_id"), *extra, F.count(F.lit(1)).alias("intentos"),
              F.max_by("error_code", "id").alias("_last_code"),
              F.min_by("inicio", "id").alias("inicio"))
         .select("first_id", "microchip_id", "etiqueta", "intentos",
@@ -182,15 +188,7 @@ def _requests_by_window(attempts: DataFrame) -> DataFrame:
         "_start", F.when(prev.isNull() | (F.col("intento") <= prev), 1).otherwise(0))
     numbered = starts.withColumn(
         "_req", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (
-        numbered.groupBy("microchip_id", "etiqueta", "_req")
-        .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("intentos"),
-             F.max_by("error_code", "id").alias("_last_code"),
-             F.min_by("inicio", "id").alias("inicio"))
-        .select("first_id", "microchip_id", "etiqueta", "intentos",
-                F.coalesce(F.col("_last_code").cast("string"), F.lit("OK")).alias("resultado"),
-                "inicio")
-    )
+    return _summarize_requests(numbered, ["microchip_id", "etiqueta", "_req"], [])
 
 
 ATTEMPT_REQUESTS_SQL = """

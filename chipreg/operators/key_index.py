@@ -22,11 +22,11 @@ def bucket_count(spark: SparkSession, path: str, rows: int) -> int:
     """Bucket count of the index family at ``path``: sized from ``rows`` on
     first use (about ``KEYS_PER_BUCKET`` keys per bucket, 8 to 4096) and
     stored there, so later runs and restarts probe with the same count."""
-    from chipreg.sources.tables import _is_dir
+    from chipreg.sources.tables import is_dir
 
     meta = f"{path}/_buckets"
     try:
-        if _is_dir(spark, meta):
+        if is_dir(spark, meta):
             return int(spark.read.parquet(meta).first()[0])
     except Exception:
         pass
@@ -65,10 +65,10 @@ def keys_in_index(spark: SparkSession, path: str, batch_keys: DataFrame,
     partitions); a semi-join with them answers membership."""
     touched = [r[0] for r in batch_keys.where(F.col("_key").isNotNull())
                .select(_bucket(F.col("_key"), buckets)).distinct().collect()]
-    from chipreg.sources.tables import _is_dir
+    from chipreg.sources.tables import is_dir
 
     try:
-        present = _is_dir(spark, path)
+        present = is_dir(spark, path)
     except Exception:
         present = False
     if not touched or not present:

@@ -47,10 +47,10 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None,
                  before: int | None = None) -> DataFrame | None:
     """Rows written by earlier micro-batches (all, or those before batch
     ``before``); None when nothing has been written yet."""
-    from chipreg.sources.tables import _is_dir
+    from chipreg.sources.tables import is_dir
 
     try:
-        exists = _is_dir(spark, path)
+        exists = is_dir(spark, path)
     except Exception:
         exists = False
     if not exists:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chipreg.sources.tables import is_dir
+
 DEFAULT_BUCKETS = 256
 KEYS_PER_BUCKET = 200_000
 
@@ -22,14 +24,9 @@ def bucket_count(spark: SparkSession, path: str, rows: int) -> int:
     """Bucket count of the index family at ``path``: sized from ``rows`` on
     first use (about ``KEYS_PER_BUCKET`` keys per bucket, 8 to 4096) and
     stored there, so later runs and restarts probe with the same count."""
-    from chipreg.sources.tables import is_dir
-
     meta = f"{path}/_buckets"
-    try:
-        if is_dir(spark, meta):
-            return int(spark.read.parquet(meta).first()[0])
-    except Exception:
-        pass
+    if is_dir(spark, meta):
+        return int(spark.read.parquet(meta).first()[0])
     buckets = max(8, min(4096, rows // KEYS_PER_BUCKET))
     spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").parquet(meta)
     return buckets
@@ -65,13 +62,7 @@ def keys_in_index(spark: SparkSession, path: str, batch_keys: DataFrame,
     partitions); a semi-join with them answers membership."""
     touched = [r[0] for r in batch_keys.where(F.col("_key").isNotNull())
                .select(_bucket(F.col("_key"), buckets)).distinct().collect()]
-    from chipreg.sources.tables import is_dir
-
-    try:
-        present = is_dir(spark, path)
-    except Exception:
-        present = False
-    if not touched or not present:
+    if not touched or not is_dir(spark, path):
         return batch_keys.select("_key").where(F.lit(False))
     index = spark.read.parquet(path).where(F.col("bucket").isin(touched))
     if where is not None:

@@ -39,7 +39,7 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,

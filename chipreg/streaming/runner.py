@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chipreg.sources.tables import is_dir
 from chipreg.sources.warehouse import stream_checkpoint
 
 BATCH_COLUMN = "lote"
@@ -47,13 +48,7 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None,
                  before: int | None = None) -> DataFrame | None:
     """Rows written by earlier micro-batches (all, or those before batch
     ``before``); None when nothing has been written yet."""
-    from chipreg.sources.tables import is_dir
-
-    try:
-        exists = is_dir(spark, path)
-    except Exception:
-        exists = False
-    if not exists:
+    if not is_dir(spark, path):
         return None
     reader = spark.read
     if schema_ddl:

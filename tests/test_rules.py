@@ -312,3 +312,18 @@ def test_referential_actions(spark, make_tables):
     with pytest.raises(maintenance.InvalidMapping):
         maintenance.cascade_chip_id_remap(
             spark, folder, spark.createDataFrame([(1, 5), (2, 5)], "old_id long, new_id long"))
+
+
+def test_month_window_uses_the_clamped_cutoff(spark, make_tables):
+    chips = [(1, 0, "C1", D(2024, 2, 28), "Sede Uno", None),
+             (2, 0, "C2", D(2024, 2, 29), "Sede Uno", None),
+             (3, 0, "C3", D(2024, 9, 15), "Sede Uno", None)]     # after as_of: no upper bound
+    pets = [(10 + i, 0, "P", "Felinos", None, None, "Ana", i) for i in (1, 2, 3)]
+    folder = make_tables(microchip=chips, mascota=pets, especie=SPECIES)
+    rows = views.recent_months_detail(spark, folder, months=6, as_of=D(2024, 8, 31)).collect()
+    assert [r.codigo for r in rows] == ["C3", "C2"]
+    assert rows[1].dias_desde_implantacion == (D(2024, 8, 31) - D(2024, 2, 29)).days
+    count = reports.species_count(spark, folder, species=2, months=6, as_of=D(2024, 8, 31))
+    assert [tuple(r) for r in count.collect()] == [(2,)]
+    none = reports.species_count(spark, folder, species=1, months=6, as_of=D(2024, 8, 31))
+    assert [tuple(r) for r in none.collect()] == [(0,)]

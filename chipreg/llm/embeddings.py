@@ -19,7 +19,7 @@ from chipreg.llm.shared import connected_components, saved
 #: Vectors, on average, that the centres are fitted to, and most centres.
 SAMPLE_ROWS, MAX_CELLS = 20_000, 1024
 #: Vectors for each centre, and rows on each side of a block product.
-CELL_ROWS, BLOCK_ROWS = 1500, 1024
+CELL_ROWS, BLOCK_ROWS = 8192, 1024
 
 
 def spherical_centres(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -39,6 +39,18 @@ def _matrix(column) -> np.ndarray:
     return np.asarray(column.flatten(), float).reshape(len(column), -1)
 
 
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors of length 1 in double precision; null for those without a direction."""
+    for batch in batches:
+        units = []
+        for value in batch.column(1):
+            vector = np.asarray(value.values.cast(pa.float64()).fill_null(np.nan)) if value.is_valid else np.zeros(1)
+            top = np.abs(vector).max(initial=0.0)
+            scaled = vector / top if 0 < top < np.inf else None
+            units.append(None if scaled is None else scaled / np.linalg.norm(scaled) + 0.0)
+        yield pa.record_batch({"vec_id": batch.column(0), "unit": pa.array(units, pa.list_(pa.float64()))})
+
+
 def _cells(centres: np.ndarray, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Home and visited cells of each unit vector; ``reach`` is the chord of the widest link."""
     gaps = np.linalg.norm(centres[:, None] - centres, axis=2)
@@ -82,12 +94,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     compared once and counted each. A vector that is null, empty, zero or holds a null or
     non-finite number has no links. Vectors of different lengths are not linked.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    plain = vectors.select("vec_id", F.transform("embedding", lambda x: x.cast("double") + 0.0).alias("embedding"))
-    norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-    top = F.array_max(F.transform("embedding", F.abs))
-    scaled = F.transform("embedding", lambda x: x / top)
-    sound = plain.where(finite).select("vec_id", scaled.alias("v")).select("vec_id", F.transform("v", lambda x: x / norm(F.col("v"))).alias("unit"))
+    units = saved(vectors.select("vec_id", "embedding").mapInArrow(_units, "vec_id long, unit array<double>"))
+    sound = units.where("unit is not null")
     same = saved(sound.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
     parts = [_linked(same.where(F.size("unit") == size), least) for (size,) in same.select(F.size("unit")).distinct().collect()]
     result = vectors.select("vec_id")
@@ -99,7 +107,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     groups = sound.join(same.join(found, "id", "left"), "unit").select(
         "vec_id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    alone = vectors.where(~F.coalesce(finite, F.lit(False))).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    alone = units.where("unit is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return groups.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 

@@ -15,14 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chipreg.llm.shared import as_long, connected_components, key_filter, may_hold, saved
 from chipreg.llm.words import mixed, prefix_hashes, span_hashes, steps, text_bytes
 
 #: Characters of a shingle, and the least similarity of linked lines.
-SHINGLE, SIMILAR = 5, 0.8
-#: At a similarity of 0.8, 8 bands of 3 numbers miss 3 of 1000 pairs.
-BANDS, ROWS = 8, 3
+SHINGLE, SIMILAR = 8, 0.8
+#: At a similarity of 0.8, 8 bands of 4 numbers find 98.5 % of pairs; at 0.9, all but 2 in 10,000.
+BANDS, ROWS = 8, 4
 #: Lines with one band in common that are compared at once.
 GROUP = 64
 _FACTORS = np.random.default_rng(5).integers(1, 2**31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -73,9 +74,10 @@ def shingles(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A row of band keys for each line."""
     short = (hashes >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(first), BANDS), np.uint64)
+    keys, mine = np.zeros((len(first), BANDS), np.uint64), np.empty_like(short)
     for i in range(BANDS * ROWS if len(first) else 0):
-        least = np.minimum.reduceat((short ^ _FACTORS[0, i]) * _FACTORS[1, i], first)
+        np.multiply(np.bitwise_xor(short, _FACTORS[0, i], out=mine), _FACTORS[1, i], out=mine)
+        least = np.minimum.reduceat(mine, first)
         keys[:, i // ROWS] = keys[:, i // ROWS] * np.uint64(0xD6E8FEB86659FD93) + least + np.uint64(i // ROWS + 1)
     return mixed(keys)
 
@@ -110,12 +112,24 @@ def _similar(docs: DataFrame) -> DataFrame:
             bands = band_keys(*shingles(lines, chosen))
             yield pa.record_batch({"line": as_long(lines.key[chosen]), "bands": pa.FixedSizeListArray.from_arrays(as_long(bands.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))})
 
-    distinct = docs.select("text").mapInArrow(signatures, "line long, bands array<long>").groupBy("line").agg(F.min("bands").alias("bands"))
-    members = saved(distinct.select("line", F.explode("bands").alias("band")))
-    sizes = members.groupBy("band").agg(F.count("*").alias("n"), F.min("line").alias("lead")).where("n > 1")
+    distinct = saved(docs.select("text").mapInArrow(signatures, "line long, bands array<long>").groupBy("line").agg(F.min("bands").alias("bands")))
+    sizes = saved(distinct.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = key_filter(sizes.select("band"))
+
+    def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = batch.column(1).flatten().to_numpy()
+            found = np.flatnonzero(may_hold(shared.value, bands.view(np.uint64)))
+            yield pa.record_batch({"line": batch.column(0).take(pa.array(found // BANDS)), "band": pa.array(bands[found])})
+
+    members = distinct.mapInArrow(members_of, "line long, band long").join(sizes, "band")
     # A crowded band is dealt into groups; its smallest line is in each of them and connects them.
-    members = members.join(sizes, "band").withColumn("group", F.pmod(F.xxhash64("line", "band"), F.ceil(F.col("n") / GROUP).cast("long")))
-    members = saved(members.select("band", "group", "line").unionByName(members.select("band", "group", F.col("lead").alias("line"))).distinct())
+    members = saved(members.withColumn("group", F.pmod(F.xxhash64("line", "band"), F.ceil(F.col("n") / GROUP).cast("long"))))
+    leads = members.groupBy("band").agg(F.min("line").alias("line"))
+    members = saved(members.select("band", "group", "line").unionByName(members.where(F.col("n") > GROUP).select("band", "group").distinct().join(leads, "band")).distinct())
+    # Similar lines share several bands, but the same lines need only one comparison.
+    groups = members.groupBy("band", "group").agg(F.array_sort(F.collect_set("line")).alias("lines")).select("lines").distinct()
+    members = saved(groups.where(F.size("lines") > 1).select(F.xxhash64("lines").alias("group"), F.explode("lines").alias("line")))
     wanted = key_filter(members.select("line"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +146,7 @@ def _similar(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(x, pa.int64()) for x in (zip(*links) if links else [()] * 2)], ["a", "b"])
 
     found = docs.select("text").mapInArrow(texts, "line long, words string").groupBy("line").agg(F.min("words").alias("words"))
-    return members.join(found, "line").groupBy("band", "group").agg(F.collect_list(F.struct("line", "words")).alias("lines")).select("lines").mapInArrow(compare, "a long, b long")
+    return members.join(found, "line").groupBy("group").agg(F.collect_list(F.struct("line", "words")).alias("lines")).select("lines").mapInArrow(compare, "a long, b long")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -166,9 +180,20 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     that share a doc_id lose each other's repeated lines too.
     """
     removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("at").alias("_places"))
-    lines = F.split("text", "\n")
-    text = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_places", i)), "\n")
-    joined = docs.drop("removed_lines", "_places").join(removed, "doc_id", "left")
-    return joined.withColumns({
-        "text": F.when(F.col("_places").isNull(), F.col("text")).otherwise(text), "removed_lines": F.greatest(F.size("_places"), F.lit(0)),
-    }).select(*(c for c in docs.columns if c != "removed_lines"), "removed_lines")
+    docs = docs.drop("removed_lines", "_places")
+    text = docs.columns.index("text")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts = [], []
+            for value, places in zip(batch.column(text), batch.column(batch.num_columns - 1)):
+                gone = set(places.as_py() or ())
+                value = value.as_py()
+                texts.append("\n".join(x for i, x in enumerate(value.split("\n")) if i not in gone) if gone else value)
+                counts.append(len(gone))
+            columns = batch.columns[:-1]
+            columns[text] = pa.array(texts, pa.string())
+            yield pa.record_batch([*columns, pa.array(counts, pa.int32())], [*batch.schema.names[:-1], "removed_lines"])
+
+    joined = docs.join(removed, "doc_id", "left").select(*(docs[c] for c in docs.columns), "_places")
+    return joined.mapInArrow(cut, StructType([*docs.schema, StructField("removed_lines", IntegerType())]))

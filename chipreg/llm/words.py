@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one step of numpy work holds; a longer document is a step of its own.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 250_000
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -94,14 +94,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Sums from which ``span_hashes`` takes the hash of any span in one subtraction."""
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(18, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * _powers(_BASE, size)[: len(data)], out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    size = 1 << max(21, int(len(sums) - 1).bit_length())
+    size = 1 << max(18, int(len(sums) - 1).bit_length())
     return mixed((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 2**64), size)[start])
 
 

@@ -22,7 +22,7 @@ START, END = "### ", "</turn>\n"
 def escape(text: Column) -> Column:
     """Hides backslashes, turn ends, and each # after another."""
     text = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
-    return F.regexp_replace(F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>")), "(?<=#)#", r"\\\\#")
+    return F.regexp_replace(F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>")), "(?<=#)#", r"\\#")
 
 
 def unescape(text: Column) -> Column:

@@ -34,13 +34,3 @@ def months_back(as_of: dt.date, months: int) -> Column:
 
 def days_back(as_of: dt.date, days: int) -> dt.date:
     return as_of - dt.timedelta(days=int(days))
-
-
-def add_calendar_months(day: dt.date, months: int) -> dt.date:
-    """Python twin of ``add_months`` (clamps to the last day of the month)."""
-    month_index = day.year * 12 + (day.month - 1) + months
-    year, month = divmod(month_index, 12)
-    month += 1
-    next_month = dt.date(year + (month // 12), month % 12 + 1, 1)
-    last_day = (next_month - dt.timedelta(days=1)).day
-    return dt.date(year, month, min(day.day, last_day))

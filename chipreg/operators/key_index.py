@@ -11,6 +11,7 @@ most ``buckets`` entries.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,12 @@ def keys_in_index(spark: SparkSession, path: str, batch_keys: DataFrame,
                .select(_bucket(F.col("_key"), buckets)).distinct().collect()]
     if not touched or not is_dir(spark, path):
         return batch_keys.select("_key").where(F.lit(False))
-    index = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+    try:
+        index = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return batch_keys.select("_key").where(F.lit(False))  # no key was ever added
     if where is not None:
         index = index.where(where)
     return index.select("_key")

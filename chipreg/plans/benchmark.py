@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chipreg.operators.registry import distinct_rows
 from chipreg.sources.tables import Tables
@@ -54,7 +55,8 @@ def benchmark_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     path = benchmark_results_path(spark, base_dir)
     batch = run_key("benchmark_run_summary", base_dir)
     append_batch(summary, path, batch)
-    return spark.read.parquet(f"{path}/lote={batch}")
+    table = spark.read.schema(StructType([*summary.schema, StructField("lote", StringType())])).parquet(path)
+    return table.where(F.col("lote") == batch).drop("lote")
 
 
 BENCHMARK_RUN_SUMMARY_SQL = """

@@ -41,10 +41,13 @@ class InvalidRows(ValueError):
     """Raised when generated rows break a registry rule; nothing is written."""
 
 
-def catalog_sizes(t: Tables) -> dict[str, int]:
+PET_CATALOGS = ("especie", "raza", "cat_nombre_mascota", "cat_nombre")
+
+
+def catalog_sizes(t: Tables, names: tuple[str, ...]) -> dict[str, int]:
     """Row counts of the catalogs (fixed-size lookups); empty ones raise."""
     sizes = {}
-    for name in ("veterinaria_cat", "cat_nombre_mascota", "raza", "cat_nombre"):
+    for name in names:
         sizes[name] = getattr(t, name).count()
         if sizes[name] == 0:
             raise EmptyCatalog(f"catalog {name} is empty")
@@ -110,7 +113,7 @@ def pet_columns(rows: DataFrame, rn: Column, t: Tables, sizes: dict[str, int],
 
 def generate_registry(t: Tables, rows: int, tag: str, as_of: dt.date) -> DataFrame:
     """The bulk load's N wide rows (chip and pet columns keyed by ``n``)."""
-    sizes = catalog_sizes(t)
+    sizes = catalog_sizes(t, (*PET_CATALOGS, "veterinaria_cat"))
     n = F.col("n")
     seq = t.spark.range(1, rows + 1).select(F.col("id").alias("n"))
     shift = (F.lit(-3650) + F.pmod(n, F.lit(3650)) + F.lit(60) + F.pmod(n, F.lit(200))).cast("int")
@@ -214,7 +217,7 @@ CHIP_BATCH_NUMBERING_SQL = _batch_sql("ARC01")
 
 def stand_in_pets(t: Tables, tag: str, as_of: dt.date) -> DataFrame:
     """One pet per chip of the batch by the load's formulas on ``rn``."""
-    sizes = catalog_sizes(t)
+    sizes = catalog_sizes(t, PET_CATALOGS)
     numbered = dense_number(batch_chips(t.microchip, tag).select("id"), "id", "rn")
     pets = pet_columns(numbered.select(F.col("id").alias("microchip_id"), "rn"), F.col("rn"), t,
                        sizes, as_of)
@@ -273,9 +276,9 @@ GENERATE_PETS_FOR_BATCH_SQL = _stand_in_sql("ARC01")
 
 def registry_full_build(spark: SparkSession, base_dir: str, rows: int = 200000,
                         tag: str = "CAAT1", as_of: dt.date | str | None = None) -> DataFrame:
-    """Runs the whole setup in order: copies the five catalogs, bulk-loads
-    ``microchip`` and ``mascota``, runs the integrity checks (catalog links
-    and registry rules) and only then publishes the report and masked views
+    """Runs the whole setup in order: generates the registry, runs the
+    integrity checks (catalog links and registry rules), writes ``microchip``,
+    ``mascota`` and the five catalogs, and only then publishes the report and masked views
     over the new tables. Returns ``tabla, filas`` per written table. A rerun
     with the same arguments replaces the tables rather than appending."""
     from chipreg.plans.views import register_views
@@ -283,13 +286,12 @@ def registry_full_build(spark: SparkSession, base_dir: str, rows: int = 200000,
     as_of = as_date(as_of)
     t = Tables(spark, base_dir)
     out = job_dir(spark, "registry_full_build", base_dir, rows, tag, as_of)
+    species_ids = t.especie.select(F.col("id").alias("especie_id"))
+    if not t.raza.join(species_ids, "especie_id", "left_anti").isEmpty():
+        raise InvalidRows("breeds point at missing species; nothing published")
+    write_registry(spark, out, generate_registry(t, rows, tag, as_of), as_of)
     for name in CATALOGS:
         write_table(read_table(spark, base_dir, name), f"{out}/{name}.parquet")
-    built = Tables(spark, out)
-    species_ids = built.especie.select(F.col("id").alias("especie_id"))
-    if not built.raza.join(species_ids, "especie_id", "left_anti").isEmpty():
-        raise InvalidRows("breeds point at missing species; nothing published")
-    write_registry(spark, out, generate_registry(built, rows, tag, as_of), as_of)
     register_views(spark, out, as_of=as_of)
     counts = [read_table(spark, out, name).agg(F.count(F.lit(1)).alias("filas"))
               .select(F.lit(name).alias("tabla"), "filas")

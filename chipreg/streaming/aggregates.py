@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipreg.operators.grouping import MAX_WINDOW_ROWS, largest_group
 from chipreg.operators.key_index import bucket_count
-from chipreg.operators.numbering import dense_number, running_sum
 from chipreg.sources import schemas as S
 from chipreg.sources.tables import Tables, stream_table
 from chipreg.sources.warehouse import job_dir
@@ -80,42 +78,23 @@ FROM (SELECT DISTINCT * FROM chip_attempts) GROUP BY ALL
 """
 
 
-SESSION_GAP = "10 minutes"
+SESSION_GAP_SECONDS = 600
 
 
-def sessionize(changes: DataFrame, gap: str = SESSION_GAP,
-               max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """Editing sessions per chip: changes less than ``gap`` apart share a
-    session; the session ends ``gap`` after its last change.
+def sessionize(changes: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Editing sessions per chip: changes less than the gap apart share a
+    session; the session ends one gap after its last change.
 
-    When no chip has more than ``max_window_rows`` changes, Spark's session
-    windows group them. Otherwise (a hot chip) changes are numbered densely
-    in (chip, time, id) order across range partitions, each meets its
-    predecessor through an equi-join, and session ids are a distributed
-    prefix sum of session starts, so no chip is gathered in one task.
+    Session windows also merge changes exactly one gap apart. Timestamps count
+    microseconds, so windows shorter by one keep those apart. The windows are
+    merged row by row in time order; no task holds a chip's changes at once.
     """
-    feed = changes.dropDuplicates(["change_id"]).select("microchip_id", "change_id", "cambiado_en")
-    if largest_group(feed, ["microchip_id"]) <= max_window_rows:
-        return (feed.groupBy("microchip_id", F.session_window("cambiado_en", gap).alias("s"))
-                .agg(F.count(F.lit(1)).alias("cambios"))
-                .select("microchip_id", F.col("s.start").alias("sesion_inicio"),
-                        F.col("s.end").alias("sesion_fin"), "cambios"))
-    order = ["microchip_id", "cambiado_en", "change_id"]
-    numbered = dense_number(feed, order, "_g")
-    prev = numbered.select((F.col("_g") + 1).alias("_g"), F.col("microchip_id").alias("_pchip"),
-                           F.col("cambiado_en").alias("_pts"))
-    paired = numbered.join(prev, "_g", "left")
-    joins = (F.col("_pchip") == F.col("microchip_id")) & \
-        (F.col("cambiado_en") < F.col("_pts") + F.expr(f"INTERVAL {gap}"))
-    flagged = paired.select("_g", "microchip_id", "cambiado_en",
-                            F.when(joins, 0).otherwise(1).alias("_start"))
-    with_sid = running_sum(flagged, ["_g"], "_start", "_sid")
-    return (with_sid.groupBy("_sid")
-            .agg(F.first("microchip_id").alias("microchip_id"),
-                 F.min("cambiado_en").alias("sesion_inicio"),
-                 (F.max("cambiado_en") + F.expr(f"INTERVAL {gap}")).alias("sesion_fin"),
-                 F.count(F.lit(1)).alias("cambios"))
-            .drop("_sid"))
+    feed = changes.dropDuplicates(["change_id"]).select("microchip_id", "cambiado_en")
+    window = F.session_window("cambiado_en", f"{gap_seconds * 1_000_000 - 1} microseconds")
+    return (feed.groupBy("microchip_id", window.alias("s"))
+            .agg(F.count(F.lit(1)).alias("cambios"))
+            .select("microchip_id", F.col("s.start").alias("sesion_inicio"),
+                    (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("sesion_fin"), "cambios"))
 
 
 def change_sessions_per_chip(spark: SparkSession, base_dir: str,

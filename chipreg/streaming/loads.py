@@ -79,7 +79,10 @@ def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, sou
         result = numbered.select("fila", (base + F.col("_rn")).alias("id"), *columns, "recibido_en")
         write_batch(rejected.join(rows.drop("_arrival"), "fila"), rejected_path, batch_id)
         write_batch(result, accepted_path, batch_id)
-        written = read_batches(spark, accepted_path).where(F.col(BATCH_COLUMN) == batch_id)
+        written = read_batches(spark, accepted_path)
+        if written is None:  # no row was accepted so far
+            return
+        written = written.where(F.col(BATCH_COLUMN) == batch_id)
         write_batch(written.select("id", *columns), registry_path, batch_id)
         add_to_key_index(written.select(accepted_key.alias("_key")), f"{root}/_index/aceptados",
                          BATCH_COLUMN, batch_id, buckets)

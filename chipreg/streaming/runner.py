@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +45,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: list[
        .partitionBy(*parts).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """Rows written by earlier micro-batches (all, or those before batch
-    ``before``); None when nothing has been written yet."""
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None if it is missing or no row was ever written."""
     if not is_dir(spark, path):
         return None
-    reader = spark.read
-    if schema_ddl:
-        reader = reader.schema(f"{schema_ddl}, {BATCH_COLUMN} long")
-    df = reader.parquet(path)
-    if before is not None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows written by earlier micro-batches (all, or those before batch
+    ``before``); None when nothing has been written yet."""
+    df = read_if_any(spark, path)
+    if df is not None and before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
     return df

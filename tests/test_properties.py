@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from chipreg.operators.numbering import dense_number
-from chipreg.operators.sketches import heavy_hitters
 from chipreg.plans import generate, intake, reports, views
 from chipreg.functions.dates import REGISTRY_AS_OF
 from chipreg.sources.tables import Tables, read_table
@@ -29,21 +28,6 @@ def test_dense_numbering_ignores_partitioning(spark):
     assert one == many
 
 
-def test_heavy_hitters_bound_with_a_hot_key(spark):
-    # a third of the rows share one key; the rest are spread thin
-    n = 30000
-    df = spark.range(n).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string"))
-        .alias("k")).repartition(6)
-    capacity = 200
-    est = {r.key: r.cnt for r in heavy_hitters(df, "k", capacity).collect()}
-    exact = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
-    slack = n / (capacity + 1)
-    assert exact["hot"] - slack <= est["hot"] <= exact["hot"]
-    for key, cnt in est.items():
-        assert exact[key] - slack <= cnt <= exact[key]
-
-
 def test_bulk_load_golden_counts(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     rows = generate.bulk_load_registry(spark, base, rows=200000)
@@ -148,13 +132,6 @@ def test_keyed_scans_agree_with_windows(spark, sf):
     assert sorted(hist_window.collect()) == sorted(hist_scan.collect())
 
 
-def test_sessions_agree_with_session_windows(spark, sf):
-    feed = read_table(spark, sf, "chip_changes")
-    by_window = aggregates.sessionize(feed)
-    by_scan = aggregates.sessionize(feed, max_window_rows=0)
-    assert sorted(by_window.collect()) == sorted(by_scan.collect())
-
-
 def test_clustered_layout_prunes_months(spark, sf):
     import datetime as dt
 

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from chipreg.functions.dates import REGISTRY_AS_OF, add_calendar_months
+from chipreg.functions.dates import REGISTRY_AS_OF
 from chipreg.functions.text import fold, fold_literal
 from chipreg.plans import (
     attempts, benchmark, changes, integrity, intake, maintenance, privacy, reports, views,
@@ -34,7 +34,6 @@ def test_fold_ignores_case_accents_and_trailing_spaces(spark):
 
 
 def test_months_back_clamps_to_month_end(spark):
-    assert add_calendar_months(D(2024, 8, 31), -6) == D(2024, 2, 29)
     got = spark.range(1).select(F.add_months(F.lit(D(2024, 8, 31)), -6)).first()[0]
     assert got == D(2024, 2, 29)
 
@@ -327,3 +326,24 @@ def test_month_window_uses_the_clamped_cutoff(spark, make_tables):
     assert [tuple(r) for r in count.collect()] == [(2,)]
     none = reports.species_count(spark, folder, species=1, months=6, as_of=D(2024, 8, 31))
     assert [tuple(r) for r in none.collect()] == [(0,)]
+
+
+def test_changes_one_gap_apart_are_two_sessions(spark):
+    from chipreg.streaming.aggregates import sessionize
+
+    at = lambda minute, micro=0: dt.datetime(2026, 1, 1, 8, minute, 0, micro)
+    rows = [(1, 7, at(0)), (2, 7, at(10)), (3, 7, at(19, 999999)), (3, 7, at(19, 999999))]
+    feed = spark.createDataFrame(rows, "change_id long, microchip_id long, cambiado_en timestamp")
+    got = sessionize(feed).orderBy("sesion_inicio").selectExpr("sesion_fin - sesion_inicio = INTERVAL 10 MINUTES", "cambios").collect()
+    assert [tuple(r) for r in got] == [(True, 1), (False, 2)]
+
+
+def test_empty_inputs_give_empty_results(spark, make_tables):
+    from chipreg.plans import benchmark, generate
+    from chipreg.streaming import loads
+
+    folder = make_tables()
+    assert benchmark.benchmark_run_summary(spark, folder).count() == 0
+    assert loads.attempt_stream_audit_log(spark, folder).count() == 0
+    with pytest.raises(generate.EmptyCatalog):
+        generate.generate_pets_for_batch(spark, folder)

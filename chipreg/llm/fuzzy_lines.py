@@ -23,10 +23,13 @@ from chipreg.llm.words import mixed, prefix_hashes, span_hashes, steps, text_byt
 #: Characters of a shingle, and the least similarity of linked lines.
 SHINGLE, SIMILAR = 8, 0.8
 #: At a similarity of 0.8, 8 bands of 4 numbers find 98.5 % of pairs; at 0.9, all but 2 in 10,000.
-BANDS, ROWS = 8, 4
+BANDS, ROWS = 8, 4  # their product is the number of slots of a signature
+_SLOT_BITS = 5
+_SLOTS = 1 << _SLOT_BITS
 #: Lines with one band in common that are compared at once.
 GROUP = 64
-_FACTORS = np.random.default_rng(5).integers(1, 2**31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+#: How far each slot of a signature steps in search of a full one; odd, so that it comes past all.
+_STRIDES = np.random.default_rng(5).integers(0, _SLOTS // 2, _SLOTS) * 2 + 1
 
 
 class Lines(NamedTuple):
@@ -67,18 +70,34 @@ def shingles(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     low, high = np.searchsorted(begins, lines.start[chosen]), np.searchsorted(begins, lines.end[chosen])
     count = np.maximum(1, high - low - SHINGLE + 1)
     first = np.concatenate([[0], np.cumsum(count)])
-    at = np.arange(first[-1]) + np.repeat(low - first[:-1], count)
-    return span_hashes(lines.sums, begins[at], begins[np.minimum(at + SHINGLE, np.repeat(high, count))]), first[:-1]
+    everywhere = span_hashes(lines.sums, begins[:-SHINGLE], begins[SHINGLE:])
+    short = high - low < SHINGLE
+    at = np.arange(first[-1]) + np.repeat(np.where(short, 0, low) - first[:-1], count)
+    hashes = everywhere[at] if len(everywhere) else np.zeros(first[-1], np.uint64)
+    hashes[first[:-1][short]] = span_hashes(lines.sums, lines.start[chosen][short], lines.end[chosen][short])
+    return hashes, first[:-1]
 
 
 def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A row of band keys for each line."""
-    short = (hashes >> np.uint64(32)).astype(np.uint32)
-    keys, mine = np.zeros((len(first), BANDS), np.uint64), np.empty_like(short)
-    for i in range(BANDS * ROWS if len(first) else 0):
-        np.multiply(np.bitwise_xor(short, _FACTORS[0, i], out=mine), _FACTORS[1, i], out=mine)
-        least = np.minimum.reduceat(mine, first)
-        keys[:, i // ROWS] = keys[:, i // ROWS] * np.uint64(0xD6E8FEB86659FD93) + least + np.uint64(i // ROWS + 1)
+    """A row of band keys for each line.
+
+    The signature has one permutation: a shingle's hash picks a slot, and the slot
+    keeps its smallest. An empty slot copies a full one, the same for equal sets.
+    """
+    slots = np.repeat(np.arange(len(first)) * _SLOTS, np.diff(first, append=len(hashes)))
+    slots += (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+    least = np.full(len(first) * _SLOTS, 2**32, np.uint64)
+    np.minimum.at(least, slots, hashes & np.uint64(2**32 - 1))
+    filled = least.copy()
+    empty, step = np.flatnonzero(least == 2**32), 0
+    while len(empty):
+        step += 1
+        slot = empty % _SLOTS
+        filled[empty] = least[empty - slot + (slot + step * _STRIDES[slot]) % _SLOTS] + np.uint64(step << 33)
+        empty = empty[filled[empty] & np.uint64(2**32) > 0]
+    keys = np.zeros((len(first), BANDS), np.uint64)
+    for i, numbers in enumerate(filled.reshape(-1, _SLOTS).T):
+        keys[:, i // ROWS] = keys[:, i // ROWS] * np.uint64(0xD6E8FEB86659FD93) + numbers + np.uint64(i // ROWS + 1)
     return mixed(keys)
 
 
@@ -142,7 +161,10 @@ def _similar(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = {x for group in batch.column(0) for x in linked_lines([(r["line"], r["words"]) for r in group.as_py()])}
+            groups = batch.column(0)
+            keys, words = (part.to_pylist() for part in groups.flatten().flatten())
+            ends = np.cumsum(groups.value_lengths()).tolist()
+            links = {x for a, b in zip([0, *ends], ends) for x in linked_lines([*zip(keys[a:b], words[a:b])])}
             yield pa.record_batch([pa.array(x, pa.int64()) for x in (zip(*links) if links else [()] * 2)], ["a", "b"])
 
     found = docs.select("text").mapInArrow(texts, "line long, words string").groupBy("line").agg(F.min("words").alias("words"))

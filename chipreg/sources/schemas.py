@@ -91,17 +91,23 @@ TIMING_RUNS = _schema(
     ("medido_en", T.TimestampType()),
 )
 
-# Audit log written by the chip annotation job, one event per row.
-TX_LOG = _schema(
-    ("attempt_id", T.LongType()),
-    ("seq", T.IntegerType()),
+PET_CHANGES = _schema(
+    ("change_id", T.LongType()),
+    ("mascota_id", T.LongType()),
+    ("eliminado", T.ByteType()),
+    ("nombre", T.StringType()),
+    ("especie", T.StringType()),
+    ("raza", T.StringType()),
+    ("fecha_nacimiento", T.DateType()),
+    ("duenio", T.StringType()),
+    ("cambiado_en", T.TimestampType()),
+)
+
+VISITAS = _schema(
     ("id", T.LongType()),
-    ("etiqueta", T.StringType()),
-    ("intento", T.IntegerType()),
-    ("error_code", T.IntegerType()),
-    ("error_msg", T.StringType()),
-    ("detalle", T.StringType()),
-    ("ts", T.TimestampType()),
+    ("duenio", T.StringType()),
+    ("veterinaria", T.StringType()),
+    ("fecha", T.DateType()),
 )
 
 TABLES: dict[str, T.StructType] = {
@@ -117,6 +123,8 @@ TABLES: dict[str, T.StructType] = {
     "chip_changes": CHIP_CHANGES,
     "chip_attempts": CHIP_ATTEMPTS,
     "timing_runs": TIMING_RUNS,
+    "pet_changes": PET_CHANGES,
+    "visitas": VISITAS,
 }
 
 # Column length limits, in characters, of the registry's text columns.

@@ -14,13 +14,17 @@ map task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chipreg.functions.dates import as_date
 from chipreg.operators.grouping import MAX_WINDOW_ROWS, largest_group
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
-from chipreg.sources.schemas import CHIP_TEXT_LIMITS
+from chipreg.sources.schemas import CHIP_TEXT_LIMITS, PET_REQUIRED, PET_TEXT_LIMITS
 from chipreg.sources.tables import Tables
 from chipreg.sources.warehouse import job_dir, write_table
 
@@ -200,3 +204,57 @@ SELECT microchip_id, columna, cambiado_en, count(*) AS cambios,
 FROM (SELECT DISTINCT * FROM chip_changes)
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+PET_VALUES = ("eliminado", "nombre", "especie", "raza", "fecha_nacimiento", "duenio")
+
+
+def _pet_change_fits(as_of: dt.date) -> F.Column:
+    required = [F.col(c).isNotNull() for c in PET_REQUIRED]
+    lengths = [F.coalesce(F.length(c), F.lit(0)) <= limit for c, limit in PET_TEXT_LIMITS.items()]
+    born = F.coalesce(F.col("fecha_nacimiento") <= F.lit(as_of), F.lit(True))
+    return reduce(lambda a, b: a & b, [*required, *lengths, born])
+
+
+def apply_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """The pet table after the feed: each pet takes all values of its latest valid change."""
+    wins = (distinct_rows(changes, "change_id").where(_pet_change_fits(as_of))
+            .groupBy(F.col("mascota_id").alias("id"))
+            .agg(F.max(F.struct("cambiado_en", "change_id", *PET_VALUES)).alias("_win")))
+    merged = pets.join(wins, "id", "left")
+    return merged.select(*[
+        F.when(F.col("_win").isNotNull(), F.col(f"_win.{c}")).otherwise(F.col(c)).alias(c)
+        if c in PET_VALUES else F.col(c) for c in pets.columns])
+
+
+def rejected_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Changes with invalid values or for unknown pets, with ``motivo``."""
+    feed = distinct_rows(changes, "change_id")
+    fits = _pet_change_fits(as_of)
+    unknown = feed.where(fits).join(pets.select(F.col("id").alias("mascota_id")), "mascota_id", "left_anti")
+    return (feed.where(~fits).withColumn("motivo", F.lit("valor_invalido"))
+            .unionByName(unknown.withColumn("motivo", F.lit("mascota_inexistente"))))
+
+
+def pet_change_upsert(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Merges ``pet_changes`` into ``mascota``; writes the new snapshot and the
+    quarantined changes to a new location and returns the snapshot."""
+    as_of, t = as_date(as_of), Tables(spark, base_dir)
+    out = job_dir(spark, "pet_change_upsert", base_dir, as_of)
+    write_table(rejected_pet_changes(t.mascota, t.pet_changes, as_of), f"{out}/quarantine")
+    return write_table(apply_pet_changes(t.mascota, t.pet_changes, as_of), f"{out}/mascota")
+
+
+PET_CHANGE_UPSERT_SQL = """
+WITH w AS (
+  SELECT * FROM (SELECT DISTINCT * FROM pet_changes)
+  WHERE eliminado IS NOT NULL AND length(nombre) <= 60 AND length(especie) <= 30
+    AND length(duenio) <= 120 AND (raza IS NULL OR length(raza) <= 60)
+    AND (fecha_nacimiento IS NULL OR fecha_nacimiento <= DATE '2026-12-31')
+  QUALIFY row_number() OVER (PARTITION BY mascota_id ORDER BY cambiado_en DESC, change_id DESC) = 1
+)
+SELECT m.* FROM mascota m WHERE id NOT IN (SELECT mascota_id FROM w)
+UNION ALL
+SELECT m.id, w.eliminado, w.nombre, w.especie, w.raza, w.fecha_nacimiento, w.duenio, m.microchip_id
+FROM mascota m JOIN w ON w.mascota_id = m.id
+"""

@@ -247,8 +247,8 @@ def generate_pets_for_batch(spark: SparkSession, base_dir: str, tag: str = "ARC0
                              *PET_COLUMNS)
     accepted, rejected = split_pet_batch(candidates, t.mascota, t.microchip, as_of)
     write_table(rejected.join(candidates, "fila"), f"{out}/quarantine")
-    append_batch(accepted.select("id", *PET_COLUMNS), registry_table_path(spark, base_dir, "mascota"),
-                 run_key("generate_pets_for_batch", base_dir, tag, as_of))
+    append_batch(accepted.select("id", *PET_COLUMNS), registry_table_path(
+        spark, base_dir, "mascota", f"generate_pets_for_batch-{run_key(tag)}"), run_key(base_dir))
     return pets
 
 

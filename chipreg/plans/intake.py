@@ -133,9 +133,17 @@ def assign_new_ids(accepted: DataFrame, table: DataFrame, order_col: str = "fila
     return numbered.withColumn("id", base + F.col("_rn")).drop("_rn")
 
 
-def registry_table_path(spark: SparkSession, base_dir: str, table: str) -> str:
-    """Where appended batches of ``table`` live for the registry in ``base_dir``."""
-    return f"{output_root(spark)}/chipreg/registry/{run_key(base_dir)}/{table}"
+def registry_table_path(spark: SparkSession, base_dir: str, table: str, load: str) -> str:
+    """Where the rows that ``load`` appends to ``table`` live. Each load extends the
+    given table on its own, so ids and links stay unique in its target."""
+    return f"{output_root(spark)}/chipreg/registry/{run_key(base_dir)}/{load}/{table}"
+
+
+def loaded_table(spark: SparkSession, base_dir: str, table: str, load: str) -> DataFrame:
+    """The given table together with the rows that ``load`` appended to it."""
+    given = getattr(Tables(spark, base_dir), table)
+    added = spark.read.parquet(registry_table_path(spark, base_dir, table, load))
+    return given.unionByName(added.select(given.columns))
 
 
 def _load(spark: SparkSession, job: str, base_dir: str, table: str, accepted: DataFrame,
@@ -146,8 +154,8 @@ def _load(spark: SparkSession, job: str, base_dir: str, table: str, accepted: Da
     out_dir = job_dir(spark, job, base_dir, *key_parts)
     write_table(rejected.join(batch, "fila"), f"{out_dir}/quarantine")
     result = write_table(accepted.select("fila", "id", *columns), f"{out_dir}/accepted")
-    append_batch(result.select("id", *columns), registry_table_path(spark, base_dir, table),
-                 run_key(job, base_dir, *key_parts))
+    append_batch(result.select("id", *columns), registry_table_path(spark, base_dir, table, job),
+                 run_key(base_dir))
     return result
 
 
@@ -168,6 +176,37 @@ def chip_intake_load(spark: SparkSession, base_dir: str, as_of: dt.date | str |
                  CHIP_COLUMNS, strict, (as_of,))
 
 
+def reserved_chip_import(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registers reserved chips from a delivery of codes and sites only.
+
+    The delivery is ``fila, codigo, veterinaria`` of ``chip_intake``. Omitted
+    columns take their defaults: not deleted, no implant date, no notes. Rejected
+    rows go to a quarantine table with their error code.
+    """
+    t = Tables(spark, base_dir)
+    batch = t.chip_intake.select("fila", "codigo", "veterinaria").distinct().select(
+        "fila", F.lit(0).cast("byte").alias("eliminado"), "codigo", F.lit(None).cast("date").alias("fecha_implantacion"),
+        "veterinaria", F.lit(None).cast("string").alias("observaciones"))
+    accepted, rejected = split_chip_batch(batch, t.microchip, as_date(None))
+    return _load(spark, "reserved_chip_import", base_dir, "microchip", assign_new_ids(accepted, t.microchip),
+                 rejected, batch, CHIP_COLUMNS, False, ())
+
+
+RESERVED_CHIP_IMPORT_SQL = """
+WITH ok AS (
+  SELECT DISTINCT fila, codigo, veterinaria, lower(strip_accents(rtrim(codigo, ' '))) AS k FROM chip_intake
+  WHERE length(codigo) <= 25 AND (veterinaria IS NULL OR length(veterinaria) <= 120)
+),
+acc AS (
+  SELECT * FROM ok WHERE k NOT IN (SELECT lower(strip_accents(rtrim(codigo, ' '))) FROM microchip)
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY fila) = 1
+)
+SELECT fila, (SELECT max(id) FROM microchip) + row_number() OVER (ORDER BY fila) AS id, 0 AS eliminado, codigo,
+       CAST(NULL AS DATE) AS fecha_implantacion, veterinaria, CAST(NULL AS VARCHAR) AS observaciones
+FROM acc
+"""
+
+
 CHIP_INTAKE_LOAD_SQL = """
 WITH b AS (SELECT DISTINCT * FROM chip_intake),
 ok AS (

@@ -8,6 +8,7 @@ views of a session, the way the registry exposes them to report readers.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -142,14 +143,19 @@ HAVING count(*) > 1
 """
 
 
+CATALOGS = ("especie", "raza", "veterinaria_cat", "cat_nombre_mascota", "cat_nombre")
+
+
 def register_views(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None,
                    prefix: str = "") -> list[str]:
     """Publishes the registry tables and views as session temporary views and
     returns their names. Reading a view re-runs its plan over the tables."""
-    from chipreg.plans import privacy
+    from chipreg.plans import generate, privacy
 
     t = Tables(spark, base_dir)
     views = {
+        **{name: getattr(t, name) for name in CATALOGS},
+        "v_raza_con_especie": generate.breed_with_species(spark, base_dir),
         "microchip": t.microchip,
         "mascota": t.mascota,
         "v_mascotas_con_chips_10d_y_reservas": recent_and_reserved(spark, base_dir, as_of=as_of),
@@ -162,3 +168,11 @@ def register_views(spark: SparkSession, base_dir: str, as_of: dt.date | str | No
     for name, df in views.items():
         df.createOrReplaceTempView(prefix + name)
     return [prefix + name for name in views]
+
+
+def publish_views(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Publishes the catalogs and the report, lookup and masked views under
+    their names, and returns how many rows each has (``vista, filas``)."""
+    names = [n for n in register_views(spark, base_dir, as_of) if n in CATALOGS or n.startswith("v_")]
+    counts = [spark.table(n).agg(F.count("*").alias("filas")).select(F.lit(n).alias("vista"), "filas") for n in names]
+    return reduce(DataFrame.unionByName, counts)

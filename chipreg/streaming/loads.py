@@ -33,7 +33,7 @@ from chipreg.plans.intake import (
     CHIP_COLUMNS, PET_COLUMNS, registry_table_path, split_chip_batch, split_pet_batch,
 )
 from chipreg.sources.tables import Tables, stream_table
-from chipreg.sources.warehouse import job_dir, write_table
+from chipreg.sources.warehouse import job_dir, run_key, write_table
 from chipreg.streaming.runner import BATCH_COLUMN, read_batches, run_until_caught_up, write_batch
 
 ARRIVAL = ["recibido_en", "fila"]
@@ -53,7 +53,7 @@ def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, sou
     ``accepted_key`` of the rows accepted by earlier micro-batches."""
     root = job_dir(spark, job, base_dir, as_of)
     accepted_path, rejected_path = f"{root}/accepted", f"{root}/quarantine"
-    registry_path = registry_table_path(spark, base_dir, table)
+    registry_path = registry_table_path(spark, base_dir, table, f"{job}-{run_key(as_of)}")
     target = getattr(Tables(spark, base_dir), table)
     size = target.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()
     registry_max = size.m

@@ -135,22 +135,17 @@ FROM ({ATTEMPT_AUDIT_LOG_SQL}) ORDER BY id DESC LIMIT 10
 """
 
 
-def attempt_requests(spark: SparkSession, base_dir: str,
-                     max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def attempt_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attempts grouped into requests: per chip and label, in id order, an
     attempt starts a request unless its attempt number is higher than the
     previous attempt's; the result is the last attempt's outcome.
 
-    A chip can hold a large share of all attempts. When the largest
-    (chip, label) group fits ``max_window_rows``, a window per group does the
-    ordering; beyond that, no window is partitioned by chip: rows are numbered
-    densely in (chip, label, id) order across range partitions, each row meets
-    its predecessor through an equi-join on the number, and request ids are a
-    distributed prefix sum of the request starts.
+    A chip can hold a large share of all attempts, so no window is partitioned
+    by chip: rows are numbered densely in (chip, label, id) order across range
+    partitions, each row meets its predecessor through an equi-join on the
+    number, and request ids are a distributed prefix sum of the request starts.
     """
     attempts = distinct_rows(Tables(spark, base_dir).chip_attempts, "id")
-    if largest_group(attempts, ["microchip_id", "etiqueta"]) <= max_window_rows:
-        return _requests_by_window(attempts)
     order = ["microchip_id", "etiqueta", "id"]
     numbered = dense_number(attempts, order, "_g")
     prev = numbered.select((F.col("_g") + 1).alias("_g"), F.col("microchip_id").alias("_pchip"),
@@ -181,16 +176,6 @@ def _summarize_requests(numbered: DataFrame, keys: list[str], extra: list) -> Da
     )
 
 
-def _requests_by_window(attempts: DataFrame) -> DataFrame:
-    order = Window.partitionBy("microchip_id", "etiqueta").orderBy("id")
-    prev = F.lag("intento").over(order)
-    starts = attempts.withColumn(
-        "_start", F.when(prev.isNull() | (F.col("intento") <= prev), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_req", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return _summarize_requests(numbered, ["microchip_id", "etiqueta", "_req"], [])
-
-
 ATTEMPT_REQUESTS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM chip_attempts),
 s AS (

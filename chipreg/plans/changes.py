@@ -17,11 +17,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date
-from chipreg.operators.grouping import MAX_WINDOW_ROWS, largest_group
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
 from chipreg.sources.schemas import CHIP_TEXT_LIMITS, PET_REQUIRED, PET_TEXT_LIMITS
@@ -104,27 +103,17 @@ LEFT JOIN w wo ON wo.microchip_id = c.id AND wo.columna = 'observaciones'
 """
 
 
-def chip_value_history(spark: SparkSession, base_dir: str,
-                       max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def chip_value_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of every valid change: ``desde`` its own time,
     ``hasta`` the next change's time for the same chip and column (null for
     the current value).
 
-    When the largest (chip, column) history fits ``max_window_rows``, a
-    window per history finds the next change. Beyond that (one chip may hold
-    a large share of the feed), changes are numbered densely in (chip,
-    column, time, id) order across range partitions and each meets its
-    successor through an equi-join on the number.
+    One chip may hold a large share of the feed, so changes are numbered
+    densely in (chip, column, time, id) order across range partitions and each
+    meets its successor through an equi-join on the number.
     """
     t = Tables(spark, base_dir)
     valid, _ = split_changes(t.chip_changes, t.microchip)
-    if largest_group(valid, ["microchip_id", "columna"]) <= max_window_rows:
-        nxt = Window.partitionBy("microchip_id", "columna").orderBy("cambiado_en", "change_id")
-        return valid.select(
-            "microchip_id", "columna", "change_id", "valor",
-            F.col("cambiado_en").alias("desde"),
-            F.lead("cambiado_en").over(nxt).alias("hasta"),
-        )
     order = ["microchip_id", "columna", "cambiado_en", "change_id"]
     numbered = dense_number(valid.select(*order, "valor"), order, "_g")
     nxt = numbered.select((F.col("_g") - 1).alias("_g"), F.col("microchip_id").alias("_nchip"),

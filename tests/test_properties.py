@@ -121,17 +121,6 @@ def test_report_plans_push_dates_and_stay_in_the_jvm(spark, sf):
     assert "WindowGroupLimit" in top
 
 
-def test_keyed_scans_agree_with_windows(spark, sf):
-    from chipreg.plans import attempts, changes
-
-    by_window = attempts.attempt_requests(spark, sf)
-    by_scan = attempts.attempt_requests(spark, sf, max_window_rows=0)
-    assert sorted(by_window.collect()) == sorted(by_scan.collect())
-    hist_window = changes.chip_value_history(spark, sf)
-    hist_scan = changes.chip_value_history(spark, sf, max_window_rows=0)
-    assert sorted(hist_window.collect()) == sorted(hist_scan.collect())
-
-
 def test_clustered_layout_prunes_months(spark, sf):
     import datetime as dt
 

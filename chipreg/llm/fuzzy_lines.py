@@ -26,6 +26,8 @@ SHINGLE, SIMILAR = 8, 0.8
 BANDS, ROWS = 8, 4  # their product is the number of slots of a signature
 _SLOT_BITS = 5
 _SLOTS = 1 << _SLOT_BITS
+#: Bytes kept of a band key: few enough to write, enough to tell billions of lines apart.
+_KEY_BYTES = 6
 #: Lines with one band in common that are compared at once.
 GROUP = 64
 #: How far each slot of a signature steps in search of a full one; odd, so that it comes past all.
@@ -101,6 +103,21 @@ def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mixed(keys)
 
 
+def packed(keys: np.ndarray) -> pa.Array:
+    """Each line's band keys as bytes, without the last 16 bits of each key."""
+    ends = np.arange(len(keys) + 1, dtype=np.int32) * (BANDS * _KEY_BYTES)
+    data = keys.view(np.uint8).reshape(len(keys), BANDS, 8)[:, :, 8 - _KEY_BYTES:].tobytes()
+    return pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def unpacked(column: pa.Array) -> np.ndarray:
+    """The band keys of all lines end to end."""
+    data, _ = text_bytes(column)
+    keys = np.zeros((len(data) // _KEY_BYTES, 8), np.uint8)
+    keys[:, 8 - _KEY_BYTES:] = data.reshape(-1, _KEY_BYTES)
+    return keys.view(np.uint64).reshape(-1)
+
+
 def linked_lines(lines: list[tuple[int, str]]) -> list[tuple[int, int]]:
     """Pairs of similar lines that connect all similar ones of a group."""
     cut = lambda text: {text[i: i + SHINGLE] for i in range(max(1, len(text) - SHINGLE + 1))}
@@ -129,17 +146,21 @@ def _similar(docs: DataFrame) -> DataFrame:
             _, chosen = np.unique(lines.key[lines.full], return_index=True)
             chosen = np.flatnonzero(lines.full)[chosen]
             bands = band_keys(*shingles(lines, chosen))
-            yield pa.record_batch({"line": as_long(lines.key[chosen]), "bands": pa.FixedSizeListArray.from_arrays(as_long(bands.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))})
+            yield pa.record_batch({"line": as_long(lines.key[chosen]), "bands": packed(bands)})
+
+    def all_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"band": as_long(unpacked(batch.column(0)))})
 
-    distinct = saved(docs.select("text").mapInArrow(signatures, "line long, bands array<long>").groupBy("line").agg(F.min("bands").alias("bands")))
-    sizes = saved(distinct.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    distinct = saved(docs.select("text").mapInArrow(signatures, "line long, bands binary").groupBy("line").agg(F.min("bands").alias("bands")))
+    sizes = saved(distinct.select("bands").mapInArrow(all_bands, "band long").groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     shared = key_filter(sizes.select("band"))
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = batch.column(1).flatten().to_numpy()
-            found = np.flatnonzero(may_hold(shared.value, bands.view(np.uint64)))
-            yield pa.record_batch({"line": batch.column(0).take(pa.array(found // BANDS)), "band": pa.array(bands[found])})
+            bands = unpacked(batch.column(1))
+            found = np.flatnonzero(may_hold(shared.value, bands))
+            yield pa.record_batch({"line": batch.column(0).take(pa.array(found // BANDS)), "band": as_long(bands[found])})
 
     members = distinct.mapInArrow(members_of, "line long, band long").join(sizes, "band")
     # A crowded band is dealt into groups; its smallest line is in each of them and connects them.

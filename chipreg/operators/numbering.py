@@ -19,27 +19,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def width(df: DataFrame) -> int:
-    """Partitions for a shuffle of ``df``: at least the session's shuffle
-    partitions, and at least as many as ``df`` already has (its file splits
-    grow with the data, so tasks stay near the scan's split size)."""
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-               df.rdd.getNumPartitions())
+from chipreg.sources.warehouse import checkpoint_root
 
 
 def dense_number(df: DataFrame, order_col: str | list[str], out_col: str = "rn", start: int = 1,
                  partitions: int | None = None) -> DataFrame:
     """Adds ``out_col`` = start, start+1, ... in ``order_col`` order (a unique
-    key: one column or a list of columns)."""
+    key: one column or a list of columns). Spark sizes the shuffle unless
+    ``partitions`` is given."""
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
-    spark = df.sparkSession
-    from chipreg.sources.warehouse import checkpoint_root
-
-    checkpoint_root(spark)
-    n = partitions or width(df)
-    ordered = df.repartitionByRange(n, *[F.col(c) for c in order_cols]).sortWithinPartitions(
-        *order_cols)
+    checkpoint_root(df.sparkSession)
+    ranges = [partitions] if partitions else []
+    ordered = df.repartitionByRange(*ranges, *order_cols).sortWithinPartitions(*order_cols)
     frozen = ordered.checkpoint(eager=True)
 
     positioned = frozen.select(
@@ -61,28 +52,20 @@ def dense_number(df: DataFrame, order_col: str | list[str], out_col: str = "rn",
     ).drop("_part", "_pos", "_off")
 
 
-def running_sum(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
-                partitions: int | None = None) -> DataFrame:
+def running_sum(df: DataFrame, position: str, value_col: str, out_col: str,
+                block: int = 100_000) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows up to and
-    including this one in ``order_cols`` order (a unique key), computed as a
-    distributed prefix sum: per range partition, then shifted by the totals
-    of the partitions before it. No task sees more than its range."""
-    spark = df.sparkSession
-    from chipreg.sources.warehouse import checkpoint_root
+    including this one in the order of ``position``, a dense number.
 
-    checkpoint_root(spark)
-    n = partitions or width(df)
-    frozen = (df.repartitionByRange(n, *[F.col(c) for c in order_cols])
-              .sortWithinPartitions(*order_cols).checkpoint(eager=True))
-    parted = frozen.withColumn("_part", F.spark_partition_id())
-    local = parted.withColumn(
-        "_local", F.sum(value_col).over(
-            Window.partitionBy("_part").orderBy(*order_cols)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    totals = parted.groupBy("_part").agg(F.sum(value_col).alias("_tot"))
-    offsets = totals.select(
-        "_part",
-        F.coalesce(F.sum("_tot").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return local.join(F.broadcast(offsets), "_part").withColumn(
-        out_col, F.col("_local") + F.col("_off")).drop("_part", "_local", "_off")
+    Sums run within blocks of ``block`` positions, shifted by the totals of the
+    blocks before. Only the totals, one row per block, meet in one task."""
+    blocked = df.withColumn("_block", F.expr(f"{position} div {block}"))
+    local = blocked.withColumn("_local", F.sum(value_col).over(
+        Window.partitionBy("_block").orderBy(position)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = blocked.groupBy("_block").agg(F.sum(value_col).alias("_tot"))
+    offsets = totals.select("_block", F.coalesce(
+        F.sum("_tot").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    return local.join(offsets, "_block").withColumn(
+        out_col, F.col("_local") + F.col("_off")).drop("_block", "_local", "_off")

@@ -15,17 +15,10 @@ attempts change data. Copies of an attempt (same id) count once.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chipreg.operators.grouping import MAX_WINDOW_ROWS, largest_group
-from chipreg.operators.numbering import dense_number, running_sum, width
+from chipreg.operators.numbering import dense_number, running_sum
 from chipreg.operators.registry import distinct_rows
 from chipreg.sources import schemas as S
 from chipreg.sources.tables import Tables
@@ -36,10 +29,8 @@ DEADLOCK_MESSAGE = "Deadlock found when trying to get lock; try restarting trans
 LOCK_WAIT_MESSAGE = "Lock wait timeout exceeded; try restarting transaction"
 
 NOTES_LIMIT = S.CHIP_TEXT_LIMITS["observaciones"]
-
-# The per-partition step below runs in Python workers; ship it by value so
-# workers need no copy of this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Shortest possible prefix: '[' + empty label + ' T' + one digit + '] '.
+MIN_PREFIX = 6
 
 
 def log_events(attempts: DataFrame) -> DataFrame:
@@ -157,7 +148,7 @@ def attempt_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     flagged = paired.select(
         "_g", "id", "microchip_id", "etiqueta", "intento", "error_code", "inicio",
         F.when(continues, 0).otherwise(1).alias("_start"))
-    with_req = running_sum(flagged, ["_g"], "_start", "_req")
+    with_req = running_sum(flagged, "_g", "_start", "_req")
     # Request ids are unique across chips and labels, so they alone group.
     return _summarize_requests(with_req, ["_req"],
                                [F.first("microchip_id").alias("microchip_id"),
@@ -225,42 +216,7 @@ FROM (SELECT DISTINCT * FROM chip_attempts) GROUP BY etiqueta
 """
 
 
-_NOTES_OUT = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("nueva_nota", T.StringType()),
-])
-
-
-def _fold_notes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Applies prefixes chip by chip over rows sorted by chip, then order.
-
-    State is the current chip and its note (at most the notes limit), so a
-    chip with any number of attempts streams through in constant memory.
-    """
-    chip, note, started = None, None, False
-    for pdf in batches:
-        ids, notes, prefixes = [], [], []
-        for cid, base, prefix in zip(pdf["microchip_id"].to_numpy(), pdf["observaciones"],
-                                     pdf["prefijo"]):
-            if not started or cid != chip:
-                if started:
-                    ids.append(chip)
-                    notes.append(note)
-                chip, note, started = cid, (None if pd.isna(base) else base), True
-            if prefix is None or (isinstance(prefix, float) and pd.isna(prefix)):
-                note = None
-                continue
-            candidate = prefix + ("" if note is None else note)
-            if len(candidate) <= NOTES_LIMIT:
-                note = candidate
-        if ids:
-            yield pd.DataFrame({"id": ids, "nueva_nota": notes})
-    if started:
-        yield pd.DataFrame({"id": [chip], "nueva_nota": [note]})
-
-
-def annotate_notes(chips: DataFrame, attempts: DataFrame,
-                   max_fold_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def annotate_notes(chips: DataFrame, attempts: DataFrame) -> DataFrame:
     """The chip table after the successful attempts' prefixes.
 
     Each successful attempt prepends ``'[<label> T<attempt>] '`` to the
@@ -268,115 +224,48 @@ def annotate_notes(chips: DataFrame, attempts: DataFrame,
     id, so the newest prefix comes first; a null label makes the notes null;
     an attempt whose result would exceed the notes limit is skipped.
 
-    Chips with at most ``max_fold_rows`` attempts are folded one chip per
-    task in a single streaming pass; chips above it (hot chips) go through
-    :func:`_annotate_large`, which splits them across tasks.
+    After a chip's last null label its notes only grow. So once a prefix no
+    longer fits, no later one of its length does, and of the prefixes of length
+    L only the first ``limit / L`` can count. Those few are applied in order,
+    however many attempts the chip has.
     """
-    ok = (distinct_rows(attempts, "id").where(F.col("error_code").isNull())
-          .select("microchip_id", "inicio", "id",
-                  F.concat(F.lit("["), F.col("etiqueta"), F.lit(" T"),
-                           F.col("intento").cast("string"), F.lit("] ")).alias("prefijo")))
-    notes = chips.select(F.col("id").alias("microchip_id"), "observaciones")
-    rows = ok.join(notes, "microchip_id")
-    if largest_group(rows, ["microchip_id"]) <= max_fold_rows:
-        updated = _annotate_folding(rows)
-    else:
-        # At most rows / max_fold_rows chips can be this big: a bounded list.
-        big = rows.groupBy("microchip_id").count().where(
-            F.col("count") > max_fold_rows).select("microchip_id")
-        updated = _annotate_folding(rows.join(F.broadcast(big), "microchip_id", "left_anti")) \
-            .unionByName(_annotate_large(rows.join(F.broadcast(big), "microchip_id", "left_semi")))
-    hits = updated.withColumn("_hit", F.lit(True))
-    merged = chips.join(hits, "id", "left")
-    return merged.select(
-        "id", "eliminado", "codigo", "fecha_implantacion", "veterinaria",
-        F.when(F.col("_hit"), F.col("nueva_nota")).otherwise(F.col("observaciones"))
-        .alias("observaciones"),
+    tries = (distinct_rows(attempts, "id").where(F.col("error_code").isNull())
+             .select("microchip_id", F.struct("inicio", "id").alias("_o"),
+                     F.concat(F.lit("["), F.col("etiqueta"), F.lit(" T"),
+                              F.col("intento").cast("string"), F.lit("] ")).alias("_p")))
+    resets = tries.where(F.col("_p").isNull()).groupBy("microchip_id").agg(F.max("_o").alias("_reset"))
+    of_length = Window.partitionBy("microchip_id", "_len").orderBy("_o")
+    # The constant bound lets Spark cut each group before the shuffle.
+    fitting = (
+        tries.where(F.length("_p") <= NOTES_LIMIT).join(resets, "microchip_id", "left")
+        .where(F.col("_reset").isNull() | (F.col("_o") > F.col("_reset")))
+        .select("microchip_id", "_o", "_p", F.length("_p").alias("_len"))
+        .withColumn("_rank", F.row_number().over(of_length))
+        .where(F.col("_rank") <= NOTES_LIMIT // MIN_PREFIX)
+        .where(F.col("_rank") * F.col("_len") <= NOTES_LIMIT)
     )
+    prefixes = fitting.groupBy("microchip_id").agg(
+        F.array_sort(F.collect_list(F.struct("_o", "_p"))).alias("_prefixes"))
 
+    def prepend(note, prefix):
+        longer = F.concat(prefix["_p"], F.coalesce(note, F.lit("")))
+        return F.when(F.length(longer) <= NOTES_LIMIT, longer).otherwise(note)
 
-def _annotate_folding(rows: DataFrame) -> DataFrame:
-    ordered = rows.repartition(width(rows), "microchip_id").sortWithinPartitions(
-        "microchip_id", "inicio", "id")
-    return ordered.select("microchip_id", "observaciones", "prefijo").mapInPandas(
-        _fold_notes, _NOTES_OUT)
-
-
-# Shortest possible prefix: '[' + empty label + ' T' + one digit + '] '.
-MIN_PREFIX = 6
-
+    changes = resets.join(prefixes, "microchip_id", "full").withColumnRenamed("microchip_id", "id")
+    base = F.when(F.col("_reset").isNull(), F.col("observaciones"))
+    return chips.join(changes, "id", "left").select(
+        "id", "eliminado", "codigo", "fecha_implantacion", "veterinaria",
+        F.when(F.col("_prefixes").isNull(), base)
+        .otherwise(F.aggregate("_prefixes", base, prepend)).alias("observaciones"),
+    )
 
-def _annotate_large(rows: DataFrame) -> DataFrame:
-    """The greedy prefix fold for chips with very many attempts, spread
-    over tasks.
 
-    Only attempts after a chip's last null-label attempt matter (that one
-    clears the notes). Until the first skipped attempt, an attempt is taken
-    exactly when the running prefix length still fits, which is a
-    distributed prefix sum. After the first skip the room left is shorter
-    than one prefix and every taken prefix uses at least ``MIN_PREFIX``
-    characters, so the rest is a few rounds of "earliest later attempt that
-    still fits", each a grouped minimum.
-    """
-    keyed = rows.withColumn("_o", F.struct("inicio", "id"))
-    resets = keyed.where(F.col("prefijo").isNull()).groupBy("microchip_id").agg(
-        F.max("_o").alias("_reset"))
-    base = (keyed.groupBy("microchip_id").agg(F.first("observaciones").alias("_orig"))
-            .join(resets, "microchip_id", "left")
-            .select("microchip_id",
-                    F.when(F.col("_reset").isNull(), F.col("_orig")).alias("_base"),
-                    (F.lit(NOTES_LIMIT) - F.length(F.coalesce(
-                        F.when(F.col("_reset").isNull(), F.col("_orig")), F.lit(""))))
-                    .alias("_cap")))
-    live = (keyed.join(resets, "microchip_id", "left")
-            .where(F.col("_reset").isNull() | (F.col("_o") > F.col("_reset")))
-            .select("microchip_id", "inicio", "id", "_o", "prefijo",
-                    F.length("prefijo").alias("_p")))
-    summed = running_sum(live, ["microchip_id", "inicio", "id"], "_p", "_g")
-    start = summed.groupBy("microchip_id").agg(F.min(F.col("_g") - F.col("_p")).alias("_g0"))
-    scored = (summed.join(start, "microchip_id").join(base.select("microchip_id", "_cap"),
-                                                      "microchip_id")
-              .withColumn("_s", F.col("_g") - F.col("_g0")))
-    taken = [scored.where(F.col("_s") <= F.col("_cap")).select("microchip_id", "_o", "prefijo")]
-    skips = scored.where(F.col("_s") > F.col("_cap")).groupBy("microchip_id", "_cap").agg(
-        F.min(F.struct("_o", "_s", "_p")).alias("_k"))
-    state = skips.select("microchip_id", F.col("_k._o").alias("_last"),
-                         (F.col("_cap") - F.col("_k._s") + F.col("_k._p")).alias("_room"))
-    tail = (scored.join(state.select("microchip_id", F.col("_last").alias("_skip")),
-                        "microchip_id")
-            .where(F.col("_o") > F.col("_skip"))
-            .select("microchip_id", "_o", "prefijo", "_p")).checkpoint(eager=True)
-    for _ in range(NOTES_LIMIT // MIN_PREFIX + 1):
-        found = (tail.join(state, "microchip_id")
-                 .where((F.col("_o") > F.col("_last")) & (F.col("_p") <= F.col("_room")))
-                 .groupBy("microchip_id", "_room")
-                 .agg(F.min(F.struct("_o", "_p", "prefijo")).alias("_n"))).checkpoint(eager=True)
-        if found.isEmpty():
-            break
-        taken.append(found.select("microchip_id", F.col("_n._o").alias("_o"),
-                                  F.col("_n.prefijo").alias("prefijo")))
-        state = found.select("microchip_id", F.col("_n._o").alias("_last"),
-                             (F.col("_room") - F.col("_n._p")).alias("_room"))
-    accepted = taken[0]
-    for more in taken[1:]:
-        accepted = accepted.unionByName(more)
-    prefixes = accepted.groupBy("microchip_id").agg(
-        F.expr("listagg(prefijo, '') WITHIN GROUP (ORDER BY _o DESC)").alias("_acc"))
-    return base.join(prefixes, "microchip_id", "left").select(
-        F.col("microchip_id").alias("id"),
-        F.when(F.col("_acc").isNull(), F.col("_base"))
-        .otherwise(F.concat(F.col("_acc"), F.coalesce(F.col("_base"), F.lit(""))))
-        .alias("nueva_nota"))
-
-
-def chip_annotation_apply(spark: SparkSession, base_dir: str,
-                          max_fold_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def chip_annotation_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the annotated chip snapshot to a new location and appends the
     attempts' audit rows to the log; returns the snapshot."""
     t = Tables(spark, base_dir)
-    out = job_dir(spark, "chip_annotation_apply", base_dir, max_fold_rows)
-    snapshot = write_table(annotate_notes(t.microchip, t.chip_attempts, max_fold_rows),
-                           f"{out}/microchip")
+    out = job_dir(spark, "chip_annotation_apply", base_dir)
+    snapshot = write_table(annotate_notes(t.microchip, t.chip_attempts), f"{out}/microchip")
     attempt_audit_log(spark, base_dir)
     return snapshot
 

@@ -77,9 +77,11 @@ def length_rules(limits: dict[str, int]) -> list[tuple[str, str, int, Column]]:
 
 def later_duplicates(df: DataFrame, row_col: str, key: Column) -> DataFrame:
     """Rows whose non-null ``key`` equals the key of a lower ``row_col``
-    (the lowest row of each key group is not returned)."""
+    (the lowest row of each key group is not returned). Only repeated keys
+    reach the join, usually few."""
     keyed = df.withColumn("_key", key).where(F.col("_key").isNotNull())
-    first = keyed.groupBy("_key").agg(F.min(row_col).alias("_first"))
+    first = (keyed.groupBy("_key").agg(F.min(row_col).alias("_first"), F.count("*").alias("_rows"))
+             .where("_rows > 1").drop("_rows"))
     return keyed.join(first, "_key").where(F.col(row_col) > F.col("_first")).drop("_first")
 
 
@@ -118,7 +120,7 @@ def check_code_unique(spark: SparkSession, base_dir: str) -> DataFrame:
     a registered code ('existing') or else to the code of a lower batch row
     ('batch'); null codes never clash (1062)."""
     t = Tables(spark, base_dir)
-    chips = distinct_rows(t.chip_intake, "fila").select("fila", "codigo")
+    chips = t.chip_intake.select("fila", "codigo").distinct()
     registered = t.microchip.select(fold("codigo").alias("_key"))
     keyed = chips.withColumn("_key", fold("codigo"))
     existing = keyed.join(registered, "_key", "left_semi")
@@ -148,9 +150,7 @@ def check_chip_link_unique(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intake pets whose chip is already linked to a registered pet
     ('existing') or else to a lower batch row ('batch'); null chips pass (1062)."""
     t = Tables(spark, base_dir)
-    pets = distinct_rows(t.pet_intake, "fila").select("fila", "microchip_id").where(
-        F.col("microchip_id").isNotNull()
-    )
+    pets = t.pet_intake.select("fila", "microchip_id").where(F.col("microchip_id").isNotNull()).distinct()
     linked = t.mascota.select("microchip_id").where(F.col("microchip_id").isNotNull())
     existing = pets.join(linked, "microchip_id", "left_semi")
     fresh = pets.join(linked, "microchip_id", "left_anti")
@@ -177,9 +177,7 @@ WHERE fila > (SELECT min(fila) FROM fresh g WHERE g.microchip_id = f.microchip_i
 def check_chip_link_exists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intake pets whose non-null chip id is no chip in the registry (1452)."""
     t = Tables(spark, base_dir)
-    pets = distinct_rows(t.pet_intake, "fila").select("fila", "microchip_id").where(
-        F.col("microchip_id").isNotNull()
-    )
+    pets = t.pet_intake.select("fila", "microchip_id").where(F.col("microchip_id").isNotNull()).distinct()
     chips = t.microchip.select(F.col("id").alias("microchip_id"))
     return pets.join(chips, "microchip_id", "left_anti").select(
         "fila", "microchip_id", F.lit(S.ERR_NO_PARENT).alias("error_code")

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chipreg.operators.numbering import width
 from chipreg.operators.registry import link_pets
 from chipreg.sources.tables import Tables
 from chipreg.sources.warehouse import job_dir, write_table
@@ -47,15 +46,19 @@ def check_mapping(chips: DataFrame, mapping: DataFrame) -> None:
 
 def remap_chip_ids(chips: DataFrame, pets: DataFrame,
                    mapping: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(chips with new ids, pets with carried links) for ``old_id -> new_id``."""
+    """(chips with new ids, pets with carried links) for ``old_id -> new_id``.
+
+    Pets without a chip skip the join, where their null links would all meet
+    in one task."""
     m = mapping.select("old_id", "new_id")
     new_chips = chips.join(m, chips["id"] == m["old_id"], "left").select(
         F.coalesce(F.col("new_id"), F.col("id")).alias("id"),
         *[c for c in chips.columns if c != "id"])
-    new_pets = pets.join(m, pets["microchip_id"] == m["old_id"], "left").select(
+    linked = pets.where(F.col("microchip_id").isNotNull())
+    new_pets = linked.join(m, linked["microchip_id"] == m["old_id"], "left").select(
         *[F.coalesce(F.col("new_id"), F.col("microchip_id")).alias("microchip_id")
           if c == "microchip_id" else F.col(c) for c in pets.columns])
-    return new_chips, new_pets
+    return new_chips, new_pets.unionByName(pets.where(F.col("microchip_id").isNull()))
 
 
 def cascade_chip_id_remap(spark: SparkSession, base_dir: str, mapping: DataFrame) -> DataFrame:
@@ -80,10 +83,12 @@ def purge_deleted_chips(spark: SparkSession, base_dir: str) -> DataFrame:
     chips, pets = t.microchip, t.mascota
     deleted = chips.where(F.col("eliminado") == 1).select(F.col("id").alias("_gone"))
     kept = chips.where(~F.col("eliminado").eqNullSafe(1))
-    cleared = pets.join(deleted, pets["microchip_id"] == deleted["_gone"], "left").select(
+    linked = pets.where(F.col("microchip_id").isNotNull())
+    cleared = linked.join(deleted, linked["microchip_id"] == deleted["_gone"], "left").select(
         *[F.when(F.col("_gone").isNotNull(), F.lit(None).cast("long"))
           .otherwise(F.col("microchip_id")).alias("microchip_id")
           if c == "microchip_id" else F.col(c) for c in pets.columns])
+    cleared = cleared.unionByName(pets.where(F.col("microchip_id").isNull()))
     out = job_dir(spark, "purge_deleted_chips", base_dir)
     write_table(kept, f"{out}/microchip.parquet")
     written = write_table(cleared, f"{out}/mascota.parquet")
@@ -134,14 +139,15 @@ def write_clustered(df: DataFrame, path: str, partitions: int | None = None,
                     max_records_per_file: int = 1_000_000) -> None:
     """Writes ``df`` partitioned by ``mes``, rows sorted by site and species.
 
-    Range partitioning on (month, site, species) spreads a big month over
-    several tasks instead of one, and each task writes sorted files, so
+    Range partitioning on (month, site, species, chip) spreads a big month, or
+    one site's many dogs, over several tasks, and each task writes sorted files, so
     Parquet min/max statistics on site and species let filters skip row
     groups inside a month.
     """
-    n = partitions or width(df)
-    (df.repartitionByRange(n, "mes", "veterinaria", "especie")
-       .sortWithinPartitions("mes", "veterinaria", "especie")
+    order = ["mes", "veterinaria", "especie", "chip_id"]
+    ranges = [partitions] if partitions else []
+    (df.repartitionByRange(*ranges, *order)
+       .sortWithinPartitions(*order)
        .write.mode("overwrite")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy("mes")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from chipreg.functions.dates import REGISTRY_AS_OF
 from chipreg.functions.text import fold, fold_literal
+from chipreg.operators import numbering
+from chipreg.operators.grouping import rollup_with_lists
 from chipreg.plans import (
     attempts, benchmark, changes, integrity, intake, maintenance, privacy, reports, views,
 )
@@ -83,13 +85,12 @@ def test_owner_rollup_groups_spellings_in_pet_id_order(spark, make_tables):
 
 
 def test_owner_rollup_lists_a_hot_owner_whole(spark):
-    from chipreg.operators.grouping import ordered_concat
-
-    rows = [(i, "hot" if i % 3 else f"o{i}", f"n{i}") for i in range(1, 3001)]
+    rows = [(i, "hot" if i % 3 else f"o{i}", None if 640 <= i < 768 else f"n{i}") for i in range(1, 3001)]
     df = spark.createDataFrame(rows, "id long, k string, nombre string")
-    got = ordered_concat(df, "k", "id", {"nombre": "lista"}, ", ", chunk=64)
-    hot = got.where("k = 'hot'").first().lista
-    assert hot == ", ".join(f"n{i}" for i in range(1, 3001) if i % 3)
+    got = rollup_with_lists(df, "k", "id", "k", "label", "n", {"nombre": "lista"}, ", ", chunk=64)
+    hot = got.where("k = 'hot'").first()
+    assert (hot.label, hot.n) == ("hot", 2000)
+    assert hot.lista == ", ".join(name for _, key, name in rows if key == "hot" and name)
 
 
 def test_multi_pet_owners_and_initials(spark, make_tables):
@@ -239,8 +240,7 @@ def test_change_merge_latest_wins_and_late_changes_do_not_override(spark, make_t
     assert history[2] == TS(2026, 5, 2) and history[1] is None
 
 
-@pytest.mark.parametrize("max_fold_rows", [0, 1_000_000])
-def test_annotation_prefixes_newest_first(spark, make_tables, max_fold_rows):
+def test_annotation_prefixes_newest_first(spark, make_tables):
     chips = [(1, 0, "C1", None, None, None), (2, 0, "C2", None, None, "x" * 250),
              (3, 0, "C3", None, None, "old")]
     # rows: id, etiqueta, microchip_id, intento, error_code, inicio
@@ -254,10 +254,38 @@ def test_annotation_prefixes_newest_first(spark, make_tables, max_fold_rows):
              (8, "z", 99, 1, None, TS(2026, 1, 5))]           # unknown chip
     folder = make_tables(microchip=chips, chip_attempts=tries)
     notes = {r.id: r.observaciones
-             for r in attempts.chip_annotation_apply(spark, folder, max_fold_rows).collect()}
+             for r in attempts.chip_annotation_apply(spark, folder).collect()}
     assert notes == {1: "[demo T1] ", 2: "x" * 250, 3: "[d T1] "}
 
 
+def test_annotation_of_a_chip_with_most_attempts(spark, make_tables):
+    """Labels of mixed lengths, so that short prefixes still fit after long ones do not."""
+    labels = ["abc" * 11, "mid label", "", "s", "x" * 90]
+    tries = [(i, labels[i * i % 5], 1 if i % 3 else 2, 1 + i % 3, None, TS(2026, 1, 1 + i // 50, i % 24))
+             for i in range(1, 400)]
+    tries.append((400, None, 2, 1, None, TS(2026, 1, 1, 5)))  # clears part of the way
+    notes = {1: "kept", 2: None}
+    for i, label, chip, number, _, _ in sorted(tries, key=lambda r: (r[5], r[0])):
+        longer = None if label is None else f"[{label} T{number}] {notes[chip] or ''}"
+        if longer is None or len(longer) <= 255:
+            notes[chip] = longer
+    folder = make_tables(microchip=[(1, 0, "C1", None, None, "kept"), (2, 0, "C2", None, None, "gone")],
+                         chip_attempts=tries)
+    assert {r.id: r.observaciones for r in attempts.chip_annotation_apply(spark, folder).collect()} == notes
+
+
+def test_running_sum_joins_blocks(spark):
+    rows = numbering.running_sum(spark.range(1, 101), "id", "id", "total", block=7).collect()
+    assert {r.id: r.total for r in rows} == {i: i * (i + 1) // 2 for i in range(1, 101)}
+
+
+def test_clustered_write_splits_a_hot_combination(spark, scratch):
+    rows = spark.range(3000).select(F.col("id").alias("chip_id"), F.lit("2026-01-01").cast("date").alias("mes"),
+                                    F.lit("one site").alias("veterinaria"), F.lit("perro").alias("especie"))
+    maintenance.write_clustered(rows, f"{scratch}/hot-combination", partitions=4)
+    assert len(spark.read.parquet(f"{scratch}/hot-combination").inputFiles()) == 4
+
+
 def test_attempt_requests_and_outcomes(spark, make_tables):
     tries = [(1, "l", 1, 1, 1213, TS(2026, 1, 1)), (2, "l", 1, 2, 1205, TS(2026, 1, 1, 1)),
              (3, "l", 1, 3, None, TS(2026, 1, 1, 2)), (4, "l", 1, 1, 1213, TS(2026, 1, 2)),

@@ -1,8 +1,8 @@
 """Removes lines that nearly equal an earlier line of the corpus.
 
 Each line gets a MinHash signature of its character shingles. Lines that agree
-in one band of it are candidates; the Jaccard similarity of their shingles
-decides. Links join lines to components, and of each component the first line
+in one band of it are candidates, however many share the band; the Jaccard
+similarity of their shingles decides. Links join lines to components, and of each component the first line
 of the document with the smallest id stays.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from chipreg.llm.shared import as_long, connected_components, key_filter, may_hold, saved
+from chipreg.llm.shared import as_long, connected_components, key_filter, may_hold, saved, small_side
 from chipreg.llm.words import mixed, prefix_hashes, span_hashes, steps, text_bytes
 
 #: Characters of a shingle, and the least similarity of linked lines.
@@ -28,8 +28,10 @@ _SLOT_BITS = 5
 _SLOTS = 1 << _SLOT_BITS
 #: Bytes kept of a band key: few enough to write, enough to tell billions of lines apart.
 _KEY_BYTES = 6
-#: Lines with one band in common that are compared at once.
-GROUP = 64
+#: Lines of a block. A band with more lines is cut into blocks, and each two of them are compared.
+GROUP = 256
+#: Bits of a line's marks.
+_MARKS = 256
 #: How far each slot of a signature steps in search of a full one; odd, so that it comes past all.
 _STRIDES = np.random.default_rng(5).integers(0, _SLOTS // 2, _SLOTS) * 2 + 1
 
@@ -118,6 +120,35 @@ def unpacked(column: pa.Array) -> np.ndarray:
     return keys.view(np.uint64).reshape(-1)
 
 
+def shingle_marks(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each line the bits that its shingles set, as bytes."""
+    bits = np.zeros(len(first) * _MARKS, bool)
+    bits[np.repeat(np.arange(len(first)) * _MARKS, np.diff(first, append=len(hashes))) + (hashes >> np.uint64(40) & np.uint64(_MARKS - 1)).view(np.int64)] = True
+    ends = np.arange(len(first) + 1, dtype=np.int32) * (_MARKS // 8)
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(np.packbits(bits))])
+
+
+def possible_groups(marks: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first line that each line may be connected to; similar lines of a group always get the same.
+
+    ``ends`` has the end of each line's group. Every bit that only one of two lines
+    has stands for a shingle that only one has, and similar lines have few of those.
+    """
+    root, here, step = np.arange(len(ends)), np.arange(len(ends)), 0
+    while len(here):
+        step += 1
+        here = here[here + step < ends[here]]
+        apart = np.bitwise_count(marks[here] ^ marks[here + step]).sum(1, dtype=np.int64)
+        close = here[apart * (1 + SIMILAR) <= (sizes[here] + sizes[here + step]) * (1 - SIMILAR) + 1e-6]
+        a, b = root[close], root[close + step]
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+            a, b = root[a], root[b]
+    return root
+
+
 def linked_lines(lines: list[tuple[int, str]]) -> list[tuple[int, int]]:
     """Pairs of similar lines that connect all similar ones of a group."""
     cut = lambda text: {text[i: i + SHINGLE] for i in range(max(1, len(text) - SHINGLE + 1))}
@@ -145,14 +176,17 @@ def _similar(docs: DataFrame) -> DataFrame:
             lines = split_lines(batch.column("text"))
             _, chosen = np.unique(lines.key[lines.full], return_index=True)
             chosen = np.flatnonzero(lines.full)[chosen]
-            bands = band_keys(*shingles(lines, chosen))
-            yield pa.record_batch({"line": as_long(lines.key[chosen]), "bands": packed(bands)})
+            hashes, first = shingles(lines, chosen)
+            yield pa.record_batch({
+                "line": as_long(lines.key[chosen]), "bands": packed(band_keys(hashes, first)),
+                "size": pa.array(np.diff(first, append=len(hashes))), "marks": shingle_marks(hashes, first),
+            })
 
     def all_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"band": as_long(unpacked(batch.column(0)))})
 
-    distinct = saved(docs.select("text").mapInArrow(signatures, "line long, bands binary").groupBy("line").agg(F.min("bands").alias("bands")))
+    distinct = saved(docs.select("text").mapInArrow(signatures, "line long, bands binary, size long, marks binary").groupBy("line").agg(*(F.min(c).alias(c) for c in ("bands", "size", "marks"))))
     sizes = saved(distinct.select("bands").mapInArrow(all_bands, "band long").groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     shared = key_filter(sizes.select("band"))
 
@@ -160,16 +194,33 @@ def _similar(docs: DataFrame) -> DataFrame:
         for batch in batches:
             bands = unpacked(batch.column(1))
             found = np.flatnonzero(may_hold(shared.value, bands))
-            yield pa.record_batch({"line": batch.column(0).take(pa.array(found // BANDS)), "band": as_long(bands[found])})
+            rows = pa.array(found // BANDS)
+            yield pa.record_batch([batch.column(0).take(rows), as_long(bands[found]), batch.column(2).take(rows), batch.column(3).take(rows)], ["line", "band", "size", "marks"])
 
-    members = distinct.mapInArrow(members_of, "line long, band long").join(sizes, "band")
-    # A crowded band is dealt into groups; its smallest line is in each of them and connects them.
-    members = saved(members.withColumn("group", F.pmod(F.xxhash64("line", "band"), F.ceil(F.col("n") / GROUP).cast("long"))))
-    leads = members.groupBy("band").agg(F.min("line").alias("line"))
-    members = saved(members.select("band", "group", "line").unionByName(members.where(F.col("n") > GROUP).select("band", "group").distinct().join(leads, "band")).distinct())
+    def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch.column(0)
+            line, size, marks = groups.flatten().flatten()
+            count = groups.value_lengths().to_numpy()
+            root = possible_groups(text_bytes(marks)[0].view(np.uint64).reshape(-1, _MARKS // 64), size.to_numpy(), np.repeat(np.cumsum(count), count))
+            line = line.to_numpy()
+            order = np.lexsort((line, root))
+            starts = np.flatnonzero(np.diff(root[order], prepend=-1))
+            several = np.diff(starts, append=len(order)) > 1
+            kept = np.repeat(several, np.diff(starts, append=len(order)))
+            ends = np.concatenate([[0], np.cumsum(np.diff(starts, append=len(order))[several])])
+            yield pa.record_batch({"lines": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(line[order][kept]))})
+
+    crowded = small_side(sizes.where(F.col("n") > GROUP).select("band", F.ceil(F.col("n") / GROUP).cast("int").alias("blocks")))
+    members = distinct.mapInArrow(members_of, "line long, band long, size long, marks binary").join(crowded, "band", "left")
+    # Each line of a crowded band meets every other block, together with its own.
+    members = members.withColumn("block", F.pmod(F.xxhash64("line"), F.coalesce("blocks", F.lit(1))).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block"))
+    members = members.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
+    groups = members.groupBy("band", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list(F.struct("line", "size", "marks")).alias("lines"))
     # Similar lines share several bands, but the same lines need only one comparison.
-    groups = members.groupBy("band", "group").agg(F.array_sort(F.collect_set("line")).alias("lines")).select("lines").distinct()
-    members = saved(groups.where(F.size("lines") > 1).select(F.xxhash64("lines").alias("group"), F.explode("lines").alias("line")))
+    groups = groups.where(F.size("lines") > 1).select("lines").mapInArrow(narrowed, "lines array<long>").distinct()
+    members = saved(groups.select(F.xxhash64("lines").alias("group"), F.explode("lines").alias("line")))
     wanted = key_filter(members.select("line"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

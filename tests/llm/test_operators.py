@@ -100,6 +100,17 @@ def test_near_equal_lines_leave_one(spark):
     assert got == {1: (rows[0][1], 0), 2: ("other words here", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+def test_similar_lines_are_found_among_many_with_a_long_common_part(spark):
+    # Made-up lines: all share a long part, and each has one copy with three other characters.
+    rng = random.Random(12)
+    common = made_up_text(rng, 50)
+    own = [made_up_text(rng, 18) for _ in range(700)]
+    copies = [f"{x[:10]}#{x[11:30]}#{x[31:50]}#{x[51:]}" for x in own]
+    rows = [(i, f"{common} {x}") for i, x in enumerate(own + copies)]
+    removed = {r.doc_id for r in fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert removed <= set(range(700, 1400)) and len(removed) >= 690
+
+
 def test_flow_repeats_nothing_while_text_is_left():
     sets = [(("a",), 100), (("a", "b"), 100), (("b",), 10)]
     assert mixing.least_repeated_flow(sets, {"a": 100, "b": 110}, 2) == [100, 100, 10]

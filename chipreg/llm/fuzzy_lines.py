@@ -21,17 +21,18 @@ from chipreg.llm.shared import as_long, connected_components, key_filter, may_ho
 from chipreg.llm.words import mixed, prefix_hashes, span_hashes, steps, text_bytes
 
 #: Characters of a shingle, and the least similarity of linked lines.
-SHINGLE, SIMILAR = 8, 0.8
-#: At a similarity of 0.8, 8 bands of 4 numbers find 98.5 % of pairs; at 0.9, all but 2 in 10,000.
-BANDS, ROWS = 8, 4  # their product is the number of slots of a signature
+SHINGLE, SIMILAR = 5, 0.8
+#: At a similarity of 0.8, 8 bands of 3 numbers miss 3 of 1000 pairs.
+BANDS, ROWS = 8, 3  # their product is at most the number of slots of a signature
 _SLOT_BITS = 5
 _SLOTS = 1 << _SLOT_BITS
 #: Bytes kept of a band key: few enough to write, enough to tell billions of lines apart.
 _KEY_BYTES = 6
 #: Lines of a block. A band with more lines is cut into blocks, and each two of them are compared.
 GROUP = 256
-#: Bits of a line's marks.
-_MARKS = 256
+#: Bits of a line's marks; a shingle's bit is given by the first ones of its hash.
+_MARK_BITS = 9
+_MARKS = 1 << _MARK_BITS
 #: How far each slot of a signature steps in search of a full one; odd, so that it comes past all.
 _STRIDES = np.random.default_rng(5).integers(0, _SLOTS // 2, _SLOTS) * 2 + 1
 
@@ -100,7 +101,7 @@ def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         filled[empty] = least[empty - slot + (slot + step * _STRIDES[slot]) % _SLOTS] + np.uint64(step << 33)
         empty = empty[filled[empty] & np.uint64(2**32) > 0]
     keys = np.zeros((len(first), BANDS), np.uint64)
-    for i, numbers in enumerate(filled.reshape(-1, _SLOTS).T):
+    for i, numbers in enumerate(filled.reshape(-1, _SLOTS).T[:BANDS * ROWS]):
         keys[:, i // ROWS] = keys[:, i // ROWS] * np.uint64(0xD6E8FEB86659FD93) + numbers + np.uint64(i // ROWS + 1)
     return mixed(keys)
 
@@ -120,19 +121,25 @@ def unpacked(column: pa.Array) -> np.ndarray:
     return keys.view(np.uint64).reshape(-1)
 
 
-def shingle_marks(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
-    """For each line the bits that its shingles set, as bytes."""
-    bits = np.zeros(len(first) * _MARKS, bool)
-    bits[np.repeat(np.arange(len(first)) * _MARKS, np.diff(first, append=len(hashes))) + (hashes >> np.uint64(40) & np.uint64(_MARKS - 1)).view(np.int64)] = True
+def shingle_marks(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The number of different shingles of each line, and its marks as bytes: the bits that an odd number of them have."""
+    high = len(first).bit_length()
+    line = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(first, append=len(hashes)))
+    own = np.sort(line << np.uint64(64 - high) | hashes >> np.uint64(high))
+    own = own[np.diff(own, prepend=~own[:1]) != 0]
+    line = (own >> np.uint64(64 - high)).view(np.int64)
+    bits = np.zeros(len(first) * _MARKS, np.uint8)
+    np.add.at(bits, line * _MARKS + (own >> np.uint64(64 - high - _MARK_BITS) & np.uint64(_MARKS - 1)).view(np.int64), np.uint8(1))
     ends = np.arange(len(first) + 1, dtype=np.int32) * (_MARKS // 8)
-    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(np.packbits(bits))])
+    marks = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(np.packbits(bits & 1))])
+    return np.bincount(line, minlength=len(first)), marks
 
 
 def possible_groups(marks: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The first line that each line may be connected to; similar lines of a group always get the same.
 
-    ``ends`` has the end of each line's group. Every bit that only one of two lines
-    has stands for a shingle that only one has, and similar lines have few of those.
+    ``ends`` has the end of each line's group. For every bit in which the marks of two
+    lines differ, one line has a shingle that the other lacks; similar lines have few.
     """
     root, here, step = np.arange(len(ends)), np.arange(len(ends)), 0
     while len(here):
@@ -151,16 +158,22 @@ def possible_groups(marks: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> n
 
 def linked_lines(lines: list[tuple[int, str]]) -> list[tuple[int, int]]:
     """Pairs of similar lines that connect all similar ones of a group."""
-    cut = lambda text: {text[i: i + SHINGLE] for i in range(max(1, len(text) - SHINGLE + 1))}
-    left, found = [(key, cut(text)) for key, text in lines], []
+    left, found = [], []
+    for key, text in lines:
+        own, marks = {text[i: i + SHINGLE] for i in range(max(1, len(text) - SHINGLE + 1))}, 0
+        for shingle in own:
+            marks ^= 1 << hash(shingle) % _MARKS
+        left.append((key, own, marks))
     while left:
         queue = [left.pop()]
         while queue:
-            key, mine = queue.pop()
+            key, mine, marks = queue.pop()
             rest = []
             for other in left:
-                shared = len(mine & other[1])
-                if shared >= SIMILAR * (len(mine) + len(other[1]) - shared):
+                both = len(mine) + len(other[1])
+                # Different marks are fewer than different shingles and quicker to count.
+                possible = (marks ^ other[2]).bit_count() * (1 + SIMILAR) <= both * (1 - SIMILAR) + 1e-6
+                if possible and (shared := len(mine & other[1])) >= SIMILAR * (both - shared):
                     found.append((key, other[0]))
                     queue.append(other)
                 else:
@@ -177,10 +190,8 @@ def _similar(docs: DataFrame) -> DataFrame:
             _, chosen = np.unique(lines.key[lines.full], return_index=True)
             chosen = np.flatnonzero(lines.full)[chosen]
             hashes, first = shingles(lines, chosen)
-            yield pa.record_batch({
-                "line": as_long(lines.key[chosen]), "bands": packed(band_keys(hashes, first)),
-                "size": pa.array(np.diff(first, append=len(hashes))), "marks": shingle_marks(hashes, first),
-            })
+            size, marks = shingle_marks(hashes, first)
+            yield pa.record_batch({"line": as_long(lines.key[chosen]), "bands": packed(band_keys(hashes, first)), "size": pa.array(size), "marks": marks})
 
     def all_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

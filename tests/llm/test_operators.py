@@ -111,6 +111,11 @@ def test_similar_lines_are_found_among_many_with_a_long_common_part(spark):
     assert removed <= set(range(700, 1400)) and len(removed) >= 690
 
 
+def test_one_changed_character_leaves_short_lines_similar():
+    line = "The quick brown fox jumps over the lazy dog and runs into the wood"
+    assert fuzzy_lines.linked_lines([(1, line), (2, f"{line[:30]}#{line[31:]}")]) == [(2, 1)]
+
+
 def test_flow_repeats_nothing_while_text_is_left():
     sets = [(("a",), 100), (("a", "b"), 100), (("b",), 10)]
     assert mixing.least_repeated_flow(sets, {"a": 100, "b": 110}, 2) == [100, 100, 10]

@@ -135,8 +135,8 @@ def host(url: Column) -> Column:
 def style_tree(pages: DataFrame) -> DataFrame:
     """Nodes of each host's merged tree: ``host, node, pages, importance``.
 
-    The importance is 1 less the mean entropy of the node's contents over its
-    pages: 0 if all its pages show the same, 1 if no content comes twice.
+    The importance is the entropy of the node's contents, each weighted by the pages
+    that show it: 0 if all its pages show the same, 1 if no content comes twice.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +153,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
     contents = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(nodes, "host string, node long, content long, first long")
     return (
         contents.groupBy("host", "node", "content").agg(F.count("*").alias("shown"), F.sum("first").alias("first"))
-        .groupBy("host", "node").agg(F.sum("first").alias("pages"), F.avg(F.log("shown")).alias("entropy"))
-        .select("host", "node", "pages", F.when(F.col("pages") > 1, 1 - F.col("entropy") / F.log("pages")).otherwise(1.0).alias("importance"))
+        .groupBy("host", "node").agg(F.sum("first").alias("pages"), (F.sum(F.col("shown") * F.log("shown")) / F.sum("shown")).alias("sameness"))
+        .select("host", "node", "pages", F.when(F.col("pages") > 1, 1 - F.col("sameness") / F.log("pages")).otherwise(1.0).alias("importance"))
     )
 
 

@@ -156,6 +156,14 @@ def test_page_text_is_the_article():
     assert site_style.main_text("", set()) == "" and site_style.main_text("a < b", set()) == "a < b"
 
 
+def test_notice_that_differs_on_a_few_pages_is_cut(spark):
+    # Made-up pages of one host, without an element or a name that tells what is the article.
+    notices = ["Open all week"] * 36 + [f"Closed on day {i}" for i in range(4)]
+    rows = [(i, f"http://a.example/{i}", f"<body><div class='top'>{x}</div><div class='text'>Story {i}</div></body>") for i, x in enumerate(notices)]
+    got = site_style.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(40)}
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(6)
     texts = [(i, made_up_text(rng, 40) if i % 4 else made_up_text(rng, 40).upper().replace(" ", "!! ")) for i in range(600)] + [(600, None), (601, "")]

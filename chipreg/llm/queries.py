@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipreg.llm import decontamination, embeddings, fuzzy_lines, mixing, quality, repeats, simhash, site_style, warc
+from chipreg.llm import decontamination, embeddings, fuzzy_lines, mixing, quality, repeats, search, simhash, site_style, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of all pages as read back from the archives written for them."""
     return warc.archived_pages(_table(spark, tables_dir, "pages"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), keep=50)

@@ -20,23 +20,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Unicode blocks whose letters carry diacritics: Latin-1 to Latin Extended-B, and Latin Extended Additional.
+ACCENTED = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
+#: Marks that follow their letter, as in decomposed text.
+COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
+
+
 @lru_cache(maxsize=1)
 def accent_map() -> tuple[str, str]:
     """Letters with diacritics and their base letters, for ``translate``.
 
-    Built by rule from Unicode decomposition over the Latin-1 Supplement and
-    Latin Extended-A/B blocks: a letter whose canonical decomposition is one
-    base letter plus combining marks maps to that base letter.
+    Built by rule from Unicode decomposition: a letter whose canonical
+    decomposition is one base letter plus combining marks maps to that base
+    letter. Combining marks come last and map to nothing, which deletes them.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (cp for block in ACCENTED for cp in block):
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         base = "".join(c for c in decomposed if not unicodedata.combining(c))
         if base != ch and len(base) == 1:
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src) + COMBINING_MARKS, "".join(dst)
 
 
 def fold(col: Column | str) -> Column:
@@ -46,13 +52,19 @@ def fold(col: Column | str) -> Column:
     return F.lower(F.translate(F.rtrim(c), src, dst))
 
 
+def fold_sql(expression: str) -> str:
+    """:func:`fold` as SQL text, for stored view definitions."""
+    src, dst = accent_map()
+    return f"lower(translate(rtrim({expression}), '{src}', '{dst}'))"
+
+
 def fold_literal(value: str | None) -> str | None:
     """The :func:`fold` key of a Python string, computed the same way."""
     if value is None:
         return None
     src, dst = accent_map()
-    trimmed = value.rstrip(" ")
-    return trimmed.translate(str.maketrans(src, dst)).lower()
+    letters = str.maketrans(src[:len(dst)], dst, src[len(dst):])
+    return value.rstrip(" ").translate(letters).lower()
 
 
 def zero_pad(col: Column, width: int) -> Column:

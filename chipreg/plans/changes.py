@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from chipreg.functions.dates import as_date
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
-from chipreg.sources.schemas import CHIP_TEXT_LIMITS, PET_REQUIRED, PET_TEXT_LIMITS
+from chipreg.sources.schemas import (
+    CHIP_TEXT_LIMITS, ERR_CHECK, ERR_FUTURE_DATE, ERR_NO_PARENT, ERR_NOT_NULL, ERR_TOO_LONG, PET_REQUIRED, PET_TEXT_LIMITS,
+)
 from chipreg.sources.tables import Tables
 from chipreg.sources.warehouse import job_dir, write_table
 
@@ -36,16 +38,23 @@ def _fits() -> F.Column:
     return limit.isNotNull() & (F.col("valor").isNull() | (F.length("valor") <= limit))
 
 
+def _rejected(changes: DataFrame, reason: str, code: int | F.Column) -> DataFrame:
+    code = F.lit(code) if isinstance(code, int) else code
+    return changes.withColumn("motivo", F.lit(reason)).withColumn("error_code", code)
+
+
 def split_changes(changes: DataFrame, chips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid changes, quarantined changes with ``motivo``) after removing copies."""
+    """(valid changes, quarantined changes) after removing copies.
+
+    Quarantined changes carry ``motivo`` and ``error_code``: no such chip, a value
+    over its column's limit, or a column that does not change."""
     feed = distinct_rows(changes, "change_id")
     ids = chips.select(F.col("id").alias("microchip_id"))
     known = feed.join(ids, "microchip_id", "left_semi")
-    unknown = feed.join(ids, "microchip_id", "left_anti").withColumn(
-        "motivo", F.lit("chip_inexistente"))
+    unknown = _rejected(feed.join(ids, "microchip_id", "left_anti"), "chip_inexistente", ERR_NO_PARENT)
     valid = known.where(_fits())
-    too_long = known.where(~_fits()).withColumn("motivo", F.lit("valor_invalido"))
-    return valid, unknown.unionByName(too_long)
+    code = F.when(F.col("columna").isin(*CHANGE_COLUMNS), ERR_TOO_LONG).otherwise(ERR_CHECK)
+    return valid, unknown.unionByName(_rejected(known.where(~_fits()), "valor_invalido", code))
 
 
 def latest_values(valid: DataFrame) -> DataFrame:
@@ -198,16 +207,17 @@ GROUP BY ALL HAVING count(*) >= 2
 PET_VALUES = ("eliminado", "nombre", "especie", "raza", "fecha_nacimiento", "duenio")
 
 
-def _pet_change_fits(as_of: dt.date) -> F.Column:
-    required = [F.col(c).isNotNull() for c in PET_REQUIRED]
-    lengths = [F.coalesce(F.length(c), F.lit(0)) <= limit for c, limit in PET_TEXT_LIMITS.items()]
-    born = F.coalesce(F.col("fecha_nacimiento") <= F.lit(as_of), F.lit(True))
-    return reduce(lambda a, b: a & b, [*required, *lengths, born])
+def _pet_change_error(as_of: dt.date) -> F.Column:
+    """The code of the first rule that a pet change breaks; null for a valid one."""
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in PET_REQUIRED])
+    too_long = reduce(lambda a, b: a | b, [F.coalesce(F.length(c), F.lit(0)) > limit for c, limit in PET_TEXT_LIMITS.items()])
+    return (F.when(missing, ERR_NOT_NULL).when(too_long, ERR_TOO_LONG)
+            .when(F.col("fecha_nacimiento") > F.lit(as_of), ERR_FUTURE_DATE))
 
 
 def apply_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
     """The pet table after the feed: each pet takes all values of its latest valid change."""
-    wins = (distinct_rows(changes, "change_id").where(_pet_change_fits(as_of))
+    wins = (distinct_rows(changes, "change_id").where(_pet_change_error(as_of).isNull())
             .groupBy(F.col("mascota_id").alias("id"))
             .agg(F.max(F.struct("cambiado_en", "change_id", *PET_VALUES)).alias("_win")))
     merged = pets.join(wins, "id", "left")
@@ -217,12 +227,12 @@ def apply_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> Da
 
 
 def rejected_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
-    """Changes with invalid values or for unknown pets, with ``motivo``."""
+    """Changes with invalid values or for unknown pets, with ``motivo`` and ``error_code``."""
     feed = distinct_rows(changes, "change_id")
-    fits = _pet_change_fits(as_of)
-    unknown = feed.where(fits).join(pets.select(F.col("id").alias("mascota_id")), "mascota_id", "left_anti")
-    return (feed.where(~fits).withColumn("motivo", F.lit("valor_invalido"))
-            .unionByName(unknown.withColumn("motivo", F.lit("mascota_inexistente"))))
+    error = _pet_change_error(as_of)
+    unknown = feed.where(error.isNull()).join(pets.select(F.col("id").alias("mascota_id")), "mascota_id", "left_anti")
+    return (_rejected(feed.where(error.isNotNull()), "valor_invalido", error)
+            .unionByName(_rejected(unknown, "mascota_inexistente", ERR_NO_PARENT)))
 
 
 def pet_change_upsert(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

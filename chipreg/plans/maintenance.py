@@ -6,6 +6,7 @@ tables it touches (never over its input) and returns the result:
 * :func:`cascade_chip_id_remap` - renumbers chips and carries the new ids into
   pets (``ON UPDATE CASCADE``); a mapping with repeated old or new ids, or new
   ids already used by unmapped chips, fails before anything is written.
+* :func:`cascade_species_id_remap` - the same for species and their breeds.
 * :func:`purge_deleted_chips` - deletes soft-deleted chips and clears the pets'
   links to them (``ON DELETE SET NULL``).
 * :func:`delete_species_cascade` - deletes a species and its breeds
@@ -32,16 +33,21 @@ class InvalidMapping(ValueError):
     """Raised when an id mapping would break key uniqueness."""
 
 
-def check_mapping(chips: DataFrame, mapping: DataFrame) -> None:
+def check_mapping(rows: DataFrame, mapping: DataFrame) -> None:
     """Fails unless old ids are distinct, new ids are distinct, and no new
-    id is held by a chip the mapping leaves alone."""
+    id is held by a row the mapping leaves alone."""
     for col in ("old_id", "new_id"):
         if not mapping.groupBy(col).count().where(F.col("count") > 1).isEmpty():
             raise InvalidMapping(f"mapping repeats a value of {col}")
-    unmapped = chips.select(F.col("id").alias("new_id")).join(
+    unmapped = rows.select(F.col("id").alias("new_id")).join(
         mapping.select(F.col("old_id").alias("new_id")), "new_id", "left_anti")
     if not mapping.join(unmapped, "new_id", "left_semi").isEmpty():
-        raise InvalidMapping("a new id is already used by an unmapped chip")
+        raise InvalidMapping("a new id is already used by an unmapped row")
+
+
+def _mapping_key(mapping: DataFrame) -> str:
+    """Tells mappings apart, so that the tables written for one don't replace those of another."""
+    return str(mapping.agg(F.count("*"), F.sum(F.xxhash64("old_id", "new_id").cast("decimal(38,0)"))).first())
 
 
 def remap_chip_ids(chips: DataFrame, pets: DataFrame,
@@ -69,18 +75,34 @@ def cascade_chip_id_remap(spark: SparkSession, base_dir: str, mapping: DataFrame
     chips, pets = t.microchip, t.mascota
     check_mapping(chips, mapping)
     new_chips, new_pets = remap_chip_ids(chips, pets, mapping)
-    out = job_dir(spark, "cascade_chip_id_remap", base_dir)
+    out = job_dir(spark, "cascade_chip_id_remap", base_dir, _mapping_key(mapping))
     write_table(new_chips, f"{out}/microchip.parquet")
     written = write_table(new_pets, f"{out}/mascota.parquet")
     return written.select("id", "microchip_id")
 
 
-def purge_deleted_chips(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deletes chips flagged ``eliminado = 1``; pets that pointed at them
-    keep their row with a null link. Writes both snapshots and returns every
-    pet's ``id, microchip_id``."""
+def cascade_species_id_remap(spark: SparkSession, base_dir: str, mapping: DataFrame) -> DataFrame:
+    """Renumbers species by ``mapping`` (columns ``old_id``, ``new_id``) and carries
+    the new ids into their breeds; all ids change at once.
+
+    Writes new ``especie`` and ``raza`` snapshots and returns the breeds. Old ids
+    that no species has change nothing, not even breeds that name them."""
     t = Tables(spark, base_dir)
-    chips, pets = t.microchip, t.mascota
+    check_mapping(t.especie, mapping)
+    known = mapping.join(t.especie.select(F.col("id").alias("old_id")), "old_id", "left_semi")
+
+    def carried(rows: DataFrame, column: str) -> DataFrame:
+        new = F.coalesce("new_id", column).alias(column)
+        return rows.join(known, F.col(column) == F.col("old_id"), "left").select(*[new if c == column else c for c in rows.columns])
+
+    out = job_dir(spark, "cascade_species_id_remap", base_dir, _mapping_key(mapping))
+    write_table(carried(t.especie, "id"), f"{out}/especie.parquet")
+    return write_table(carried(t.raza, "especie_id"), f"{out}/raza.parquet").select("id", "especie_id", "nombre")
+
+
+def without_deleted_chips(pets: DataFrame, chips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pets, chips) without the chips flagged ``eliminado = 1``; pets that pointed
+    at them keep their row with a null link."""
     deleted = chips.where(F.col("eliminado") == 1).select(F.col("id").alias("_gone"))
     kept = chips.where(~F.col("eliminado").eqNullSafe(1))
     linked = pets.where(F.col("microchip_id").isNotNull())
@@ -88,7 +110,14 @@ def purge_deleted_chips(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.when(F.col("_gone").isNotNull(), F.lit(None).cast("long"))
           .otherwise(F.col("microchip_id")).alias("microchip_id")
           if c == "microchip_id" else F.col(c) for c in pets.columns])
-    cleared = cleared.unionByName(pets.where(F.col("microchip_id").isNull()))
+    return cleared.unionByName(pets.where(F.col("microchip_id").isNull())), kept
+
+
+def purge_deleted_chips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deletes soft-deleted chips and clears the links to them. Writes both
+    snapshots and returns every pet's ``id, microchip_id``."""
+    t = Tables(spark, base_dir)
+    cleared, kept = without_deleted_chips(t.mascota, t.microchip)
     out = job_dir(spark, "purge_deleted_chips", base_dir)
     write_table(kept, f"{out}/microchip.parquet")
     written = write_table(cleared, f"{out}/mascota.parquet")

@@ -15,7 +15,7 @@ from chipreg.operators.registry import CHIP_DETAIL, distinct_rows
 from chipreg.plans.changes import apply_changes, apply_pet_changes, rejected_pet_changes, split_changes
 from chipreg.plans.intake import assign_new_ids, split_chip_batch, split_pet_batch
 from chipreg.sources.tables import Tables
-from chipreg.sources.warehouse import job_dir, write_table
+from chipreg.sources.warehouse import job_dir, publish_folder, published_folder, write_table
 
 
 def _with_chips(pets: DataFrame, chips: DataFrame) -> DataFrame:
@@ -25,19 +25,15 @@ def _with_chips(pets: DataFrame, chips: DataFrame) -> DataFrame:
     return linked.unionByName(pets.where("microchip_id is null"), allowMissingColumns=True)
 
 
-def registry_refresh(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    """Brings the registry up to date: new chips, chip changes, pet changes, new
-    pets. Each step works on the tables that the one before left.
+def _refresh_dir(spark: SparkSession, base_dir: str, as_of: dt.date) -> str:
+    return job_dir(spark, "registry_refresh", base_dir, as_of)
 
-    All tables of a run are written to a folder of its own. The run counts as
-    published once ``publicado`` names that folder, which is the last thing
-    written, so a failed run publishes nothing. Returns the final pets with
-    their chips' details.
-    """
-    as_of, t = as_date(as_of), Tables(spark, base_dir)
-    home = job_dir(spark, "registry_refresh", base_dir, as_of)
-    out = f"{home}/{uuid.uuid4().hex}"
 
+def refresh_tables(spark: SparkSession, base_dir: str, as_of: dt.date, out: str) -> tuple[DataFrame, DataFrame]:
+    """(pets, chips) after all pending inputs, written below ``out``: new chips, chip
+    changes, pet changes, new pets. Each step works on the tables that the one
+    before left; what it rejects goes to ``quarantine`` with its error code."""
+    t = Tables(spark, base_dir)
     batch = distinct_rows(t.chip_intake, "fila")
     accepted, rejected = split_chip_batch(batch, t.microchip, as_of)
     write_table(rejected.join(batch, "fila"), f"{out}/quarantine/chip_intake")
@@ -52,10 +48,32 @@ def registry_refresh(spark: SparkSession, base_dir: str, as_of: dt.date | str |
     accepted, rejected = split_pet_batch(batch, pets, chips, as_of)
     write_table(rejected.join(batch, "fila"), f"{out}/quarantine/pet_intake")
     pets = write_table(pets.unionByName(assign_new_ids(accepted, pets).select(pets.columns)), f"{out}/mascota")
+    return pets, chips
+
 
-    write_table(spark.range(1).select(F.lit(out).alias("carpeta")), f"{home}/publicado")
+def registry_refresh(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Brings the registry up to date (:func:`refresh_tables`) and returns the
+    final pets with their chips' details.
+
+    All tables of a run are written to a folder of its own. The run is published
+    by naming that folder, which is the last step, so a failed run publishes
+    nothing; :func:`refreshed_table` reads what was published last.
+    """
+    as_of = as_date(as_of)
+    home = _refresh_dir(spark, base_dir, as_of)
+    out = f"{home}/{uuid.uuid4().hex}"
+    pets, chips = refresh_tables(spark, base_dir, as_of, out)
+    publish_folder(spark, home, out)
     details = chips.select(F.col("id").alias("microchip_id"), *CHIP_DETAIL)
-    return _with_chips(pets, details).select(*t.mascota.columns, *CHIP_DETAIL)
+    return _with_chips(pets, details).select(*pets.columns, *CHIP_DETAIL)
+
+
+def refreshed_table(spark: SparkSession, base_dir: str, table: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """``microchip``, ``mascota`` or a table below ``quarantine/`` as the last successful refresh left it."""
+    out = published_folder(spark, _refresh_dir(spark, base_dir, as_date(as_of)))
+    if out is None:
+        raise LookupError(f"the registry of {base_dir} has not been refreshed")
+    return spark.read.parquet(f"{out}/{table}")
 
 
 def registry_text_to_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,10 @@
 Each table is one Parquet dataset named ``<table>.parquet`` inside a folder.
 Reads use the declared schemas, so Catalyst prunes columns and pushes
 filters into the scan without a schema-inference pass.
+
+Instead of a folder, jobs also take ``database:<name>``: the tables of a database
+published by ``plans.database``, which stores pets and chips so that reports
+join them without a shuffle.
 """
 
 from __future__ import annotations
@@ -12,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from chipreg.sources import schemas
 
 
+DATABASE = "database:"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Reads one registry table from ``base_dir`` with its declared schema."""
+    if base_dir.startswith(DATABASE):
+        return spark.table(f"`{base_dir.removeprefix(DATABASE)}`.`{name}`")
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 

@@ -21,6 +21,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chipreg.sources.tables import is_dir
+
 OUTPUT_DIR_CONF = "spark.chipreg.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -69,6 +71,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return reader.parquet(path) if partition_by else reader.schema(df.schema).parquet(path)
 
 
+def publish_folder(spark: SparkSession, home: str, folder: str) -> None:
+    """Makes ``folder`` the published one of ``home``, by adding one row with the time.
+
+    Readers see either the folder before or this one, whenever the run ends."""
+    turn = spark.range(1).select(F.lit(folder).alias("carpeta"), F.current_timestamp().alias("desde"))
+    turn.coalesce(1).write.mode("append").parquet(f"{home}/publicado")
+
+
+def published_folder(spark: SparkSession, home: str) -> str | None:
+    """The folder published last under ``home``; None if there is none."""
+    if not is_dir(spark, f"{home}/publicado"):
+        return None
+    last = spark.read.schema("carpeta string, desde timestamp").parquet(f"{home}/publicado").agg(F.max_by("carpeta", "desde")).first()
+    return last[0]
+
+
 def append_batch(df: DataFrame, table_path: str, batch_id: str, column: str = "lote") -> None:
     """Appends ``df`` to a table as partition ``<column>=<batch_id>``.
 

@@ -25,6 +25,18 @@ def test_refresh_keeps_ids_and_links_unique(spark, folder):
     assert sorted(map(str, pets.collect())) == sorted(map(str, refresh.registry_refresh(spark, folder).collect()))
 
 
+def test_a_failed_refresh_leaves_the_published_tables_in_place(spark, folder, monkeypatch):
+    pets = refresh.registry_refresh(spark, folder).count()
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "split_pet_batch", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.registry_refresh(spark, folder)
+    assert refresh.refreshed_table(spark, folder, "mascota").count() == pets
+    for table, codes in (("chip_changes", {1406, 1452}), ("pet_changes", {1048, 1406, 1452, 1644}), ("chip_intake", {1048, 1062}), ("pet_intake", {1048, 1452})):
+        found = {r.error_code for r in refresh.refreshed_table(spark, folder, f"quarantine/{table}").select("error_code").distinct().collect()}
+        assert found and None not in found and (found & codes)
+
+
 def test_a_load_run_on_another_day_replaces_its_rows(spark, folder):
     for as_of in ("2026-12-31", "2027-01-01"):
         added = intake.pet_intake_load(spark, folder, as_of=as_of).count()

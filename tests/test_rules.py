@@ -35,6 +35,12 @@ def test_fold_ignores_case_accents_and_trailing_spaces(spark):
     assert fold_literal("Ñandú") == "nandu"
 
 
+def test_fold_ignores_all_accents_in_both_unicode_forms(spark):
+    names = ["Nguyễn", "Nguye\u0302\u0303n", "NGUYỄN ", "nguyen", "José", "Jose\u0301"]
+    keys = [r[0] for r in spark.createDataFrame([(n,) for n in names], "s string").select(fold("s")).collect()]
+    assert keys == ["nguyen"] * 4 + ["jose"] * 2 == [fold_literal(n) for n in names]
+
+
 def test_months_back_clamps_to_month_end(spark):
     got = spark.range(1).select(F.add_months(F.lit(D(2024, 8, 31)), -6)).first()[0]
     assert got == D(2024, 2, 29)

@@ -32,29 +32,29 @@ from chipreg.sources.warehouse import job_dir, write_table
 CHANGE_COLUMNS = ("veterinaria", "observaciones")
 
 
-def _fits() -> F.Column:
-    limit = F.when(F.col("columna") == "veterinaria", CHIP_TEXT_LIMITS["veterinaria"]).when(
-        F.col("columna") == "observaciones", CHIP_TEXT_LIMITS["observaciones"])
-    return limit.isNotNull() & (F.col("valor").isNull() | (F.length("valor") <= limit))
-
-
 def _rejected(changes: DataFrame, reason: str, code: int | F.Column) -> DataFrame:
     code = F.lit(code) if isinstance(code, int) else code
     return changes.withColumn("motivo", F.lit(reason)).withColumn("error_code", code)
 
 
-def split_changes(changes: DataFrame, chips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid changes, quarantined changes) after removing copies.
-
-    Quarantined changes carry ``motivo`` and ``error_code``: no such chip, a value
-    over its column's limit, or a column that does not change."""
+def checked_changes(changes: DataFrame, chips: DataFrame) -> DataFrame:
+    """Each change once, with ``motivo`` and ``error_code`` if it is invalid: no such
+    chip, a value over its column's limit, or a column that does not change."""
     feed = distinct_rows(changes, "change_id")
-    ids = chips.select(F.col("id").alias("microchip_id"))
-    known = feed.join(ids, "microchip_id", "left_semi")
-    unknown = _rejected(feed.join(ids, "microchip_id", "left_anti"), "chip_inexistente", ERR_NO_PARENT)
-    valid = known.where(_fits())
-    code = F.when(F.col("columna").isin(*CHANGE_COLUMNS), ERR_TOO_LONG).otherwise(ERR_CHECK)
-    return valid, unknown.unionByName(_rejected(known.where(~_fits()), "valor_invalido", code))
+    known = chips.select(F.col("id").alias("microchip_id"), F.lit(True).alias("_known"))
+    limits = [(F.col("columna") == c) & (F.coalesce(F.length("valor"), F.lit(0)) > CHIP_TEXT_LIMITS[c]) for c in CHANGE_COLUMNS]
+    code = (F.when(F.col("_known").isNull(), ERR_NO_PARENT)
+            .when(~F.coalesce(F.col("columna").isin(*CHANGE_COLUMNS), F.lit(False)), ERR_CHECK)
+            .when(reduce(lambda a, b: a | b, limits), ERR_TOO_LONG))
+    marked = feed.join(known, "microchip_id", "left").withColumn("error_code", code).drop("_known")
+    reason = F.when(F.col("error_code") == ERR_NO_PARENT, "chip_inexistente").when(F.col("error_code").isNotNull(), "valor_invalido")
+    return marked.withColumn("motivo", reason)
+
+
+def split_changes(changes: DataFrame, chips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid changes, quarantined changes with their reason and error code)."""
+    checked = checked_changes(changes, chips)
+    return checked.where("motivo is null").drop("motivo", "error_code"), checked.where("motivo is not null")
 
 
 def latest_values(valid: DataFrame) -> DataFrame:

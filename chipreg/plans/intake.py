@@ -59,7 +59,8 @@ def pet_row_rules(as_of: dt.date) -> list[tuple[str, str, int, Column]]:
     )
 
 
-def _clash_rows(df: DataFrame, columna: str, choque: str) -> DataFrame:
+def clash_rows(df: DataFrame, columna: str, choque: str) -> DataFrame:
+    """Rejections of rows whose key is taken: by the registry (``existing``) or by an earlier row (``batch``)."""
     return df.select("fila", F.lit(columna).alias("columna"), F.lit(RULE_UNIQUE).alias("regla"),
                      F.lit(S.ERR_DUPLICATE).alias("error_code"), F.lit(choque).alias("choque"))
 
@@ -90,8 +91,8 @@ def split_chip_batch(batch: DataFrame, chips: DataFrame | None, as_of: dt.date,
     existing = keyed.join(registered, "_key", "left_semi")
     fresh = keyed.join(registered, "_key", "left_anti")
     accepted, later = _first_per_key(fresh, order_col)
-    rejected = (row_bad.unionByName(_clash_rows(existing, "codigo", "existing"))
-                .unionByName(_clash_rows(later, "codigo", "batch")))
+    rejected = (row_bad.unionByName(clash_rows(existing, "codigo", "existing"))
+                .unionByName(clash_rows(later, "codigo", "batch")))
     return accepted.drop("_key"), rejected
 
 
@@ -121,8 +122,8 @@ def split_pet_batch(batch: DataFrame, pets: DataFrame | None, chips: DataFrame |
     fresh = keyed.join(linked, "_key", "left_anti")
     first, later = _first_per_key(fresh, order_col)
     accepted = chipless.unionByName(first.drop("_key"))
-    rejected = (row_bad.unionByName(_clash_rows(existing, "microchip_id", "existing"))
-                .unionByName(_clash_rows(later, "microchip_id", "batch")))
+    rejected = (row_bad.unionByName(clash_rows(existing, "microchip_id", "existing"))
+                .unionByName(clash_rows(later, "microchip_id", "batch")))
     return accepted, rejected
 
 

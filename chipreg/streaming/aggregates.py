@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chipreg.operators.key_index import bucket_count
 from chipreg.sources import schemas as S
-from chipreg.sources.tables import Tables, stream_table
+from chipreg.sources.tables import stream_table
 from chipreg.sources.warehouse import job_dir
-from chipreg.streaming.runner import BATCH_COLUMN, read_batches, run_until_caught_up, write_batch
+from chipreg.streaming.runner import run_until_caught_up
 
 
 def _complete_to(path: str):
@@ -101,37 +100,13 @@ def change_sessions_per_chip(spark: SparkSession, base_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Editing sessions of each chip, maintained as the change feed streams.
 
-    Each micro-batch stores its changes by chip bucket (the bucket count is
-    sized from the feed on the first run and kept), then recomputes the
-    sessions of only the buckets it touched and replaces them, so a late
-    change joins (or merges) the sessions it falls in.
-    """
-    root = job_dir(spark, "change_sessions_per_chip", base_dir)
-    store, sessions = f"{root}/cambios", f"{root}/sesiones"
-    feed_rows = Tables(spark, base_dir).chip_changes.count()
-    buckets = bucket_count(spark, root, feed_rows)
-
-    def bucket_of(col: str):
-        return F.pmod(F.hash(col), F.lit(buckets))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("microchip_id", "change_id", "cambiado_en").withColumn(
-            "bucket", bucket_of("microchip_id"))
-        write_batch(new, store, batch_id, extra_partitions=["bucket"])
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        seen = spark.read.parquet(store).where(F.col("bucket").isin(touched))
-        fresh = sessionize(seen.drop(BATCH_COLUMN)).withColumn("bucket", bucket_of("microchip_id"))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(sessions))
-
+    Spark keeps the sessions as state, so a late change joins (or merges) the
+    sessions it falls in without a look at earlier changes."""
     feed = stream_table(spark, base_dir, "chip_changes", max_files_per_trigger)
-    run_until_caught_up(feed, spark, "change_sessions_per_chip", (base_dir,), sink)
-    done = read_batches(spark, sessions)
-    if done is None:
-        return sessionize(spark.createDataFrame([], S.CHIP_CHANGES))
-    return done.select("microchip_id", "sesion_inicio", "sesion_fin", "cambios")
+    path = f"{job_dir(spark, 'change_sessions_per_chip', base_dir)}/sesiones"
+    run_until_caught_up(sessionize(feed), spark, "change_sessions_per_chip", (base_dir,), _complete_to(path),
+                        output_mode="complete")
+    return spark.read.schema(sessionize(spark.createDataFrame([], S.CHIP_CHANGES)).schema).parquet(path)
 
 
 CHANGE_SESSIONS_PER_CHIP_SQL = """

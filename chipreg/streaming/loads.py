@@ -5,8 +5,8 @@ feed merge.
   means earlier arrival (``recibido_en``, then ``fila``): a key clashing with
   the registry or with a row accepted by an earlier batch (or earlier in the
   same batch) is rejected, and new ids continue from the highest id so far in
-  arrival order. A repeated ``fila`` is dropped by streaming deduplication
-  (a keyed state lookup) before it reaches the batch.
+  arrival order. Spark keeps the ``fila``s seen and the keys claimed as state, so
+  no micro-batch reads what earlier ones wrote.
 * The audit log writes two rows per distinct attempt; the log id is derived
   from the attempt id (``2 * attempt_id + seq - 1``), unique without state.
 * The change feed keeps the winning change per chip and column; since the
@@ -16,80 +16,100 @@ feed merge.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chipreg.functions.dates import as_date
 from chipreg.functions.text import fold
-from chipreg.operators.key_index import (
-    add_to_key_index, bucket_count, build_key_index, keys_in_index,
-)
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
 from chipreg.plans.attempts import LOG_COLUMNS, log_events
-from chipreg.plans.changes import CHANGE_COLUMNS, latest_values, split_changes
+from chipreg.plans.changes import CHANGE_COLUMNS, checked_changes, latest_values
 from chipreg.plans.intake import (
-    CHIP_COLUMNS, PET_COLUMNS, registry_table_path, split_chip_batch, split_pet_batch,
+    CHIP_COLUMNS, PET_COLUMNS, chip_row_rules, clash_rows, pet_row_rules, registry_table_path, split_chip_batch,
+    split_pet_batch,
 )
+from chipreg.sources.schemas import TABLES
 from chipreg.sources.tables import Tables, stream_table
-from chipreg.sources.warehouse import job_dir, run_key, write_table
+from chipreg.sources.warehouse import checkpoint_root, job_dir, run_key, write_table
 from chipreg.streaming.runner import BATCH_COLUMN, read_batches, run_until_caught_up, write_batch
 
 ARRIVAL = ["recibido_en", "fila"]
 
 
-def _arrival_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_arrival", F.struct(*ARRIVAL))
+#: How a row's columns travel through the state function.
+AS_TEXT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def _first_claim(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Lets the earliest row claim the key, unless an earlier micro-batch's row has it."""
+    found = pd.concat(rows).sort_values(["llegada", "fila"])
+    late = pd.Series(True, found.index)
+    if not state.exists:
+        late.iloc[0] = False
+        if found["reclama"].iloc[0]:
+            state.update((True,))
+    yield pd.DataFrame({"registro": found["registro"], "tarde": late})
+
+
+def _with_claims(rows: DataFrame, key: Column, valid: Column) -> DataFrame:
+    """Marks in ``tarde`` the rows whose key an earlier row has claimed.
+
+    Only valid rows with a key claim it. The others go under a name of their own,
+    so that they neither meet in one group nor leave anything in the state."""
+    claims = valid & key.isNotNull()
+    name = F.when(claims, F.concat(F.lit("k"), key.cast("string"))).otherwise(F.concat(F.lit("f"), F.col("fila").cast("string")))
+    sent = rows.select(name.alias("clave"), claims.alias("reclama"), "fila", F.unix_micros("recibido_en").alias("llegada"),
+                       F.to_json(F.struct("*"), AS_TEXT).alias("registro"))
+    return sent.groupBy("clave").applyInPandasWithState(
+        _first_claim, "registro string, tarde boolean", "tomada boolean", "append", GroupStateTimeout.NoTimeout)
+
+
+def _valid(rules: list[tuple[str, str, int, Column]]) -> Column:
+    broken = F.lit(False)
+    for *_, breaks in rules:
+        broken = broken | F.coalesce(breaks, F.lit(False))
+    return ~broken
 
 
-def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, source: str,
-                   columns: list[str], indexes: dict[str, DataFrame], accepted_key: Column,
-                   split, as_of: dt.date, max_files_per_trigger: int | None) -> DataFrame:
-    """Runs one intake stream. ``indexes`` names the registry key sets to
-    index once per run; ``split(rows, probe)`` validates one micro-batch,
-    where ``probe(name, batch_keys)`` returns the index entries sharing a
-    bucket with ``batch_keys``. The index ``aceptados`` holds
-    ``accepted_key`` of the rows accepted by earlier micro-batches."""
+def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, source: str, columns: list[str],
+                   key: Column, key_name: str, valid: Column, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+                   as_of: dt.date, max_files_per_trigger: int | None) -> DataFrame:
+    """Runs one intake stream. Valid rows claim their ``key``; ``split`` checks one
+    micro-batch against the registry and returns accepted and rejected rows."""
     root = job_dir(spark, job, base_dir, as_of)
-    accepted_path, rejected_path = f"{root}/accepted", f"{root}/quarantine"
+    checked_path, accepted_path, last_id_path = f"{root}/checked", f"{root}/accepted", f"{root}/last_id"
     registry_path = registry_table_path(spark, base_dir, table, f"{job}-{run_key(as_of)}")
     target = getattr(Tables(spark, base_dir), table)
-    size = target.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()
-    registry_max = size.m
-    buckets = bucket_count(spark, f"{root}/_index", size.n)
-    for name, keys in indexes.items():
-        build_key_index(keys, f"{root}/_index/{name}", buckets)
-
-    max_ids_path = f"{root}/_max_id"
+    registry_max = target.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        def probe(name: str, batch_keys: DataFrame) -> DataFrame:
-            earlier = F.col(BATCH_COLUMN) < F.lit(batch_id) if name == "aceptados" else None
-            return keys_in_index(spark, f"{root}/_index/{name}", batch_keys, buckets, where=earlier)
-
-        # Repeated filas were dropped upstream by streaming deduplication.
-        rows = _arrival_key(distinct_rows(batch, "fila"))
-        accepted, rejected = split(rows, probe)
-        base = F.lit(registry_max)
-        earlier_max = read_batches(spark, max_ids_path, before=batch_id)
-        if earlier_max is not None:
-            base = F.greatest(base, earlier_max.agg(F.max("id")).scalar())
-        numbered = dense_number(accepted.drop("_arrival"), ARRIVAL, "_rn")
-        result = numbered.select("fila", (base + F.col("_rn")).alias("id"), *columns, "recibido_en")
-        write_batch(rejected.join(rows.drop("_arrival"), "fila"), rejected_path, batch_id)
-        write_batch(result, accepted_path, batch_id)
-        written = read_batches(spark, accepted_path)
-        if written is None:  # no row was accepted so far
+        # Written once: each step below reads this micro-batch several times.
+        write_batch(batch.select(F.from_json("registro", TABLES[source], AS_TEXT).alias("r"), "tarde").select("r.*", "tarde"), checked_path, batch_id)
+        rows = read_batches(spark, checked_path, only=batch_id)
+        if rows is None:
             return
-        written = written.where(F.col(BATCH_COLUMN) == batch_id)
-        write_batch(written.select("id", *columns), registry_path, batch_id)
-        add_to_key_index(written.select(accepted_key.alias("_key")), f"{root}/_index/aceptados",
-                         BATCH_COLUMN, batch_id, buckets)
-        write_batch(written.agg(F.max("id").alias("id")), max_ids_path, batch_id)
+        rows = rows.withColumn("_arrival", F.struct(*ARRIVAL))
+        fresh, rejected = split(rows)
+        accepted = fresh.where(~F.col("tarde"))
+        rejected = rejected.unionByName(clash_rows(fresh.where("tarde"), key_name, "batch"))
+        before = read_batches(spark, last_id_path, only=batch_id - 1)
+        last = registry_max if before is None else before.first()["id"]
+        numbered = dense_number(accepted.drop("_arrival"), ARRIVAL, "id", start=last + 1)
+        write_batch(rejected.join(rows.drop("_arrival", "tarde"), "fila"), f"{root}/quarantine", batch_id)
+        write_batch(numbered.select("fila", "id", *columns, "recibido_en"), accepted_path, batch_id)
+        written = read_batches(spark, accepted_path, only=batch_id)
+        if written is not None:
+            write_batch(written.select("id", *columns), registry_path, batch_id)
+            last = written.agg(F.greatest(F.max("id"), F.lit(last))).first()[0]
+        write_batch(spark.range(1).select(F.lit(last).alias("id")), last_id_path, batch_id)
 
     stream = stream_table(spark, base_dir, source, max_files_per_trigger).dropDuplicates(["fila"])
-    run_until_caught_up(stream, spark, job, (base_dir, as_of), sink)
+    run_until_caught_up(_with_claims(stream, key, valid), spark, job, (base_dir, as_of), sink)
     done = read_batches(spark, accepted_path)
     if done is None:
         return spark.createDataFrame([], target.schema).select(
@@ -97,26 +117,27 @@ def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, sou
     return done.select("fila", "id", *columns)
 
 
+def _registered(keys: DataFrame, rows: DataFrame, key: Column) -> DataFrame:
+    """Those of the registry's ``keys`` (column ``_key``) that a micro-batch names.
+
+    The few keys of the batch go to the registry's key column, not the other way round."""
+    checkpoint_root(rows.sparkSession)
+    return keys.join(rows.select(key.alias("_key")).distinct(), "_key", "left_semi").checkpoint()
+
+
 def chip_intake_stream_load(spark: SparkSession, base_dir: str,
                             as_of: dt.date | str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Validates and appends chip intake rows as they arrive; returns every
-    accepted row with its id. Rejected rows go to the quarantine table.
-
-    Registered codes are indexed once per run; each micro-batch reads only
-    the index buckets of its own codes plus the codes accepted so far."""
+    accepted row with its id. Rejected rows go to the quarantine table."""
     as_of = as_date(as_of)
-    chips = Tables(spark, base_dir).microchip
+    codes = Tables(spark, base_dir).microchip.select(fold("codigo").alias("_key"))
 
-    def split(rows: DataFrame, probe):
-        batch_keys = rows.select(fold("codigo").alias("_key"))
-        registered = probe("codigos", batch_keys).unionByName(probe("aceptados", batch_keys))
-        return split_chip_batch(rows, None, as_of, order_col="_arrival",
-                                registered_keys=registered)
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return split_chip_batch(rows, None, as_of, order_col="_arrival", registered_keys=_registered(codes, rows, fold("codigo")))
 
-    return _intake_stream(spark, base_dir, "chip_intake_stream_load", "microchip", "chip_intake",
-                          CHIP_COLUMNS, {"codigos": chips.select(fold("codigo").alias("_key"))},
-                          fold("codigo"), split, as_of, max_files_per_trigger)
+    return _intake_stream(spark, base_dir, "chip_intake_stream_load", "microchip", "chip_intake", CHIP_COLUMNS, fold("codigo"),
+                          "codigo", _valid(chip_row_rules(as_of)), split, as_of, max_files_per_trigger)
 
 
 CHIP_INTAKE_STREAM_LOAD_SQL = """
@@ -145,25 +166,18 @@ def pet_intake_stream_load(spark: SparkSession, base_dir: str,
                            as_of: dt.date | str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Validates and appends pet intake rows as they arrive; returns every
-    accepted row with its id. Text is stored as given.
-
-    Chip ids and already-linked chip ids are indexed once per run; each
-    micro-batch reads only the index buckets of its own chip ids plus the
-    links accepted so far."""
+    accepted row with its id. Text is stored as given."""
     as_of = as_date(as_of)
     t = Tables(spark, base_dir)
-    indexes = {"chips": t.microchip.select(F.col("id").alias("_key")),
-               "enlazados": t.mascota.select(F.col("microchip_id").alias("_key"))}
+    chip = F.col("microchip_id")
+    chips, links = t.microchip.select(F.col("id").alias("_key")), t.mascota.select(chip.alias("_key")).where("_key is not null")
 
-    def split(rows: DataFrame, probe):
-        batch_keys = rows.select(F.col("microchip_id").alias("_key"))
-        linked = probe("enlazados", batch_keys).unionByName(probe("aceptados", batch_keys))
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return split_pet_batch(rows, None, None, as_of, order_col="_arrival",
-                               linked_keys=linked, chip_keys=probe("chips", batch_keys))
+                               linked_keys=_registered(links, rows, chip), chip_keys=_registered(chips, rows, chip))
 
-    return _intake_stream(spark, base_dir, "pet_intake_stream_load", "mascota", "pet_intake",
-                          PET_COLUMNS, indexes, F.col("microchip_id"), split, as_of,
-                          max_files_per_trigger)
+    return _intake_stream(spark, base_dir, "pet_intake_stream_load", "mascota", "pet_intake", PET_COLUMNS, chip,
+                          "microchip_id", _valid(pet_row_rules(as_of)), split, as_of, max_files_per_trigger)
 
 
 PET_INTAKE_STREAM_LOAD_SQL = """
@@ -223,9 +237,10 @@ def change_feed_stream_upsert(spark: SparkSession, base_dir: str,
     chips = Tables(spark, base_dir).microchip
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        valid, rejected = split_changes(batch, chips)
-        write_batch(latest_values(valid), winners_path, batch_id)
-        write_batch(rejected, rejected_path, batch_id)
+        checkpoint_root(spark)
+        checked = checked_changes(batch, chips).checkpoint()
+        write_batch(latest_values(checked.where("motivo is null")), winners_path, batch_id)
+        write_batch(checked.where("motivo is not null"), rejected_path, batch_id)
 
     feed = stream_table(spark, base_dir, "chip_changes", max_files_per_trigger)
     run_until_caught_up(feed, spark, "change_feed_stream_upsert", (base_dir,), sink)

@@ -57,10 +57,8 @@ def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows written by earlier micro-batches (all, or those before batch
-    ``before``); None when nothing has been written yet."""
-    df = read_if_any(spark, path)
-    if df is not None and before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
-    return df
+def read_batches(spark: SparkSession, path: str, only: int | None = None) -> DataFrame | None:
+    """Rows written by all micro-batches, or by one; None when nothing has been written.
+
+    One micro-batch is read from its own folder, however many there are."""
+    return read_if_any(spark, path if only is None else f"{path}/{BATCH_COLUMN}={only}")

@@ -5,10 +5,12 @@ import glob
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from chipreg.operators.numbering import dense_number
+from chipreg.oracle import compare
 from chipreg.plans import generate, intake, reports, views
 from chipreg.functions.dates import REGISTRY_AS_OF
 from chipreg.sources.tables import Tables, read_table
@@ -136,14 +138,22 @@ def test_clustered_layout_prunes_months(spark, sf):
     assert sorted(month.collect()) == sorted(expected.collect())
 
 
-def test_key_index_answers_membership(spark, scratch):
-    from chipreg.operators.key_index import build_key_index, keys_in_index
-
-    path = tempfile.mkdtemp(prefix="index-", dir=scratch)
-    table = spark.range(0, 20000).select((F.col("id") * 3).cast("string").alias("_key"))
-    build_key_index(table, path, buckets=16)
-    batch = spark.createDataFrame([("0",), ("3",), ("4",), ("59997",), (None,)], "_key string")
-    found = batch.join(keys_in_index(spark, path, batch, buckets=16), "_key", "left_semi")
-    assert sorted(r._key for r in found.collect()) == ["0", "3", "59997"]
-    empty = spark.createDataFrame([(None,)], "_key string")
-    assert keys_in_index(spark, path, empty, buckets=16).count() == 0
+@pytest.mark.parametrize("source, job, sql", [
+    ("chip_intake", loads.chip_intake_stream_load, loads.CHIP_INTAKE_STREAM_LOAD_SQL),
+    ("pet_intake", loads.pet_intake_stream_load, loads.PET_INTAKE_STREAM_LOAD_SQL),
+])
+def test_intake_that_arrives_in_parts_loads_like_one_delivery(spark, sf, scratch, source, job, sql):
+    folder = tempfile.mkdtemp(prefix="parts-", dir=scratch)
+    for name in ("microchip", "mascota"):
+        read_table(spark, sf, name).write.parquet(f"{folder}/{name}.parquet")
+    rows = read_table(spark, sf, source)
+    cuts = [None, *rows.selectExpr("percentile(unix_micros(recibido_en), array(0.3, 0.7)) AS q").first().q, None]
+    for low, high in zip(cuts, cuts[1:]):  # the job stops after each part and starts again with the next
+        part = rows.where(f"unix_micros(recibido_en) >= {low or 0} and unix_micros(recibido_en) < {high or 2**62}")
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/{source}.parquet")
+        loaded = job(spark, folder)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in ("microchip", "mascota", source):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet/*.parquet')")
+    assert compare(loaded, con, sql) is None

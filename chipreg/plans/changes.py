@@ -215,9 +215,13 @@ def _pet_change_error(as_of: dt.date) -> F.Column:
             .when(F.col("fecha_nacimiento") > F.lit(as_of), ERR_FUTURE_DATE))
 
 
+def valid_pet_changes(changes: DataFrame, as_of: dt.date) -> DataFrame:
+    return distinct_rows(changes, "change_id").where(_pet_change_error(as_of).isNull())
+
+
 def apply_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
     """The pet table after the feed: each pet takes all values of its latest valid change."""
-    wins = (distinct_rows(changes, "change_id").where(_pet_change_error(as_of).isNull())
+    wins = (valid_pet_changes(changes, as_of)
             .groupBy(F.col("mascota_id").alias("id"))
             .agg(F.max(F.struct("cambiado_en", "change_id", *PET_VALUES)).alias("_win")))
     merged = pets.join(wins, "id", "left")

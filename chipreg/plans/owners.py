@@ -104,8 +104,8 @@ SELECT p.id AS mascota_id, c.id AS microchip_id, p.sede_id FROM p JOIN c USING (
 """
 
 
-def _tight(column: str) -> Column:
-    """A folded text without white space and punctuation."""
+def bare_name(column: str) -> Column:
+    """An owner's name without case, accents, white space and punctuation."""
     return F.regexp_replace(fold(column), r"(?U)[\s\p{Z}\p{P}]", "")
 
 
@@ -115,7 +115,7 @@ def _owners(t: Tables) -> DataFrame:
     spellings = both.groupBy("duenio").agg(F.sum("_pet").alias("mascotas"), F.sum(1 - F.col("_pet")).alias("visitas"))
     owners = spellings.groupBy(fold("duenio").alias("_owner")).agg(
         F.min("duenio").alias("duenio"), F.sum("mascotas").alias("mascotas"), F.sum("visitas").alias("visitas"))
-    return owners.withColumn("_tight", _tight("_owner")).where("_tight != ''")
+    return owners.withColumn("_tight", bare_name("_owner")).where("_tight != ''")
 
 
 def owner_merge_candidates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Near-duplicate vectors by cosine, compared within cells of a spherical k-means.
 
-Each vector lives in the cell of its nearest centre. It also visits every cell
-that a vector close enough to link with it could live in, so all links are
-found. Cells are compared in blocks of bounded size.
+Each vector lives in the cell of its nearest centre. It also visits the cells
+across near borders, where vectors that link with it may live. How near is set
+by how far a link reaches across a border if it has no direction in common with
+it; that finds nearly all links with few visits. Cells are compared in blocks
+of bounded size.
 """
 
 from __future__ import annotations
@@ -17,9 +19,9 @@ from pyspark.sql import functions as F
 from chipreg.llm.shared import connected_components, saved
 
 #: Vectors, on average, that the centres are fitted to, and most centres.
-SAMPLE_ROWS, MAX_CELLS = 20_000, 1024
+SAMPLE_ROWS, MAX_CELLS = 40_000, 4096
 #: Vectors for each centre, and rows on each side of a block product.
-CELL_ROWS, BLOCK_ROWS = 8192, 1024
+CELL_ROWS, BLOCK_ROWS = 1024, 4096
 
 
 def spherical_centres(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -52,12 +54,11 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cells(centres: np.ndarray, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Home and visited cells of each unit vector; ``reach`` is the chord of the widest link."""
-    gaps = np.linalg.norm(centres[:, None] - centres, axis=2)
+    """Home and visited cells of each unit vector; ``reach`` is the distance from a border up to which it is crossed."""
+    gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
     for batch in batches:
         near = _matrix(batch.column("unit")) @ centres.T
         home = near.argmax(axis=1)
-        # A vector at most ``reach`` away can only be across a border that is no further than that.
         border = near[np.arange(len(near)), home][:, None] - near <= (reach + 1e-9) * gaps[home]
         row, cell = np.nonzero(border)
         yield pa.record_batch({
@@ -90,8 +91,9 @@ def block_links(home: np.ndarray, others: np.ndarray, ids: np.ndarray, other_ids
 def linked_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """Links and group of each vector: ``vec_id, n_links, component_id, kept``.
 
-    Vectors whose cosine is at least ``least`` (above 0) are linked. Equal vectors are
-    compared once and counted each. A vector that is null, empty, zero or holds a null or
+    Vectors whose cosine is at least ``least`` (above 0) are linked; none below it
+    are. A link between vectors on two sides of a border may be missed if both lie
+    far from it. Equal vectors are compared once and counted each. A vector that is null, empty, zero or holds a null or
     non-finite number has no links. Vectors of different lengths are not linked.
     """
     units = saved(vectors.select("vec_id", "embedding").mapInArrow(_units, "vec_id long, unit array<double>"))
@@ -118,7 +120,8 @@ def _linked(same: DataFrame, least: float) -> DataFrame:
     sample = same.where(F.pmod(F.xxhash64(F.lit(9), "id"), F.lit(1 << 30)) < part).select("unit").limit(2 * SAMPLE_ROWS).toArrow()
     units = _matrix(sample["unit"]) if len(sample) else _matrix(same.limit(1).toArrow()["unit"])
     centres = spherical_centres(units, min(MAX_CELLS, count // CELL_ROWS + 1))
-    reach = float(np.sqrt(max(0.0, 2 - 2 * least)))
+    # The chord of the widest link, and the share of it that points across a border, on average over all directions.
+    reach = float(np.sqrt(max(0.0, 2 - 2 * least)) / np.sqrt(units.shape[1]))
     placed = saved(same.mapInArrow(lambda b: _cells(centres, reach, b), "id long, weight long, unit array<double>, cell long, home boolean"))
     sizes = placed.groupBy("cell").agg(F.count_if("home").alias("homes"), F.count("*").alias("all"))
     # Each home block meets each block of all the cell's vectors.

@@ -81,6 +81,18 @@ def test_vector_links_match_all_pairs(spark):
     assert [(r.vec_id, r.n_links, r.component_id) for r in got] == [(i, int(linked[i].sum()) if i < 81 else 0, low[i]) for i in range(86)]
 
 
+def test_small_cells_find_nearly_all_links_and_no_others(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 60)
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(1500, 24))
+    vectors[700:] = vectors[rng.integers(0, 700, 800)] + rng.normal(size=(800, 24)) * rng.uniform(0.05, 0.35, (800, 1))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = np.array([r.n_links for r in sorted(embeddings.linked_vectors(df).collect())])
+    assert (got <= links).all() and got.sum() >= 0.97 * links.sum() > 0
+
+
 def test_benchmark_passage_is_found_with_replaced_words(spark, docs):
     item = made_up_text(random.Random(8), 40)
     words = item.upper().split()

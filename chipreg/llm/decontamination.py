@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from chipreg.llm.words import Words, mixed, split_words, steps, text_bytes, word_hashes
 
-#: Places that count (1) in each seed.
-MASKS = ("11011001011", "11100101101", "10110111001", "1111111")
+#: Places that count (1) in each seed, and the words that an item must have for the seed to be used on it.
+MASKS = {"11011001011": (11, None), "11100101101": (11, None), "10110111001": (11, None), "1111111": (7, None)}
+#: Seeds for items of few words, where a replaced word leaves no longer stretch. Items of up to three words must stand there whole.
+SHORT_MASKS = {"1111": (4, 12), "11011": (5, 12), "10111": (5, 5), "11101": (5, 5), "111": (3, 3), "11": (2, 2), "1": (1, 1)}
 #: Words of benchmark text that go to all tasks at once; a larger benchmark takes several passes.
 BLOCK_WORDS = 2_000_000
 #: A passage is this many aligned words (a shorter item: all of it), of which this share is equal.
@@ -29,13 +31,13 @@ _KEEP = np.array([b for b in range(256) if b >= 128 or chr(b).isalnum() or b in
 
 
 class Seeds(NamedTuple):
-    """A benchmark block: its items' words end to end, and sorted seeds of each mask with their places."""
+    """A benchmark block: its items' words end to end, and the masks in use with their sorted seeds and places."""
 
     item_ids: np.ndarray
     first: np.ndarray
     words: np.ndarray
     item: np.ndarray
-    seeds: list[tuple[np.ndarray, np.ndarray]]
+    seeds: list[tuple[str, np.ndarray, np.ndarray]]
     table: np.ndarray
 
 
@@ -62,19 +64,23 @@ def _seeds(hashes: np.ndarray, row: np.ndarray, mask: str) -> tuple[np.ndarray,
 def _block(rows: list) -> Seeds:
     words, hashes = plain_words(pa.array([r.text for r in rows], pa.string()))
     table, seeds = np.zeros(1 << _TABLE_BITS, bool), []
-    for mask in MASKS:
+    size = np.diff(words.first)[words.row]
+    for mask, (least, most) in (MASKS | SHORT_MASKS).items():
         found, place = _seeds(hashes, words.row, mask)
-        table[found >> np.uint64(64 - _TABLE_BITS)] = True
-        order = np.argsort(found, kind="stable")
-        seeds.append((found[order], place[order]))
+        fits = (size[place] >= least) & (size[place] <= (most or size[place]))
+        found, place = found[fits], place[fits]
+        if len(found):
+            table[found >> np.uint64(64 - _TABLE_BITS)] = True
+            order = np.argsort(found, kind="stable")
+            seeds.append((mask, found[order], place[order]))
     return Seeds(np.array([r.item_id for r in rows], np.int64), words.first, hashes, words.row, seeds, np.packbits(table))
 
 
 def _overlaps(words: Words, hashes: np.ndarray, block: Seeds) -> Iterator[tuple[int, int, int, int, int]]:
     """Row, item, first word in the row, length and equal words of each passage."""
-    lines = []
+    lines = [np.zeros((3, 0), np.int64)]
     table = np.unpackbits(block.table).view(bool)
-    for mask, (known, places) in zip(MASKS, block.seeds):
+    for mask, known, places in block.seeds:
         found, place = _seeds(hashes, words.row, mask)
         hit = table[found >> np.uint64(64 - _TABLE_BITS)]
         found, place = found[hit], place[hit]
@@ -116,8 +122,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: ``doc_id, item_id, first_word, n_words, n_equal``, counted in words
     without punctuation and case. Of items with equal texts, the smallest
-    item_id stands for all. An item must have as many words as the shortest
-    seed (7) to be found. Null and empty texts hold no passage.
+    item_id stands for all. Null and empty texts hold no passage, and items
+    without words are found nowhere.
     """
     schema = "doc_id long, item_id long, first_word long, n_words long, n_equal long"
     result = docs.sparkSession.createDataFrame([], schema)

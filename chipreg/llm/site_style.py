@@ -116,11 +116,8 @@ def blocks(page: str) -> list[Block]:
 
 
 def main_text(page: str, low: set[int]) -> str:
-    """The page's blocks in its article; without one, those whose node is not in ``low``."""
-    found = blocks(page)
-    if any(b.known for b in found):
-        return "\n".join(b.text for b in found if b.known)
-    return "\n".join(b.text for b in found if b.known is None and _hash(b.path) not in low)
+    """The page's blocks, without those that tags or names mark as no part of the text and those whose node is in ``low``."""
+    return "\n".join(b.text for b in blocks(page) if b.known is not False and _hash(b.path) not in low)
 
 
 def _hash(text: str) -> int:

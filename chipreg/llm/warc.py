@@ -134,18 +134,24 @@ def _plain(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes, str]]:
         at = end
 
 
-def _inflate(data: memoryview, at: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at a place and where it ends; None if it is damaged."""
+def _inflate(data: memoryview, at: int) -> tuple[bytes, int, bool] | None:
+    """The content of the gzip member at a place, where it ends, and whether it is whole; None if none begins there.
+
+    Of a damaged member this is what comes before the damage."""
     if data[at: at + 3] != _MEMBER:
         return None
-    reader, out = zlib.decompressobj(31), []
-    try:
-        while not reader.eof and at < len(data):
-            out.append(reader.decompress(data[at: at + 65536]))
-            at += 65536
-    except zlib.error:
-        return None
-    return (b"".join(out), min(at, len(data)) - len(reader.unused_data)) if reader.eof else None
+    reader, out, step = zlib.decompressobj(31), [], 65536
+    while not reader.eof and at < len(data):
+        before = reader.copy()
+        try:
+            out.append(reader.decompress(data[at: at + step]))
+            at += step
+        except zlib.error:
+            if step == 1:
+                return b"".join(out), at, False
+            reader, step = before, 1  # up to the damaged byte
+    at = min(at, len(data))
+    return b"".join(out), at - len(reader.unused_data), reader.eof
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes, str]]:
@@ -159,21 +165,30 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes, str]]:
     view, at, gap = memoryview(data), 0, None
     while at < len(data):
         found = _inflate(view, at)
-        if not found or gap is not None and not _VERSION.match(found[0]):
-            gap = at if gap is None else gap
+        whole = found is not None and found[2]
+        if not whole or gap is not None and not _VERSION.match(found[0]):
             after = data.find(_MEMBER, at + 1)
-            at = len(data) if after < 0 else after
+            after = len(data) if after < 0 else after
+            records = list(_plain(found[0])) if found and _VERSION.match(found[0]) else []
+            if records and not records[0][4]:
+                if gap is not None:
+                    yield gap, at - gap, None, b"", "damaged member"
+                gap = min(found[1], after)
+                yield from ((at, gap - at, fields, payload, why) for _, _, fields, payload, why in records)
+            gap = at if gap is None else gap
+            at = after
             continue
         if gap is not None:
-            yield gap, at - gap, None, b"", "damaged member"
+            if at > gap:
+                yield gap, at - gap, None, b"", "damaged member"
             gap = None
-        text, end = found
-        while _check(text, 0) == "wrong length" and (more := _inflate(view, end)) and not _VERSION.match(more[0]):
+        text, end, _ = found
+        while _check(text, 0) == "wrong length" and (more := _inflate(view, end)) and more[2] and not _VERSION.match(more[0]):
             text, end = text + more[0], more[1]  # a record in several members
         for _, _, fields, payload, why in _plain(text):
             yield at, end - at, fields, payload, why
         at = end
-    if gap is not None:
+    if gap is not None and gap < len(data):
         yield gap, len(data) - gap, None, b"", "damaged member"
 
 
@@ -216,11 +231,15 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
-    """Archives all pages in a new shared folder and describes the records read back from it."""
+    """Archives all pages in a new shared folder and describes the records read back from it.
+
+    Byte ranges that could not be read are logged in a table ``gaps`` beside the archives."""
     spark = pages.sparkSession
     folder = f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}"
-    write_archives(pages, folder)
+    write_archives(pages, f"{folder}/files")
+    found = saved(read_archives(spark, f"{folder}/files", payloads=False))
+    found.where("gap is not null").select("file", "offset", "length", "gap").write.parquet(f"{folder}/gaps")
     page = lambda c: F.substring(c, len(RECORD_URN) + 1, 30).cast("long")
-    return read_archives(spark, folder, payloads=False).where("gap is null").select(
+    return found.where("gap is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )

@@ -188,3 +188,46 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for job in (repeats.without_repeats, simhash.near_duplicates, fuzzy_lines.without_repeated_lines, mixing.mixed_sources):
         assert job(none).count() == 0
+
+
+def test_short_items_are_found_with_as_many_replaced_words_as_long_ones(spark):
+    rng = random.Random(14)
+    word = lambda: "".join(rng.choices("ijklmnop", k=7))
+    items = {n: [word() for _ in range(n)] for n in range(1, 16)}
+    docs, expected = [], set()
+    for n, words in items.items():
+        for wrong in ([], *([i] for i in range(n)), *([i, j] for i in range(n) for j in range(i))):
+            text = [word() if i in wrong else w for i, w in enumerate(words)]
+            if len(wrong) * 5 <= min(n, 13) and (n <= 13 or len(wrong) < 2):
+                expected.add((len(docs), n))
+            elif n > 13:
+                continue  # a part of a long item may still be similar
+            docs.append((len(docs), f"{word()} {' '.join(text)} {word()}"))
+    got = decontamination.benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string"))
+    found = {(r.doc_id, r.item_id) for r in got.collect()}
+    assert found <= expected and {x for x in expected if x[1] not in (11, 12, 13)} <= found
+    assert len(found) >= 0.97 * len(expected)
+
+
+def test_text_outside_a_small_article_is_kept(spark):
+    page = "<body><nav>menu</nav><article>Read this too</article><div class='story'><p>{}</p><p>Share it</p></div></body>"
+    assert site_style.main_text(page.format("A story"), set()) == "Read this too\nA story\nShare it"
+    # Made-up pages of one host that all show the same teaser in their article.
+    rows = [(i, f"http://a.example/{i}", page.format(f"Story {i}").replace("<p>Share it</p>", "")) for i in range(40)]
+    got = site_style.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}" for i in range(40)}
+
+
+def test_records_before_the_damage_of_one_packed_stream_are_kept():
+    digest = lambda b: base64.b32encode(hashlib.sha1(b).digest()).decode()
+    texts = [random.Random(i).randbytes(2000) for i in range(50)]
+    packed = gzip.compress(b"".join(warc._record(i, "http://a/", t, digest(t), None, "2026-01-01T00:00:00Z") for i, t in enumerate(texts)))
+    after = gzip.compress(warc._record(99, "http://a/", b"next", digest(b"next"), None, "2026-01-01T00:00:00Z"))
+    # The stream is damaged on purpose near its end, or cut off there.
+    for data in (packed[:-3000] + b"\xff" * 40 + packed[-2960:] + after, packed[:-3000] + after, packed[:-3000]):
+        found = list(warc.salvage(data))
+        whole = [x[3] for x in found if not x[4]]
+        assert whole[:47] == texts[:47] and (b"next" in whole) == data.endswith(after)
+        gaps = [(x[0], x[0] + x[1]) for x in found if x[4]]
+        assert gaps and all(a < b <= len(data) for a, b in gaps)

@@ -23,8 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without near-repeats of earlier lines; those that lose all their text go."""
-    left = fuzzy_lines.without_repeated_lines(docs).where("removed_lines = 0 or text rlike '[^ \\t-\\r]'")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    given = docs.withColumnsRenamed({"removed_lines": "_removed_lines"})
+    left = fuzzy_lines.without_repeated_lines(given).where("removed_lines = 0 or text rlike '[^ \\t-\\r]'").drop("removed_lines")
+    return left.withColumnsRenamed({"_removed_lines": "removed_lines"}).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +41,11 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mixed documents, with the number of copies of each and the sizes behind it."""
+    """The mixed documents, with the number of copies of each and the sizes behind it.
+
+    These columns take the place of any that the documents have under the same names."""
     mixed = mixing.mixed_sources(docs).where("copies > 0")
-    return docs.join(mixed, "doc_id")
+    return docs.drop(*(c for c in mixed.columns if c != "doc_id")).join(mixed, "doc_id")
 
 
 STAGES = [

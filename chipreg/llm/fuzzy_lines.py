@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chipreg.llm.shared import as_long, connected_components, key_filter, may_hold, saved, small_side
-from chipreg.llm.words import mixed, prefix_hashes, span_hashes, steps, text_bytes
+from chipreg.llm.words import STEP_BYTES, mixed, prefix_hashes, span_hashes, steps, text_bytes
 
 #: Characters of a shingle, and the least similarity of linked lines.
 SHINGLE, SIMILAR = 5, 0.8
@@ -28,11 +28,12 @@ _SLOT_BITS = 5
 _SLOTS = 1 << _SLOT_BITS
 #: Bytes kept of a band key: few enough to write, enough to tell billions of lines apart.
 _KEY_BYTES = 6
+#: Long columns that hold a line's band keys, and those that hold its sketch: 4 bits of each slot.
+KEYS, SKETCH = [f"k{i}" for i in range(BANDS * _KEY_BYTES // 8)], [f"s{i}" for i in range(_SLOTS // 16)]
+#: Slots in which the sketches of similar lines agree at least; on average it is 26 of 32 at a similarity of 0.8.
+AGREEING = 14
 #: Lines of a block. A band with more lines is cut into blocks, and each two of them are compared.
 GROUP = 256
-#: Bits of a line's marks; a shingle's bit is given by the first ones of its hash.
-_MARK_BITS = 9
-_MARKS = 1 << _MARK_BITS
 #: How far each slot of a signature steps in search of a full one; odd, so that it comes past all.
 _STRIDES = np.random.default_rng(5).integers(0, _SLOTS // 2, _SLOTS) * 2 + 1
 
@@ -83,8 +84,8 @@ def shingles(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes, first[:-1]
 
 
-def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A row of band keys for each line.
+def band_keys(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of band keys for each line, and its signature.
 
     The signature has one permutation: a shingle's hash picks a slot, and the slot
     keeps its smallest. An empty slot copies a full one, the same for equal sets.
@@ -103,50 +104,41 @@ def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     keys = np.zeros((len(first), BANDS), np.uint64)
     for i, numbers in enumerate(filled.reshape(-1, _SLOTS).T[:BANDS * ROWS]):
         keys[:, i // ROWS] = keys[:, i // ROWS] * np.uint64(0xD6E8FEB86659FD93) + numbers + np.uint64(i // ROWS + 1)
-    return mixed(keys)
+    return mixed(keys), filled.reshape(-1, _SLOTS)
 
 
-def packed(keys: np.ndarray) -> pa.Array:
-    """Each line's band keys as bytes, without the last 16 bits of each key."""
-    ends = np.arange(len(keys) + 1, dtype=np.int32) * (BANDS * _KEY_BYTES)
-    data = keys.view(np.uint8).reshape(len(keys), BANDS, 8)[:, :, 8 - _KEY_BYTES:].tobytes()
-    return pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+def packed(keys: np.ndarray, signature: np.ndarray) -> dict[str, pa.Array]:
+    """Band keys, without the last 16 bits of each, and sketches as long columns, which Spark can group by hash."""
+    cut = np.ascontiguousarray(keys.view(np.uint8).reshape(len(keys), BANDS, 8)[:, :, 8 - _KEY_BYTES:]).reshape(len(keys), BANDS * _KEY_BYTES)
+    nibbles = (mixed(signature) >> np.uint64(60)) << (np.arange(_SLOTS, dtype=np.uint64) % np.uint64(16) * np.uint64(4))
+    sketch = np.bitwise_or.reduce(nibbles.reshape(len(keys), len(SKETCH), 16), axis=2)
+    longs = np.concatenate([cut.view(np.int64).reshape(len(keys), len(KEYS)), sketch.view(np.int64)], axis=1)
+    return {name: pa.array(np.ascontiguousarray(longs[:, i])) for i, name in enumerate(KEYS + SKETCH)}
 
 
-def unpacked(column: pa.Array) -> np.ndarray:
+def unpacked(batch: pa.RecordBatch) -> np.ndarray:
     """The band keys of all lines end to end."""
-    data, _ = text_bytes(column)
-    keys = np.zeros((len(data) // _KEY_BYTES, 8), np.uint8)
-    keys[:, 8 - _KEY_BYTES:] = data.reshape(-1, _KEY_BYTES)
+    longs = np.stack([batch.column(name).to_numpy() for name in KEYS], axis=1)
+    keys = np.zeros((len(longs) * BANDS, 8), np.uint8)
+    keys[:, 8 - _KEY_BYTES:] = longs.view(np.uint8).reshape(-1, _KEY_BYTES)
     return keys.view(np.uint64).reshape(-1)
 
 
-def shingle_marks(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The number of different shingles of each line, and its marks as bytes: the bits that an odd number of them have."""
-    high = len(first).bit_length()
-    line = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(first, append=len(hashes)))
-    own = np.sort(line << np.uint64(64 - high) | hashes >> np.uint64(high))
-    own = own[np.diff(own, prepend=~own[:1]) != 0]
-    line = (own >> np.uint64(64 - high)).view(np.int64)
-    bits = np.zeros(len(first) * _MARKS, np.uint8)
-    np.add.at(bits, line * _MARKS + (own >> np.uint64(64 - high - _MARK_BITS) & np.uint64(_MARKS - 1)).view(np.int64), np.uint8(1))
-    ends = np.arange(len(first) + 1, dtype=np.int32) * (_MARKS // 8)
-    marks = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(np.packbits(bits & 1))])
-    return np.bincount(line, minlength=len(first)), marks
+def possible_groups(sketches: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first line that each line may be connected to.
 
-
-def possible_groups(marks: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The first line that each line may be connected to; similar lines of a group always get the same.
-
-    ``ends`` has the end of each line's group. For every bit in which the marks of two
-    lines differ, one line has a shingle that the other lacks; similar lines have few.
+    ``ends`` has the end of each line's group. Lines whose sketches agree in too few
+    slots are not similar and need no exact comparison.
     """
+    ones = np.uint64(0x1111111111111111)
     root, here, step = np.arange(len(ends)), np.arange(len(ends)), 0
     while len(here):
         step += 1
         here = here[here + step < ends[here]]
-        apart = np.bitwise_count(marks[here] ^ marks[here + step]).sum(1, dtype=np.int64)
-        close = here[apart * (1 + SIMILAR) <= (sizes[here] + sizes[here + step]) * (1 - SIMILAR) + 1e-6]
+        apart = sketches[here] ^ sketches[here + step]
+        apart |= apart >> np.uint64(2)
+        apart |= apart >> np.uint64(1)
+        close = here[_SLOTS - np.bitwise_count(apart & ones).sum(1, dtype=np.int64) >= AGREEING]
         a, b = root[close], root[close + step]
         while (a != b).any():
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -156,30 +148,52 @@ def possible_groups(marks: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> n
     return root
 
 
-def linked_lines(lines: list[tuple[int, str]]) -> list[tuple[int, int]]:
-    """Pairs of similar lines that connect all similar ones of a group."""
-    left, found = [], []
-    for key, text in lines:
-        own, marks = {text[i: i + SHINGLE] for i in range(max(1, len(text) - SHINGLE + 1))}, 0
-        for shingle in own:
-            marks ^= 1 << hash(shingle) % _MARKS
-        left.append((key, own, marks))
-    while left:
-        queue = [left.pop()]
-        while queue:
-            key, mine, marks = queue.pop()
-            rest = []
-            for other in left:
-                both = len(mine) + len(other[1])
-                # Different marks are fewer than different shingles and quicker to count.
-                possible = (marks ^ other[2]).bit_count() * (1 + SIMILAR) <= both * (1 - SIMILAR) + 1e-6
-                if possible and (shared := len(mine & other[1])) >= SIMILAR * (both - shared):
-                    found.append((key, other[0]))
-                    queue.append(other)
-                else:
-                    rest.append(other)
-            left = rest
-    return found
+def linked_lines(texts: pa.Array, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar lines that connect all similar ones of each group; ``ends`` has the ends of the groups.
+
+    In each round, one line of every group is compared with all lines of the group
+    that nothing is linked to yet; next come the lines that were linked to it.
+    """
+    data, offsets = text_bytes(texts)
+    none = np.zeros(0, np.int64)
+    lines = Lines(none, none, offsets[:-1], offsets[1:], none, none, prefix_hashes(data), data)
+    hashes, first = shingles(lines, np.arange(len(texts)))
+    owner = np.repeat(np.arange(len(texts)), np.diff(first, append=len(hashes)))
+    order = np.lexsort((hashes, owner))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(owner) != 0)
+    hashes, owner = hashes[order][new], owner[new]
+    size = np.bincount(owner, minlength=len(texts))
+    start = np.cumsum(size) - size
+
+    begins = np.concatenate([[0], ends[:-1]])
+    group = np.repeat(np.arange(len(ends)), ends - begins)
+    waiting, left = np.zeros(len(texts), bool), np.ones(len(texts), bool)
+    found = []
+    live = np.arange(len(texts))
+    while len(live):
+        # The next line of each group: one that is linked already, if there is any.
+        rank = live + np.where(waiting[live], 0, len(texts))
+        edge = np.flatnonzero(np.diff(group[live], prepend=-1))
+        head = np.minimum.reduceat(rank, edge) % len(texts)
+        waiting[head] = left[head] = False
+        others = live[left[live]]
+        heads = np.zeros(len(ends), np.int64)
+        heads[group[head]] = head
+        if len(others):
+            span = lambda rows: np.arange(size[rows].sum()) + np.repeat(start[rows] - np.cumsum(size[rows]) + size[rows], size[rows])
+            salt = lambda rows: np.repeat(mixed(group[rows].astype(np.uint64) + np.uint64(1)), size[rows])
+            known = np.sort(hashes[span(head)] ^ salt(head))
+            asked = hashes[span(others)] ^ salt(others)
+            hit = known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
+            shared = np.add.reduceat(hit, np.cumsum(size[others]) - size[others], dtype=np.int64)
+            mine = heads[group[others]]
+            similar = shared >= SIMILAR * (size[others] + size[mine] - shared) - 1e-9
+            found.append(np.stack([mine[similar], others[similar]]))
+            waiting[others[similar]], left[others[similar]] = True, False
+        open_groups = np.bincount(group[left], minlength=len(ends)) > 0
+        live = live[(waiting[live] | left[live]) & open_groups[group[live]]]
+    return tuple(np.concatenate(found, axis=1)) if found else (none, none)
 
 
 def _similar(docs: DataFrame) -> DataFrame:
@@ -190,30 +204,29 @@ def _similar(docs: DataFrame) -> DataFrame:
             _, chosen = np.unique(lines.key[lines.full], return_index=True)
             chosen = np.flatnonzero(lines.full)[chosen]
             hashes, first = shingles(lines, chosen)
-            size, marks = shingle_marks(hashes, first)
-            yield pa.record_batch({"line": as_long(lines.key[chosen]), "bands": packed(band_keys(hashes, first)), "size": pa.array(size), "marks": marks})
+            yield pa.record_batch({"line": as_long(lines.key[chosen]), **packed(*band_keys(hashes, first))})
 
     def all_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"band": as_long(unpacked(batch.column(0)))})
+            yield pa.record_batch({"band": as_long(unpacked(batch))})
 
-    distinct = saved(docs.select("text").mapInArrow(signatures, "line long, bands binary, size long, marks binary").groupBy("line").agg(*(F.min(c).alias(c) for c in ("bands", "size", "marks"))))
-    sizes = saved(distinct.select("bands").mapInArrow(all_bands, "band long").groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    longs = ", ".join(f"{c} long" for c in ["line", *KEYS, *SKETCH])
+    distinct = saved(docs.select("text").mapInArrow(signatures, longs).groupBy("line").agg(*(F.min(c).alias(c) for c in KEYS + SKETCH)))
+    sizes = saved(distinct.select(KEYS).mapInArrow(all_bands, "band long").groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
     shared = key_filter(sizes.select("band"))
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = unpacked(batch.column(1))
+            bands = unpacked(batch)
             found = np.flatnonzero(may_hold(shared.value, bands))
-            rows = pa.array(found // BANDS)
-            yield pa.record_batch([batch.column(0).take(rows), as_long(bands[found]), batch.column(2).take(rows), batch.column(3).take(rows)], ["line", "band", "size", "marks"])
+            yield pa.record_batch({"band": as_long(bands[found]), **{c: batch.column(c).take(pa.array(found // BANDS)) for c in ["line", *SKETCH]}})
 
     def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch.column(0)
-            line, size, marks = groups.flatten().flatten()
+            line, *sketch = groups.flatten().flatten()
             count = groups.value_lengths().to_numpy()
-            root = possible_groups(text_bytes(marks)[0].view(np.uint64).reshape(-1, _MARKS // 64), size.to_numpy(), np.repeat(np.cumsum(count), count))
+            root = possible_groups(np.stack([x.to_numpy() for x in sketch], axis=1).view(np.uint64), np.repeat(np.cumsum(count), count))
             line = line.to_numpy()
             order = np.lexsort((line, root))
             starts = np.flatnonzero(np.diff(root[order], prepend=-1))
@@ -223,12 +236,12 @@ def _similar(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"lines": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(line[order][kept]))})
 
     crowded = small_side(sizes.where(F.col("n") > GROUP).select("band", F.ceil(F.col("n") / GROUP).cast("int").alias("blocks")))
-    members = distinct.mapInArrow(members_of, "line long, band long, size long, marks binary").join(crowded, "band", "left")
+    members = distinct.mapInArrow(members_of, ", ".join(f"{c} long" for c in ["band", "line", *SKETCH])).join(crowded, "band", "left")
     # Each line of a crowded band meets every other block, together with its own.
     members = members.withColumn("block", F.pmod(F.xxhash64("line"), F.coalesce("blocks", F.lit(1))).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block"))
     members = members.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
-    groups = members.groupBy("band", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list(F.struct("line", "size", "marks")).alias("lines"))
+    groups = members.groupBy("band", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list(F.struct("line", *SKETCH)).alias("lines"))
     # Similar lines share several bands, but the same lines need only one comparison.
     groups = groups.where(F.size("lines") > 1).select("lines").mapInArrow(narrowed, "lines array<long>").distinct()
     members = saved(groups.select(F.xxhash64("lines").alias("group"), F.explode("lines").alias("line")))
@@ -245,10 +258,17 @@ def _similar(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch.column(0)
-            keys, words = (part.to_pylist() for part in groups.flatten().flatten())
-            ends = np.cumsum(groups.value_lengths()).tolist()
-            links = {x for a, b in zip([0, *ends], ends) for x in linked_lines([*zip(keys[a:b], words[a:b])])}
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in (zip(*links) if links else [()] * 2)], ["a", "b"])
+            keys, words = groups.flatten().flatten()
+            ends, cuts = np.cumsum(groups.value_lengths().to_numpy()), [0]
+            # Groups are compared together, as many as hold about STEP_BYTES of text.
+            size = np.diff(text_bytes(words)[1])
+            piece = np.cumsum(np.add.reduceat(size, ends - groups.value_lengths().to_numpy())) // STEP_BYTES if len(ends) else ends
+            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(ends)]
+            for low, high in zip(cuts, cuts[1:]):
+                first = ends[low - 1] if low else 0
+                if high > low:
+                    a, b = linked_lines(words.slice(first, ends[high - 1] - first), ends[low:high] - first)
+                    yield pa.record_batch({"a": keys.take(pa.array(a + first)), "b": keys.take(pa.array(b + first))})
 
     found = docs.select("text").mapInArrow(texts, "line long, words string").groupBy("line").agg(F.min("words").alias("words"))
     return members.join(found, "line").groupBy("group").agg(F.collect_list(F.struct("line", "words")).alias("lines")).select("lines").mapInArrow(compare, "a long, b long")
@@ -300,5 +320,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             columns[text] = pa.array(texts, pa.string())
             yield pa.record_batch([*columns, pa.array(counts, pa.int32())], [*batch.schema.names[:-1], "removed_lines"])
 
-    joined = docs.join(removed, "doc_id", "left").select(*(docs[c] for c in docs.columns), "_places")
-    return joined.mapInArrow(cut, StructType([*docs.schema, StructField("removed_lines", IntegerType())]))
+    # Only documents that may lose lines meet the places; the others stay where they are.
+    removed = saved(removed)
+    losing = key_filter(removed.select(F.xxhash64("doc_id")))
+
+    def sieve(wanted: bool) -> DataFrame:
+        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                may = may_hold(losing.value, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
+                yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(may == wanted))
+
+        return docs.select("*", F.xxhash64("doc_id")).mapInArrow(part, docs.schema)
+
+    joined = sieve(True).join(removed, "doc_id", "left").select(*docs.columns, "_places")
+    changed = joined.mapInArrow(cut, StructType([*docs.schema, StructField("removed_lines", IntegerType())]))
+    return changed.unionByName(sieve(False).withColumn("removed_lines", F.lit(0)))

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chipreg.llm import decontamination, embeddings, fuzzy_lines, mixing, quality, repeats, reply_trees, simhash, site_style, warc
@@ -125,7 +126,28 @@ def test_similar_lines_are_found_among_many_with_a_long_common_part(spark):
 
 def test_one_changed_character_leaves_short_lines_similar():
     line = "The quick brown fox jumps over the lazy dog and runs into the wood"
-    assert fuzzy_lines.linked_lines([(1, line), (2, f"{line[:30]}#{line[31:]}")]) == [(2, 1)]
+    a, b = fuzzy_lines.linked_lines(pa.array([line, f"{line[:30]}#{line[31:]}"]), np.array([2]))
+    assert (a.tolist(), b.tolist()) == ([0], [1])
+
+
+def test_links_connect_exactly_the_similar_lines_of_each_group():
+    rng = random.Random(15)
+    texts, ends = [], []
+    for _ in range(60):
+        base = [made_up_text(rng, rng.randint(1, 12)) for _ in range(rng.randint(1, 3))]
+        for _ in range(rng.randint(2, 12)):
+            line = list(rng.choice(base))
+            for _ in range(rng.randint(0, 3)):
+                line[rng.randrange(len(line))] = rng.choice("abcé")
+            texts.append("".join(line))
+        ends.append(len(texts))
+    sets = [{t[i: i + 5] for i in range(max(1, len(t) - 4))} for t in texts]
+    group = np.searchsorted(ends, np.arange(len(texts)), "right")
+    similar = [(i, j) for i in range(len(texts)) for j in range(i) if group[i] == group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    a, b = fuzzy_lines.linked_lines(pa.array(texts), np.array(ends))
+    links = [(max(x), min(x)) for x in zip(a.tolist(), b.tolist())]
+    assert set(links) <= set(similar)
+    assert components(len(texts), links) == components(len(texts), similar)
 
 
 def test_flow_repeats_nothing_while_text_is_left():

@@ -107,12 +107,24 @@ def band_keys(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return mixed(keys), filled.reshape(-1, _SLOTS)
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """Four bits of each slot of each line's signature."""
+    nibbles = (mixed(signature) >> np.uint64(60)) << (np.arange(_SLOTS, dtype=np.uint64) % np.uint64(16) * np.uint64(4))
+    return np.bitwise_or.reduce(nibbles.reshape(len(signature), len(SKETCH), 16), axis=2)
+
+
+def agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether two lines' sketches have enough slots in common for the lines to be similar."""
+    apart = a ^ b
+    apart |= apart >> np.uint64(2)
+    apart |= apart >> np.uint64(1)
+    return _SLOTS - np.bitwise_count(apart & np.uint64(0x1111111111111111)).sum(1, dtype=np.int64) >= AGREEING
+
+
 def packed(keys: np.ndarray, signature: np.ndarray) -> dict[str, pa.Array]:
     """Band keys, without the last 16 bits of each, and sketches as long columns, which Spark can group by hash."""
     cut = np.ascontiguousarray(keys.view(np.uint8).reshape(len(keys), BANDS, 8)[:, :, 8 - _KEY_BYTES:]).reshape(len(keys), BANDS * _KEY_BYTES)
-    nibbles = (mixed(signature) >> np.uint64(60)) << (np.arange(_SLOTS, dtype=np.uint64) % np.uint64(16) * np.uint64(4))
-    sketch = np.bitwise_or.reduce(nibbles.reshape(len(keys), len(SKETCH), 16), axis=2)
-    longs = np.concatenate([cut.view(np.int64).reshape(len(keys), len(KEYS)), sketch.view(np.int64)], axis=1)
+    longs = np.concatenate([cut.view(np.int64).reshape(len(keys), len(KEYS)), sketches(signature).view(np.int64)], axis=1)
     return {name: pa.array(np.ascontiguousarray(longs[:, i])) for i, name in enumerate(KEYS + SKETCH)}
 
 
@@ -124,21 +136,17 @@ def unpacked(batch: pa.RecordBatch) -> np.ndarray:
     return keys.view(np.uint64).reshape(-1)
 
 
-def possible_groups(sketches: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def possible_groups(sketch: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The first line that each line may be connected to.
 
     ``ends`` has the end of each line's group. Lines whose sketches agree in too few
     slots are not similar and need no exact comparison.
     """
-    ones = np.uint64(0x1111111111111111)
     root, here, step = np.arange(len(ends)), np.arange(len(ends)), 0
     while len(here):
         step += 1
         here = here[here + step < ends[here]]
-        apart = sketches[here] ^ sketches[here + step]
-        apart |= apart >> np.uint64(2)
-        apart |= apart >> np.uint64(1)
-        close = here[_SLOTS - np.bitwise_count(apart & ones).sum(1, dtype=np.int64) >= AGREEING]
+        close = here[agree(sketch[here], sketch[here + step])]
         a, b = root[close], root[close + step]
         while (a != b).any():
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -158,11 +166,13 @@ def linked_lines(texts: pa.Array, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     none = np.zeros(0, np.int64)
     lines = Lines(none, none, offsets[:-1], offsets[1:], none, none, prefix_hashes(data), data)
     hashes, first = shingles(lines, np.arange(len(texts)))
-    owner = np.repeat(np.arange(len(texts)), np.diff(first, append=len(hashes)))
-    order = np.lexsort((hashes, owner))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(owner) != 0)
-    hashes, owner = hashes[order][new], owner[new]
+    sketch = sketches(band_keys(hashes, first)[1])
+    # The line's number takes the place of the last bits, so that one sort puts each line's different shingles together.
+    bits = np.uint64(64 - len(texts).bit_length())
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(first, append=len(hashes)))
+    hashes = np.sort(owner << bits | hashes >> np.uint64(64) - bits)
+    hashes = hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
+    owner, hashes = (hashes >> bits).view(np.int64), hashes & (np.uint64(1) << bits) - np.uint64(1)
     size = np.bincount(owner, minlength=len(texts))
     start = np.cumsum(size) - size
 
@@ -180,14 +190,17 @@ def linked_lines(texts: pa.Array, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         others = live[left[live]]
         heads = np.zeros(len(ends), np.int64)
         heads[group[head]] = head
+        mine = heads[group[others]]
+        # Short lines have too few shingles for a sketch, and are quick to compare.
+        possible = agree(sketch[others], sketch[mine]) | (size[others] < _SLOTS)
+        others, mine = others[possible], mine[possible]
+        head = np.unique(mine)
         if len(others):
             span = lambda rows: np.arange(size[rows].sum()) + np.repeat(start[rows] - np.cumsum(size[rows]) + size[rows], size[rows])
-            salt = lambda rows: np.repeat(mixed(group[rows].astype(np.uint64) + np.uint64(1)), size[rows])
-            known = np.sort(hashes[span(head)] ^ salt(head))
-            asked = hashes[span(others)] ^ salt(others)
+            marked = lambda rows: np.repeat(group[rows].astype(np.uint64) << bits, size[rows]) | hashes[span(rows)]
+            known, asked = marked(head), marked(others)  # the heads stand in the order of their groups, so theirs are sorted
             hit = known[np.minimum(np.searchsorted(known, asked), len(known) - 1)] == asked
             shared = np.add.reduceat(hit, np.cumsum(size[others]) - size[others], dtype=np.int64)
-            mine = heads[group[others]]
             similar = shared >= SIMILAR * (size[others] + size[mine] - shared) - 1e-9
             found.append(np.stack([mine[similar], others[similar]]))
             waiting[others[similar]], left[others[similar]] = True, False

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from chipreg.llm.shared import as_long, connected_components, key_filter, may_hold, saved, small_side
+from chipreg.llm.shared import as_long, connected_components, key_filter, may_hold, parted, saved, small_side
 from chipreg.llm.words import STEP_BYTES, mixed, prefix_hashes, span_hashes, steps, text_bytes
 
 #: Characters of a shingle, and the least similarity of linked lines.
@@ -335,16 +335,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     # Only documents that may lose lines meet the places; the others stay where they are.
     removed = saved(removed)
-    losing = key_filter(removed.select(F.xxhash64("doc_id")))
-
-    def sieve(wanted: bool) -> DataFrame:
-        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                may = may_hold(losing.value, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
-                yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(may == wanted))
-
-        return docs.select("*", F.xxhash64("doc_id")).mapInArrow(part, docs.schema)
-
-    joined = sieve(True).join(removed, "doc_id", "left").select(*docs.columns, "_places")
+    may, cannot = parted(docs, removed)
+    joined = may.join(removed, "doc_id", "left").select(*docs.columns, "_places")
     changed = joined.mapInArrow(cut, StructType([*docs.schema, StructField("removed_lines", IntegerType())]))
-    return changed.unionByName(sieve(False).withColumn("removed_lines", F.lit(0)))
+    return changed.unionByName(cannot.withColumn("removed_lines", F.lit(0)))

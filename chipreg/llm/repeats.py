@@ -2,33 +2,51 @@
 
 As in relative Lempel-Ziv compression, each document is written as factors:
 stretches that also stand in the reference, here everything earlier in the
-corpus. The reference is indexed by blocks of ``window`` words. Factors at least
-that long are removed. A block across the border of two factors may also have
-been seen before, so each is looked up by itself.
-
-Only blocks that can repeat are looked up. Of the short runs of words in a block,
-the one with the smallest hash stands for the block; equal blocks have equal
-ones. A block whose run comes once in the corpus is skipped.
+corpus. The reference is indexed by blocks of ``window`` words, each with the first
+place where it stands. A factor begins at the first block with an earlier place and
+goes on greedily for as long as that place's text does; the next factor begins where
+it ends. A block across the border of two factors may have been seen before too,
+so each is looked up by itself.
+
+To look up fewer blocks, they are taken together. Of the short runs of words in a
+block, the one with the smallest hash is its mark. Neighbouring blocks share a mark
+and form a stretch; equal blocks have equal marks in the same place. A mark that
+comes once in the corpus needs no lookup. Where all stretches of a mark are equal,
+whole stretches are looked up, and else their single blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chipreg.llm.shared import as_long, key_filter, may_hold
-from chipreg.llm.words import mixed, run_hashes, split_words, steps, text_bytes, word_hashes
+from chipreg.llm.shared import as_long, key_filter, may_hold, parted, saved
+from chipreg.llm.words import joint_hashes, run_hashes, split_words, steps, text_bytes, word_hashes
 
-#: Words of the runs that stand for a block.
+#: Words of the runs that mark a block.
 RUN = 8
 
 
-def _marks(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each block of ``window`` words, the smallest hash of its runs and where the first such run starts."""
+class Stretches(NamedTuple):
+    """Neighbouring blocks with one mark: the mark, the row, the first word of the first block, and how many blocks."""
+
+    mark: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+    #: Hashes of all words of the batch, and the place of each row's first word.
+    words: np.ndarray
+    first: np.ndarray
+
+
+def marked_stretches(batch: pa.RecordBatch, window: int) -> Stretches:
+    words = split_words(*text_bytes(batch.column("text")))
+    hashes = word_hashes(words)
     size = min(RUN, window)
     low, width, have = run_hashes(hashes, size), window - size + 1, 1
     place = np.arange(len(low))
@@ -37,97 +55,118 @@ def _marks(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
         right = low[step:] < low[:-step]
         low, place = np.where(right, low[step:], low[:-step]), np.where(right, place[step:], place[:-step])
         have += step
-    return low, place
-
-
-def _blocks(batch: pa.RecordBatch, window: int):
-    words = split_words(*text_bytes(batch.column("text")))
-    hashes = word_hashes(words)
-    low, place = _marks(hashes, window)
-    inside = words.row[: len(low)] == words.row[window - 1:][: len(low)]
-    return words, hashes, low, place, inside
+    blocks = np.flatnonzero(words.row[: len(low)] == words.row[window - 1:][: len(low)])
+    new = np.flatnonzero(np.diff(place[blocks], prepend=-1))
+    start = blocks[new]
+    return Stretches(low[start], words.row[start], start, np.diff(new, append=len(blocks)), hashes, words.first)
 
 
 def repeated_blocks(docs: DataFrame, window: int) -> DataFrame:
-    """First word (from 0) of each block whose words also stand earlier: ``doc_id, at``.
+    """Blocks whose words also stand earlier, and the first place where they do.
 
-    A block has stood earlier if it starts in a document with a smaller doc_id, or
-    earlier in the same document.
+    Columns: ``doc_id, at`` (first word, from 0), ``n`` (so many blocks from there on)
+    and ``source_id, source_at``. Earlier is a smaller doc_id, or an earlier start in
+    the same document. A text that comes again under the same id is not a repeat.
     """
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in steps(batches, "text"):
-            _, _, found, place, inside = _blocks(batch, window)
-            yield pa.record_batch({"mark": as_long(found[inside][np.diff(place[inside], prepend=-1) != 0])})
-
     docs = docs.select("doc_id", "text")
-    common = docs.mapInArrow(marks, "mark long").groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    known = key_filter(common)
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
-            words, hashes, found, _, inside = _blocks(batch, window)
-            place = np.flatnonzero(inside & may_hold(known.value, found))
-            keys = run_hashes(hashes, window)[place]
-            row = words.row[place]
-            ids = np.asarray(batch.column("doc_id"))[row]
-            at = place - words.first[row]
-            # Of equal blocks in this batch only the first has to meet the rest of the corpus.
-            order = np.lexsort((at, ids, keys))
-            later = np.zeros(len(order), bool)
-            later[order[1:]] = keys[order][1:] == keys[order][:-1]
-            keys = np.where(later, mixed(keys + place.astype(np.uint64)), keys)
-            yield pa.record_batch({"key": as_long(keys), "doc_id": pa.array(ids), "at": pa.array(np.where(later, -1 - at, at))})
-
-    def earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            keys, ids, at = (batch.column(i).to_numpy() for i in range(3))
-            if not len(keys):
-                continue
-            same = np.concatenate([[last == keys[0]], keys[1:] == keys[:-1]])
-            last = keys[-1]
-            keep = same | (at < 0)
-            yield pa.record_batch({"doc_id": pa.array(ids[keep]), "at": pa.array(np.where(at < 0, -1 - at, at)[keep].astype(np.int32))})
-
-    found = docs.mapInArrow(candidates, "key long, doc_id long, at long")
-    return found.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(earlier, "doc_id long, at int")
+            found = marked_stretches(batch, window)
+            yield pa.record_batch({"mark": as_long(found.mark), "key": as_long(joint_hashes(found.words, found.start, found.start + found.count + window - 1))})
 
+    common = saved(
+        docs.mapInArrow(marks, "mark long, key long").groupBy("mark").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+        .where("n > 1").select("mark", (F.col("low") != F.col("high")).alias("varied"))
+    )
+    known, varied = key_filter(common.select("mark")), key_filter(common.where("varied").select("mark"))
 
-def factors(at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end, in words, of the stretches that sorted repeated blocks cover."""
-    if not len(at):
-        return at, at
-    new = np.concatenate([[True], at[1:] > at[:-1] + window])
-    return at[new], at[np.concatenate([new[1:], [True]])] + window
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches, "text"):
+            found = marked_stretches(batch, window)
+            again = np.flatnonzero(may_hold(known.value, found.mark))
+            single = may_hold(varied.value, found.mark[again])
+            # A stretch becomes as many pieces as it has blocks, or one piece.
+            parts = np.where(single, found.count[again], 1)
+            offset = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            start, row = np.repeat(found.start[again], parts) + offset, np.repeat(found.row[again], parts)
+            count = np.repeat(np.where(single, 1, found.count[again]), parts)
+            yield pa.record_batch({
+                "key": as_long(joint_hashes(found.words, start, start + count + window - 1)), "doc_id": batch.column("doc_id").take(pa.array(row)),
+                "at": pa.array((start - found.first[row]).astype(np.int32)), "n": pa.array(count.astype(np.int32)),
+            })
+
+    found = saved(docs.mapInArrow(pieces, "key long, doc_id long, at int, n int"))
+    # The first place of each key is found before the shuffle as far as possible, so that a frequent passage is no hot key.
+    place = F.struct("doc_id", "at")
+    first = found.groupBy("key").agg(F.min(place).alias("source"), F.count("*").alias("times")).where("times > 1").select("key", "source")
+    return found.join(first, "key").where(place != F.col("source")).select("doc_id", "at", "n", F.col("source.doc_id").alias("source_id"), F.col("source.at").alias("source_at"))
+
+
+class Factors(NamedTuple):
+    """Factors of many documents: row, start and end in words, and the place of the same words earlier."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    source_id: np.ndarray
+    source_at: np.ndarray
+
+
+def parse(row: np.ndarray, at: np.ndarray, n: np.ndarray, source_id: np.ndarray, source_at: np.ndarray, window: int) -> Factors:
+    """Joins repeated blocks to factors, greedily from the start of each row.
+
+    A factor goes on while the next block's source follows on its own. Factors do
+    not overlap: each begins where the one before it ends, or later.
+    """
+    order = np.lexsort((at, row))
+    row, at, n, source_id, source_at = (x[order] for x in (row, at, n, source_id, source_at))
+    follows = (np.diff(row) == 0) & (at[1:] == (at + n)[:-1]) & (np.diff(source_id) == 0) & (np.diff(source_at - at) == 0)
+    begins = np.flatnonzero(np.concatenate([np.ones(min(1, len(row)), bool), ~follows]))
+    lasts = np.append(begins[1:], len(row))[: len(begins)] - 1
+    row, start, end = row[begins], at[begins], (at + n)[lasts] + window - 1
+    before = np.where(np.diff(row, prepend=-1) == 0, np.roll(end, 1), 0)
+    cut = np.maximum(start, before)
+    return Factors(row, cut, end, source_id[begins], source_at[begins] + cut - start)
 
 
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Cuts every stretch of at least ``window`` words that stands earlier in the corpus.
 
     Columns: ``doc_id, n_words, n_removed, kept`` (the other words, joined by one
-    space) and ``factors`` (start and end of each stretch, in words from 0). What
-    repeats is judged on the given texts, not on what is left of them. Null and
-    empty texts have no words. Ids should be unique; rows that share one lose
-    the union of their stretches.
+    space) and ``factors``: start and end of each factor, in words from 0, and the document
+    and word where its source starts. What repeats is judged on the given texts, not
+    on what is left of them. Null and empty texts have no words. Ids should be unique;
+    rows that share one lose the union of their stretches.
     """
-    repeated = repeated_blocks(docs, window).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    found = F.collect_list(F.struct("at", "n", "source_id", "source_at"))
+    repeated = saved(repeated_blocks(docs, window).groupBy("doc_id").agg(found.alias("found")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, places in zip(batch.column("text"), batch.column("at")):
+            lists = batch.column("found")
+            at, n, source_id, source_at = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
+            count = lists.value_lengths().fill_null(0).to_numpy()
+            parsed = parse(np.repeat(np.arange(batch.num_rows), count), at, n, source_id, source_at, window)
+            edge = np.searchsorted(parsed.row, np.arange(batch.num_rows + 1))
+            starts, ends = parsed.start.tolist(), parsed.end.tolist()
+            sizes, texts = [], []
+            for text, low, high in zip(batch.column("text"), edge.tolist(), edge[1:].tolist()):
                 words = text.as_buffer().to_pybytes().split() if text.is_valid else []
-                starts, ends = factors(np.unique(np.asarray(places.values, np.int64)) if places.is_valid else np.zeros(0, np.int64), window)
                 kept, done = [], 0
-                for a, b in zip(starts.tolist(), ends.tolist()):
-                    kept += words[done:a]
-                    done = b
+                for i in range(low, high):
+                    kept += words[done:starts[i]]
+                    done = ends[i]
                 kept += words[done:]
-                rows.append((len(words), len(words) - len(kept), b" ".join(kept), np.stack([starts, ends], axis=1).tolist()))
-            n, removed, kept, spans = zip(*rows) if rows else [()] * 4
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(n, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
-                                   "kept": pa.array(kept, pa.binary()).cast(pa.string()), "factors": pa.array(spans, pa.list_(pa.list_(pa.int64())))})
-
-    return docs.select("doc_id", "text").join(repeated, "doc_id", "left").select("doc_id", "text", "at").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept string, factors array<array<long>>"
-    )
+                sizes.append((len(words), len(words) - len(kept)))
+                texts.append(b" ".join(kept))
+            sizes = np.array(sizes, np.int64).reshape(-1, 2)
+            factors = pa.StructArray.from_arrays([pa.array(x) for x in parsed[1:]], ["start", "end", "source_id", "source_at"])
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(sizes[:, 0]), "n_removed": pa.array(sizes[:, 1]),
+                                   "kept": pa.array(texts, pa.binary()).cast(pa.string()), "factors": pa.ListArray.from_arrays(pa.array(edge, pa.int32()), factors)})
+
+    # Only documents that may have repeats are shuffled to meet them.
+    may, cannot = parted(docs.select("doc_id", "text"), repeated)
+    nothing = F.lit(None).cast(repeated.schema["found"].dataType)
+    texts = may.join(repeated, "doc_id", "left").select("doc_id", "text", "found").unionByName(cannot.withColumn("found", nothing))
+    return texts.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string, factors array<struct<start: long, end: long, source_id: long, source_at: long>>")

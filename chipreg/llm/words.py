@@ -117,3 +117,11 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for i in range(length if count else 0):
         out = out * np.uint64(0xD6E8FEB86659FD93) + hashes[i: i + count]
     return mixed(out)
+
+
+def joint_hashes(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each span of words, from the hashes of its words."""
+    size = 1 << max(18, int(len(hashes)).bit_length())
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers(_BASE, size)[: len(hashes)], out=sums[1:])
+    return span_hashes(sums, start, end)

@@ -49,6 +49,29 @@ def test_repeated_passages_match_brute_force(docs):
     assert got == expected
 
 
+def test_factors_cover_what_goes_and_name_an_earlier_place_of_the_same_words(spark, docs):
+    # Made-up texts: one joins the parts of two others, and one repeats its own words.
+    rng = random.Random(21)
+    a, b, c = (made_up_text(rng, 50) for _ in range(3))
+    more = [(50, a), (51, b), (52, f"{a} {b}"), (53, f"{c} x {c}"), (54, f"{a[:150]} {a[:150]} {c}")]
+    docs = docs.unionByName(spark.createDataFrame([(i, t, "en", "s", 0, 1) for i, t in more], DOCS))
+    words = {r.doc_id: (r.text or "").split() for r in docs.collect()}
+    found = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
+    for i, row in found.items():
+        assert sum(f.end - f.start for f in row.factors) == row.n_removed
+        for f in row.factors:
+            assert (f.source_id, f.source_at) < (i, f.start)
+            assert words[f.source_id][f.source_at: f.source_at + f.end - f.start] == words[i][f.start: f.end]
+    assert [tuple(f) for f in found[52].factors] == [(0, 50, 50, 0), (50, 100, 51, 0)]
+    assert [tuple(f) for f in found[53].factors] == [(51, 101, 53, 0)]
+
+
+def test_a_row_delivered_twice_is_no_repeat_of_itself(spark):
+    text = made_up_text(random.Random(22), 40)
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_removed) for r in repeats.without_repeats(rows).collect()) == [(1, 0), (1, 0), (2, 40)]
+
+
 def test_fingerprint_groups_match_all_pairs(docs):
     rows = sorted(simhash.near_duplicates(docs).collect())
     prints = [int(r.fingerprint, 16) for r in rows]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from chipreg.llm.shared import as_long, connected_components, key_filter, may_hold, parted, saved, small_side
+from chipreg.llm.shared import as_long, connected_components, key_filter, may_hold, saved, sieve, small_side
 from chipreg.llm.words import STEP_BYTES, mixed, prefix_hashes, span_hashes, steps, text_bytes
 
 #: Characters of a shingle, and the least similarity of linked lines.
@@ -335,7 +335,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     # Only documents that may lose lines meet the places; the others stay where they are.
     removed = saved(removed)
-    may, cannot = parted(docs, removed)
+    losing, keyed = key_filter(removed.select(F.xxhash64("doc_id"))), docs.select("*", F.xxhash64("doc_id"))
+    may = keyed.mapInArrow(lambda batches: sieve(batches, losing, True), docs.schema)
+    cannot = keyed.mapInArrow(lambda batches: sieve(batches, losing, False), docs.schema)
     joined = may.join(removed, "doc_id", "left").select(*docs.columns, "_places")
     changed = joined.mapInArrow(cut, StructType([*docs.schema, StructField("removed_lines", IntegerType())]))
     return changed.unionByName(cannot.withColumn("removed_lines", F.lit(0)))

@@ -25,11 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chipreg.llm.shared import as_long, key_filter, may_hold, parted, saved
+from chipreg.llm.shared import as_long, key_filter, may_hold, saved, sieve
 from chipreg.llm.words import joint_hashes, run_hashes, split_words, steps, text_bytes, word_hashes
 
 #: Words of the runs that mark a block.
 RUN = 8
+#: A piece's place is one number, which is short to write: its first word, and in the last bits how many blocks it has.
+_COUNT_BITS = 24
+#: Marks are written without their last bits. Different marks that become equal cost a few more lookups, and no repeats.
+_CUT = np.uint64(16)
 
 
 class Stretches(NamedTuple):
@@ -64,8 +68,8 @@ def marked_stretches(batch: pa.RecordBatch, window: int) -> Stretches:
 def repeated_blocks(docs: DataFrame, window: int) -> DataFrame:
     """Blocks whose words also stand earlier, and the first place where they do.
 
-    Columns: ``doc_id, at`` (first word, from 0), ``n`` (so many blocks from there on)
-    and ``source_id, source_at``. Earlier is a smaller doc_id, or an earlier start in
+    Columns: ``doc_id, place`` (the first word, from 0, and the number of blocks from
+    there on) and ``source_id, source_place``. Earlier is a smaller doc_id, or an earlier start in
     the same document. A text that comes again under the same id is not a repeat.
     """
     docs = docs.select("doc_id", "text")
@@ -73,7 +77,7 @@ def repeated_blocks(docs: DataFrame, window: int) -> DataFrame:
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             found = marked_stretches(batch, window)
-            yield pa.record_batch({"mark": as_long(found.mark), "key": as_long(joint_hashes(found.words, found.start, found.start + found.count + window - 1))})
+            yield pa.record_batch({"mark": as_long(found.mark >> _CUT << _CUT), "key": as_long(joint_hashes(found.words, found.start, found.start + found.count + window - 1))})
 
     common = saved(
         docs.mapInArrow(marks, "mark long, key long").groupBy("mark").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
@@ -93,14 +97,14 @@ def repeated_blocks(docs: DataFrame, window: int) -> DataFrame:
             count = np.repeat(np.where(single, 1, found.count[again]), parts)
             yield pa.record_batch({
                 "key": as_long(joint_hashes(found.words, start, start + count + window - 1)), "doc_id": batch.column("doc_id").take(pa.array(row)),
-                "at": pa.array((start - found.first[row]).astype(np.int32)), "n": pa.array(count.astype(np.int32)),
+                "place": pa.array(start - found.first[row] << _COUNT_BITS | count),
             })
 
-    found = saved(docs.mapInArrow(pieces, "key long, doc_id long, at int, n int"))
+    found = saved(docs.mapInArrow(pieces, "key long, doc_id long, place long"))
     # The first place of each key is found before the shuffle as far as possible, so that a frequent passage is no hot key.
-    place = F.struct("doc_id", "at")
-    first = found.groupBy("key").agg(F.min(place).alias("source"), F.count("*").alias("times")).where("times > 1").select("key", "source")
-    return found.join(first, "key").where(place != F.col("source")).select("doc_id", "at", "n", F.col("source.doc_id").alias("source_id"), F.col("source.at").alias("source_at"))
+    piece = F.struct("doc_id", "place")
+    first = found.groupBy("key").agg(F.min(piece).alias("source"))
+    return found.join(first, "key").where(piece != F.col("source")).select("doc_id", "place", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("source_place"))
 
 
 class Factors(NamedTuple):
@@ -139,14 +143,15 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     on what is left of them. Null and empty texts have no words. Ids should be unique;
     rows that share one lose the union of their stretches.
     """
-    found = F.collect_list(F.struct("at", "n", "source_id", "source_at"))
+    found = F.collect_list(F.struct("place", "source_id", "source_place"))
     repeated = saved(repeated_blocks(docs, window).groupBy("doc_id").agg(found.alias("found")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in steps(batches, "text"):
             lists = batch.column("found")
-            at, n, source_id, source_at = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
+            place, source_id, source_place = (x.to_numpy().astype(np.int64) for x in lists.flatten().flatten())
             count = lists.value_lengths().fill_null(0).to_numpy()
+            at, n, source_at = place >> _COUNT_BITS, place & (1 << _COUNT_BITS) - 1, source_place >> _COUNT_BITS
             parsed = parse(np.repeat(np.arange(batch.num_rows), count), at, n, source_id, source_at, window)
             edge = np.searchsorted(parsed.row, np.arange(batch.num_rows + 1))
             starts, ends = parsed.start.tolist(), parsed.end.tolist()
@@ -166,7 +171,12 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                                    "kept": pa.array(texts, pa.binary()).cast(pa.string()), "factors": pa.ListArray.from_arrays(pa.array(edge, pa.int32()), factors)})
 
     # Only documents that may have repeats are shuffled to meet them.
-    may, cannot = parted(docs.select("doc_id", "text"), repeated)
-    nothing = F.lit(None).cast(repeated.schema["found"].dataType)
-    texts = may.join(repeated, "doc_id", "left").select("doc_id", "text", "found").unionByName(cannot.withColumn("found", nothing))
-    return texts.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string, factors array<struct<start: long, end: long, source_id: long, source_at: long>>")
+    columns = "doc_id long, n_words long, n_removed long, kept string, factors array<struct<start: long, end: long, source_id: long, source_at: long>>"
+    docs, key = docs.select("doc_id", "text"), F.xxhash64("doc_id")
+    having = key_filter(repeated.select(key))
+    may = docs.select("*", key).mapInArrow(lambda batches: sieve(batches, having, True), docs.schema)
+    others = docs.select("*", F.lit(None).cast(repeated.schema["found"].dataType).alias("found"), key)
+    return (
+        may.join(repeated, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(cut, columns)
+        .unionByName(others.mapInArrow(lambda batches: cut(sieve(batches, having, False)), columns))
+    )

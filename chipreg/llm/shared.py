@@ -108,19 +108,11 @@ def may_hold(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[slot >> np.uint64(3)] >> (np.uint8(7) - (slot & np.uint64(7)).astype(np.uint8))) & 1 > 0
 
 
-def parted(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` whose doc_id may be in ``ids``, and all others, which need not be joined with it."""
-    known = key_filter(ids.select(F.xxhash64("doc_id")))
-
-    def part(wanted: bool) -> DataFrame:
-        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                may = may_hold(known.value, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
-                yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(may == wanted))
-
-        return docs.select("*", F.xxhash64("doc_id")).mapInArrow(keep, docs.schema)
-
-    return part(True), part(False)
+def sieve(batches: Iterator[pa.RecordBatch], table: Broadcast, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """Rows whose last column, a long key, may be in a key filter, or with ``wanted`` false all others; without that column."""
+    for batch in batches:
+        may = may_hold(table.value, batch.column(batch.num_columns - 1).to_numpy().view(np.uint64))
+        yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(may == wanted))
 
 
 def as_long(values: np.ndarray) -> pa.Array:

@@ -100,7 +100,7 @@ def repeated_blocks(docs: DataFrame, window: int) -> DataFrame:
                 "place": pa.array(start - found.first[row] << _COUNT_BITS | count),
             })
 
-    found = saved(docs.mapInArrow(pieces, "key long, doc_id long, place long"))
+    found = docs.mapInArrow(pieces, "key long, doc_id long, place long")  # quicker to find twice than to write
     # The first place of each key is found before the shuffle as far as possible, so that a frequent passage is no hot key.
     piece = F.struct("doc_id", "place")
     first = found.groupBy("key").agg(F.min(piece).alias("source"))

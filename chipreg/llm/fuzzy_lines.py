@@ -22,18 +22,17 @@ from chipreg.llm.words import STEP_BYTES, mixed, prefix_hashes, span_hashes, ste
 
 #: Characters of a shingle, and the least similarity of linked lines.
 SHINGLE, SIMILAR = 5, 0.8
-#: At a similarity of 0.8, 8 bands of 3 numbers miss 3 of 1000 pairs.
-BANDS, ROWS = 8, 3  # their product is at most the number of slots of a signature
-_SLOT_BITS = 5
+#: At a similarity of 0.8, 12 bands of 4 numbers miss 2 of 1000 pairs. With fewer numbers,
+#: the lines that share a band by chance soon outnumber all others as a corpus grows.
+BANDS, ROWS = 12, 4  # their product is at most the number of slots of a signature
+_SLOT_BITS = 6
 _SLOTS = 1 << _SLOT_BITS
-#: Bytes kept of a band key: few enough to write, enough to tell billions of lines apart.
-_KEY_BYTES = 6
-#: Long columns that hold a line's band keys, and those that hold its sketch: 4 bits of each slot.
-KEYS, SKETCH = [f"k{i}" for i in range(BANDS * _KEY_BYTES // 8)], [f"s{i}" for i in range(_SLOTS // 16)]
-#: Slots in which the sketches of similar lines agree at least; on average it is 26 of 32 at a similarity of 0.8.
-AGREEING = 14
+#: Long columns that hold a line's band keys, 32 bits of each. Its sketch is one more: a bit of each slot.
+KEYS = [f"k{i}" for i in range(BANDS // 2)]
+#: Slots in which the sketches of similar lines agree at least; on average it is 58 of 64 at a similarity of 0.8.
+AGREEING = 47
 #: Lines of a block. A band with more lines is cut into blocks, and each two of them are compared.
-GROUP = 256
+GROUP = 1024
 #: How far each slot of a signature steps in search of a full one; odd, so that it comes past all.
 _STRIDES = np.random.default_rng(5).integers(0, _SLOTS // 2, _SLOTS) * 2 + 1
 
@@ -108,32 +107,25 @@ def band_keys(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def sketches(signature: np.ndarray) -> np.ndarray:
-    """Four bits of each slot of each line's signature."""
-    nibbles = (mixed(signature) >> np.uint64(60)) << (np.arange(_SLOTS, dtype=np.uint64) % np.uint64(16) * np.uint64(4))
-    return np.bitwise_or.reduce(nibbles.reshape(len(signature), len(SKETCH), 16), axis=2)
+    """One bit of each slot of each line's signature."""
+    return np.packbits(mixed(signature) >> np.uint64(63) > 0, axis=1).view(np.uint64)[:, 0]
 
 
 def agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether two lines' sketches have enough slots in common for the lines to be similar."""
-    apart = a ^ b
-    apart |= apart >> np.uint64(2)
-    apart |= apart >> np.uint64(1)
-    return _SLOTS - np.bitwise_count(apart & np.uint64(0x1111111111111111)).sum(1, dtype=np.int64) >= AGREEING
+    return np.bitwise_count(a ^ b) <= _SLOTS - AGREEING
 
 
 def packed(keys: np.ndarray, signature: np.ndarray) -> dict[str, pa.Array]:
-    """Band keys, without the last 16 bits of each, and sketches as long columns, which Spark can group by hash."""
-    cut = np.ascontiguousarray(keys.view(np.uint8).reshape(len(keys), BANDS, 8)[:, :, 8 - _KEY_BYTES:]).reshape(len(keys), BANDS * _KEY_BYTES)
-    longs = np.concatenate([cut.view(np.int64).reshape(len(keys), len(KEYS)), sketches(signature).view(np.int64)], axis=1)
-    return {name: pa.array(np.ascontiguousarray(longs[:, i])) for i, name in enumerate(KEYS + SKETCH)}
+    """Half of each band key, and sketches, as long columns, which Spark can group by hash."""
+    longs = (keys >> np.uint64(32)).astype(np.uint32).view(np.int64)
+    return {name: pa.array(np.ascontiguousarray(longs[:, i])) for i, name in enumerate(KEYS)} | {"sketch": as_long(sketches(signature))}
 
 
 def unpacked(batch: pa.RecordBatch) -> np.ndarray:
-    """The band keys of all lines end to end."""
-    longs = np.stack([batch.column(name).to_numpy() for name in KEYS], axis=1)
-    keys = np.zeros((len(longs) * BANDS, 8), np.uint8)
-    keys[:, 8 - _KEY_BYTES:] = longs.view(np.uint8).reshape(-1, _KEY_BYTES)
-    return keys.view(np.uint64).reshape(-1)
+    """The bands of all lines end to end: numbers of 40 bits, at the upper end of 64."""
+    halves = np.stack([batch.column(name).to_numpy() for name in KEYS], axis=1).view(np.uint32).astype(np.uint64)
+    return (mixed(halves + (np.arange(BANDS, dtype=np.uint64) << np.uint64(32))) >> np.uint64(24) << np.uint64(24)).reshape(-1)
 
 
 def possible_groups(sketch: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -221,25 +213,37 @@ def _similar(docs: DataFrame) -> DataFrame:
 
     def all_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"band": as_long(unpacked(batch))})
-
-    longs = ", ".join(f"{c} long" for c in ["line", *KEYS, *SKETCH])
-    distinct = saved(docs.select("text").mapInArrow(signatures, longs).groupBy("line").agg(*(F.min(c).alias(c) for c in KEYS + SKETCH)))
-    sizes = saved(distinct.select(KEYS).mapInArrow(all_bands, "band long").groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+            bands = np.sort(unpacked(batch))
+            part = (bands >> np.uint64(56)).astype(np.int32)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            numbers = pa.array((bands >> np.uint64(24)).astype(np.uint32).view(np.int32))
+            yield pa.record_batch({"part": pa.array(part[starts]), "bands": pa.ListArray.from_arrays(pa.array([*starts, len(bands)], pa.int32()), numbers)})
+
+    def repeated(table: pa.Table) -> pa.Table:
+        numbers = np.sort(table["bands"].combine_chunks().flatten().to_numpy().view(np.uint32))
+        starts = np.flatnonzero(np.diff(numbers, prepend=~numbers[:1]) != 0)
+        count = np.diff(starts, append=len(numbers))
+        bands = np.uint64(table["part"][0].as_py() << 56) | numbers[starts[count > 1]].astype(np.uint64) << np.uint64(24)
+        return pa.table({"band": as_long(bands), "n": pa.array(count[count > 1])})
+
+    longs = ", ".join(f"{c} long" for c in ["line", *KEYS, "sketch"])
+    distinct = saved(docs.select("text").mapInArrow(signatures, longs).groupBy("line").agg(*(F.min(c).alias(c) for c in [*KEYS, "sketch"])))
+    # Most bands have one line. Their numbers travel many to a row, which takes half the space of a row each.
+    sizes = saved(distinct.select(KEYS).mapInArrow(all_bands, "part int, bands array<int>").groupBy("part").applyInArrow(repeated, "band long, n long"))
     shared = key_filter(sizes.select("band"))
 
     def members_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bands = unpacked(batch)
             found = np.flatnonzero(may_hold(shared.value, bands))
-            yield pa.record_batch({"band": as_long(bands[found]), **{c: batch.column(c).take(pa.array(found // BANDS)) for c in ["line", *SKETCH]}})
+            yield pa.record_batch({"band": as_long(bands[found]), **{c: batch.column(c).take(pa.array(found // BANDS)) for c in ["line", "sketch"]}})
 
     def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch.column(0)
-            line, *sketch = groups.flatten().flatten()
+            line, sketch = groups.flatten().flatten()
             count = groups.value_lengths().to_numpy()
-            root = possible_groups(np.stack([x.to_numpy() for x in sketch], axis=1).view(np.uint64), np.repeat(np.cumsum(count), count))
+            root = possible_groups(sketch.to_numpy().view(np.uint64), np.repeat(np.cumsum(count), count))
             line = line.to_numpy()
             order = np.lexsort((line, root))
             starts = np.flatnonzero(np.diff(root[order], prepend=-1))
@@ -249,12 +253,12 @@ def _similar(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"lines": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(line[order][kept]))})
 
     crowded = small_side(sizes.where(F.col("n") > GROUP).select("band", F.ceil(F.col("n") / GROUP).cast("int").alias("blocks")))
-    members = distinct.mapInArrow(members_of, ", ".join(f"{c} long" for c in ["band", "line", *SKETCH])).join(crowded, "band", "left")
+    members = distinct.mapInArrow(members_of, "band long, line long, sketch long").join(crowded, "band", "left")
     # Each line of a crowded band meets every other block, together with its own.
     members = members.withColumn("block", F.pmod(F.xxhash64("line"), F.coalesce("blocks", F.lit(1))).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block"))
     members = members.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
-    groups = members.groupBy("band", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list(F.struct("line", *SKETCH)).alias("lines"))
+    groups = members.groupBy("band", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list(F.struct("line", "sketch")).alias("lines"))
     # Similar lines share several bands, but the same lines need only one comparison.
     groups = groups.where(F.size("lines") > 1).select("lines").mapInArrow(narrowed, "lines array<long>").distinct()
     members = saved(groups.select(F.xxhash64("lines").alias("group"), F.explode("lines").alias("line")))

@@ -153,6 +153,15 @@ def test_one_changed_character_leaves_short_lines_similar():
     assert (a.tolist(), b.tolist()) == ([0], [1])
 
 
+@pytest.mark.parametrize(("shared", "least", "most"), [(178, 0.99, 1), (67, 0, 0.04)])  # of 200 shingles: similarity 0.8 and 0.2
+def test_similar_lines_share_a_band_and_others_hardly_ever(shared, least, most):
+    hashes = np.random.default_rng(3).integers(0, 2**64, (4000, 400 - shared), dtype=np.uint64)
+    a, b = hashes[:, :200].copy(), np.concatenate([hashes[:, :shared], hashes[:, 200:]], axis=1)
+    first = np.arange(4000) * 200
+    (keys, _), (others, _) = fuzzy_lines.band_keys(a.reshape(-1), first), fuzzy_lines.band_keys(b.reshape(-1), first)
+    assert least <= (keys == others).any(axis=1).mean() <= most
+
+
 def test_links_connect_exactly_the_similar_lines_of_each_group():
     rng = random.Random(15)
     texts, ends = [], []

@@ -240,17 +240,17 @@ def _similar(docs: DataFrame) -> DataFrame:
 
     def narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = batch.column(0)
+            part, groups = batch.columns
             line, sketch = groups.flatten().flatten()
             count = groups.value_lengths().to_numpy()
             root = possible_groups(sketch.to_numpy().view(np.uint64), np.repeat(np.cumsum(count), count))
             line = line.to_numpy()
             order = np.lexsort((line, root))
             starts = np.flatnonzero(np.diff(root[order], prepend=-1))
-            several = np.diff(starts, append=len(order)) > 1
-            kept = np.repeat(several, np.diff(starts, append=len(order)))
-            ends = np.concatenate([[0], np.cumsum(np.diff(starts, append=len(order))[several])])
-            yield pa.record_batch({"lines": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(line[order][kept]))})
+            size = np.diff(starts, append=len(order))
+            kept = np.repeat(size, size) > 1
+            part = part.take(pa.array(np.repeat(np.arange(len(count)), count)[order][kept]))
+            yield pa.record_batch({"part": part, "first": pa.array(np.repeat(line[order][starts], size)[kept]), "line": pa.array(line[order][kept])})
 
     crowded = small_side(sizes.where(F.col("n") > GROUP).select("band", F.ceil(F.col("n") / GROUP).cast("int").alias("blocks")))
     members = distinct.mapInArrow(members_of, "band long, line long, sketch long").join(crowded, "band", "left")
@@ -258,10 +258,11 @@ def _similar(docs: DataFrame) -> DataFrame:
     members = members.withColumn("block", F.pmod(F.xxhash64("line"), F.coalesce("blocks", F.lit(1))).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("block"))
     members = members.withColumn("other", F.explode(F.coalesce(others, F.array(F.lit(0)))))
-    groups = members.groupBy("band", F.least("block", "other"), F.greatest("block", "other")).agg(F.collect_list(F.struct("line", "sketch")).alias("lines"))
-    # Similar lines share several bands, but the same lines need only one comparison.
-    groups = groups.where(F.size("lines") > 1).select("lines").mapInArrow(narrowed, "lines array<long>").distinct()
-    members = saved(groups.select(F.xxhash64("lines").alias("group"), F.explode("lines").alias("line")))
+    members = members.withColumn("part", F.when(F.col("blocks").isNull(), 0).otherwise(F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))))
+    groups = members.groupBy("band", "part").agg(F.collect_list(F.struct("line", "sketch")).alias("lines"))
+    # Similar lines share several bands, but need only one comparison: groups with the same first line become one.
+    groups = groups.where(F.size("lines") > 1).select("part", "lines").mapInArrow(narrowed, "part long, first long, line long")
+    members = saved(groups.select(F.xxhash64("part", "first").alias("group"), "line").distinct())
     wanted = key_filter(members.select("line"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -105,6 +105,17 @@ def test_vector_links_match_all_pairs(spark):
     assert [(r.vec_id, r.n_links, r.component_id) for r in got] == [(i, int(linked[i].sum()) if i < 81 else 0, low[i]) for i in range(86)]
 
 
+def test_links_across_borders_are_found_in_whatever_direction_they_lie(spark, monkeypatch):
+    # Made-up vectors on an arc: all links lie along it, straight across the borders.
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 40)
+    angle = np.random.default_rng(4).uniform(0, np.pi, 400)
+    vectors = np.zeros((400, 64))
+    vectors[:, 3], vectors[:, 40] = np.cos(angle), np.sin(angle)
+    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert [r.n_links for r in sorted(embeddings.linked_vectors(df).collect())] == links.tolist()
+
+
 def test_small_cells_find_nearly_all_links_and_no_others(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 60)
     rng = np.random.default_rng(8)

@@ -22,9 +22,9 @@ from chipreg.llm.words import STEP_BYTES, mixed, prefix_hashes, span_hashes, ste
 
 #: Characters of a shingle, and the least similarity of linked lines.
 SHINGLE, SIMILAR = 5, 0.8
-#: At a similarity of 0.8, 12 bands of 4 numbers miss 2 of 1000 pairs. With fewer numbers,
+#: At a similarity of 0.8, 14 bands of 4 numbers miss 6 of 10,000 pairs. With fewer numbers,
 #: the lines that share a band by chance soon outnumber all others as a corpus grows.
-BANDS, ROWS = 12, 4  # their product is at most the number of slots of a signature
+BANDS, ROWS = 14, 4  # their product is at most the number of slots of a signature
 _SLOT_BITS = 6
 _SLOTS = 1 << _SLOT_BITS
 #: Long columns that hold a line's band keys, 32 bits of each. Its sketch is one more: a bit of each slot.

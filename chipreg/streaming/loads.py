@@ -5,8 +5,8 @@ feed merge.
   means earlier arrival (``recibido_en``, then ``fila``): a key clashing with
   the registry or with a row accepted by an earlier batch (or earlier in the
   same batch) is rejected, and new ids continue from the highest id so far in
-  arrival order. Spark keeps the ``fila``s seen and the keys claimed as state, so
-  no micro-batch reads what earlier ones wrote.
+  arrival order. Spark's streaming deduplication keeps the ``fila``s seen and the
+  keys claimed as state, so no micro-batch reads what earlier ones wrote.
 * The audit log writes two rows per distinct attempt; the log id is derived
   from the attempt id (``2 * attempt_id + seq - 1``), unique without state.
 * The change feed keeps the winning change per chip and column; since the
@@ -16,12 +16,10 @@ feed merge.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chipreg.functions.dates import as_date
 from chipreg.functions.text import fold
@@ -33,7 +31,6 @@ from chipreg.plans.intake import (
     CHIP_COLUMNS, PET_COLUMNS, chip_row_rules, clash_rows, pet_row_rules, registry_table_path, split_chip_batch,
     split_pet_batch,
 )
-from chipreg.sources.schemas import TABLES
 from chipreg.sources.tables import Tables, stream_table
 from chipreg.sources.warehouse import checkpoint_root, job_dir, run_key, write_table
 from chipreg.streaming.runner import BATCH_COLUMN, read_batches, run_until_caught_up, write_batch
@@ -41,32 +38,13 @@ from chipreg.streaming.runner import BATCH_COLUMN, read_batches, run_until_caugh
 ARRIVAL = ["recibido_en", "fila"]
 
 
-#: How a row's columns travel through the state function.
-AS_TEXT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+def _with_new_keys(stream: DataFrame, key: Column, valid: Column) -> DataFrame:
+    """The stream's rows, each ``fila`` once, and below them one row for each key that
+    no earlier micro-batch has claimed: it holds the key as ``_nueva`` and nothing else.
 
-
-def _first_claim(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Lets the earliest row claim the key, unless an earlier micro-batch's row has it."""
-    found = pd.concat(rows).sort_values(["llegada", "fila"])
-    late = pd.Series(True, found.index)
-    if not state.exists:
-        late.iloc[0] = False
-        if found["reclama"].iloc[0]:
-            state.update((True,))
-    yield pd.DataFrame({"registro": found["registro"], "tarde": late})
-
-
-def _with_claims(rows: DataFrame, key: Column, valid: Column) -> DataFrame:
-    """Marks in ``tarde`` the rows whose key an earlier row has claimed.
-
-    Only valid rows with a key claim it. The others go under a name of their own,
-    so that they neither meet in one group nor leave anything in the state."""
-    claims = valid & key.isNotNull()
-    name = F.when(claims, F.concat(F.lit("k"), key.cast("string"))).otherwise(F.concat(F.lit("f"), F.col("fila").cast("string")))
-    sent = rows.select(name.alias("clave"), claims.alias("reclama"), "fila", F.unix_micros("recibido_en").alias("llegada"),
-                       F.to_json(F.struct("*"), AS_TEXT).alias("registro"))
-    return sent.groupBy("clave").applyInPandasWithState(
-        _first_claim, "registro string, tarde boolean", "tomada boolean", "append", GroupStateTimeout.NoTimeout)
+    Valid rows with a key claim it. Spark's deduplication keeps the keys as its state."""
+    claimed = stream.where(valid).select(key.alias("_nueva")).where("_nueva is not null").dropDuplicates(["_nueva"])
+    return stream.dropDuplicates(["fila"]).unionByName(claimed, allowMissingColumns=True)
 
 
 def _valid(rules: list[tuple[str, str, int, Column]]) -> Column:
@@ -89,18 +67,20 @@ def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, sou
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Written once: each step below reads this micro-batch several times.
-        write_batch(batch.select(F.from_json("registro", TABLES[source], AS_TEXT).alias("r"), "tarde").select("r.*", "tarde"), checked_path, batch_id)
-        rows = read_batches(spark, checked_path, only=batch_id)
-        if rows is None:
+        write_batch(batch, checked_path, batch_id)
+        checked = read_batches(spark, checked_path, only=batch_id)
+        if checked is None:
             return
-        rows = rows.withColumn("_arrival", F.struct(*ARRIVAL))
+        new_keys = checked.select(F.col("_nueva").alias("_key")).where("_key is not null")
+        rows = checked.where("fila is not null").drop("_nueva").withColumn("_arrival", F.struct(*ARRIVAL))
         fresh, rejected = split(rows)
-        accepted = fresh.where(~F.col("tarde"))
-        rejected = rejected.unionByName(clash_rows(fresh.where("tarde"), key_name, "batch"))
+        keyed = fresh.withColumn("_key", key).where("_key is not null")
+        accepted = fresh.where(key.isNull()).unionByName(keyed.join(new_keys, "_key", "left_semi").drop("_key"))
+        rejected = rejected.unionByName(clash_rows(keyed.join(new_keys, "_key", "left_anti"), key_name, "batch"))
         before = read_batches(spark, last_id_path, only=batch_id - 1)
         last = registry_max if before is None else before.first()["id"]
         numbered = dense_number(accepted.drop("_arrival"), ARRIVAL, "id", start=last + 1)
-        write_batch(rejected.join(rows.drop("_arrival", "tarde"), "fila"), f"{root}/quarantine", batch_id)
+        write_batch(rejected.join(rows.drop("_arrival"), "fila"), f"{root}/quarantine", batch_id)
         write_batch(numbered.select("fila", "id", *columns, "recibido_en"), accepted_path, batch_id)
         written = read_batches(spark, accepted_path, only=batch_id)
         if written is not None:
@@ -108,8 +88,8 @@ def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, sou
             last = written.agg(F.greatest(F.max("id"), F.lit(last))).first()[0]
         write_batch(spark.range(1).select(F.lit(last).alias("id")), last_id_path, batch_id)
 
-    stream = stream_table(spark, base_dir, source, max_files_per_trigger).dropDuplicates(["fila"])
-    run_until_caught_up(_with_claims(stream, key, valid), spark, job, (base_dir, as_of), sink)
+    stream = stream_table(spark, base_dir, source, max_files_per_trigger)
+    run_until_caught_up(_with_new_keys(stream, key, valid), spark, job, (base_dir, as_of), sink)
     done = read_batches(spark, accepted_path)
     if done is None:
         return spark.createDataFrame([], target.schema).select(

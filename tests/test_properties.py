@@ -157,3 +157,12 @@ def test_intake_that_arrives_in_parts_loads_like_one_delivery(spark, sf, scratch
     for name in ("microchip", "mascota", source):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet/*.parquet')")
     assert compare(loaded, con, sql) is None
+
+
+@pytest.mark.parametrize("job", [loads.pet_intake_stream_load])
+def test_stream_loads_keep_claimed_keys_without_python(spark, make_tables, monkeypatch, job):
+    streams = []
+    monkeypatch.setattr(loads, "run_until_caught_up", lambda stream, *rest: streams.append(stream))
+    job(spark, make_tables())
+    plan = streams[0]._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in plan and "Pandas" not in plan and "Python" not in plan

@@ -159,7 +159,7 @@ def test_intake_that_arrives_in_parts_loads_like_one_delivery(spark, sf, scratch
     assert compare(loaded, con, sql) is None
 
 
-@pytest.mark.parametrize("job", [loads.pet_intake_stream_load])
+@pytest.mark.parametrize("job", [loads.chip_intake_stream_load, loads.pet_intake_stream_load])
 def test_stream_loads_keep_claimed_keys_without_python(spark, make_tables, monkeypatch, job):
     streams = []
     monkeypatch.setattr(loads, "run_until_caught_up", lambda stream, *rest: streams.append(stream))

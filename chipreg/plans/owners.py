@@ -142,17 +142,20 @@ FROM o WHERE t != '' QUALIFY count(*) OVER (PARTITION BY t) > 1
 def owner_typo_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of owners whose names differ by one inserted, deleted or replaced character.
 
-    Names with one place masked meet where a character was replaced; a name with
-    one character left out meets the shorter name. Only such pairs are compared.
+    Such names become equal when each loses at most one character. What is left of a
+    name meets by its hash, with a hash for the name, and only the names of pairs found are compared.
     """
-    names = _owners(Tables(spark, base_dir)).groupBy("_tight").agg(F.min("duenio").alias("duenio"))
-    without = lambda mask: F.explode(F.transform(F.sequence(F.lit(1), F.length("_tight")), lambda i: F.xxhash64(F.concat(
-        F.col("_tight").substr(F.lit(1), i - 1), F.lit(mask), F.col("_tight").substr(i + 1, F.length("_tight"))))))
-    side = lambda key, n: names.select(key.alias("_key"), F.col("_tight").alias(f"_t{n}"), F.col("duenio").alias(f"_d{n}"))
-    replaced = side(without("\0"), 1).join(side(without("\0"), 2), "_key").where("_t1 < _t2")
-    shorter = side(without(""), 1).join(side(F.xxhash64("_tight"), 2), "_key")
-    return (replaced.unionByName(shorter).where(F.levenshtein("_t1", "_t2") == 1)
-            .select(F.least("_d1", "_d2").alias("duenio_a"), F.greatest("_d1", "_d2").alias("duenio_b")).distinct())
+    # Both uses below need every column of ``names``, so Spark computes them once.
+    names = _owners(Tables(spark, base_dir)).groupBy("_tight").agg(F.min("duenio").alias("duenio")).where("duenio is not null")
+    rest = F.transform(F.sequence(F.lit(1), F.length("_tight")), lambda i: F.xxhash64(F.concat(
+        F.col("_tight").substr(F.lit(1), i - 1), F.col("_tight").substr(i + 1, F.length("_tight")))))
+    keys = names.select(F.xxhash64("_tight").alias("_name"), F.explode(F.array_distinct(F.array_append(rest, F.xxhash64("_tight")))).alias("_key"))
+    side = lambda df, n: df.select(*[F.col(c).alias(f"{c}{n}" if c != "_key" else c) for c in df.columns])
+    met = side(keys, 1).join(side(keys, 2), "_key").where("_name1 < _name2").select("_name1", "_name2").distinct()
+    named = names.select(F.xxhash64("_tight").alias("_name"), "_tight", "duenio")
+    pairs = met.join(side(named, 1), "_name1").join(side(named, 2), "_name2")
+    return (pairs.where(F.levenshtein("_tight1", "_tight2") == 1)
+            .select(F.least("duenio1", "duenio2").alias("duenio_a"), F.greatest("duenio1", "duenio2").alias("duenio_b")).distinct())
 
 
 OWNER_TYPO_PAIRS_SQL = f"""

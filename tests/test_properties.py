@@ -166,3 +166,14 @@ def test_stream_loads_keep_claimed_keys_without_python(spark, make_tables, monke
     job(spark, make_tables())
     plan = streams[0]._jdf.queryExecution().analyzed().toString()
     assert "Deduplicate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_typo_search_moves_hashes_in_place_of_names(spark, make_tables):
+    from chipreg.plans.owners import owner_typo_pairs
+
+    names = ["Anna Paz", "Ana Paz", "Ana Pas", "Aan Paz", "ana-pax"]
+    folder = make_tables(visitas=[(i, name, None, None) for i, name in enumerate(names)])
+    pairs = owner_typo_pairs(spark, folder)
+    assert sorted(map(tuple, pairs.collect())) == [("Ana Pas", "Ana Paz"), ("Ana Pas", "ana-pax"), ("Ana Paz", "Anna Paz"), ("Ana Paz", "ana-pax")]
+    exploded = [line.split("], false, [")[0].rsplit("[", 1)[1] for line in _plan(pairs).splitlines() if "Generate explode" in line]
+    assert exploded and not any("duenio" in kept for kept in exploded)

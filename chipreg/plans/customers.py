@@ -114,12 +114,14 @@ def owner_merge_apply(spark: SparkSession, base_dir: str, pairs: DataFrame) -> D
     named = named.select("duenio", "count", person.alias("person"))
     final = named.groupBy("person").agg(F.min(F.struct(-F.col("count"), "duenio")).alias("_most"))
     out = job_dir(spark, "owner_merge_apply", base_dir)
-    names = write_table(named.join(final, "person").select("duenio", F.col("_most.duenio").alias("duenio_final")), f"{out}/nombres")
+    names = write_table(named.join(final, "person").select("duenio", F.col("_most.duenio").alias("duenio_final"), F.col("count").alias("filas")), f"{out}/nombres")
+    # A table of its own, so that Spark knows how few names change and need not shuffle the rows.
+    changed = write_table(names.where("duenio != duenio_final").select("duenio", "duenio_final"), f"{out}/cambios")
     for table in ("mascota", "visitas"):
         rows = getattr(t, table)
-        merged = rows.join(names.where("duenio != duenio_final"), "duenio", "left").withColumn("duenio", F.coalesce("duenio_final", "duenio"))
+        merged = rows.join(changed, "duenio", "left").withColumn("duenio", F.coalesce("duenio_final", "duenio"))
         write_table(merged.select(rows.columns), f"{out}/{table}.parquet")
-    return names
+    return names.select("duenio", "duenio_final")
 
 
 def erase_owner_data(spark: SparkSession, base_dir: str, owners: DataFrame) -> DataFrame:

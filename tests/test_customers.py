@@ -89,3 +89,11 @@ def test_the_forecast_is_close_to_what_came(spark, data_root):
     assert sum(abs(r.implantes - actual(r)) for r in forecast) <= 1.25 * sum(abs(mean[r.sede_id] - actual(r)) for r in forecast)
     shorter = estimates.implant_forecast_by_site(spark, folder, dt.date(2026, 2, 28)).collect()
     assert {r.mes for r in shorter} == {dt.date(2026, m, 1) for m in range(3, 9)}
+
+
+def test_owner_merge_looks_up_changed_names_only(spark, make_tables):
+    folder = make_tables(mascota=[pet(1, "Ana Paz"), pet(2, "Ana Paz"), pet(3, "Leo Gil")], visitas=[visit(1, "Ana Pas")])
+    pairs = spark.createDataFrame([("Ana Paz", "Ana Pas")], "duenio_a string, duenio_b string")
+    assert customers.owner_merge_apply(spark, folder, pairs).count() == 3
+    changed = spark.read.parquet(f"{job_dir(spark, 'owner_merge_apply', folder)}/cambios")
+    assert [tuple(row) for row in changed.collect()] == [("Ana Pas", "Ana Paz")]

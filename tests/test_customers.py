@@ -97,3 +97,10 @@ def test_owner_merge_looks_up_changed_names_only(spark, make_tables):
     assert customers.owner_merge_apply(spark, folder, pairs).count() == 3
     changed = spark.read.parquet(f"{job_dir(spark, 'owner_merge_apply', folder)}/cambios")
     assert [tuple(row) for row in changed.collect()] == [("Ana Pas", "Ana Paz")]
+
+
+def test_cleanup_looks_up_rarer_spellings_only(spark, make_tables):
+    folder = make_tables(mascota=[pet(1, "Ana Paz", "Sol"), pet(2, "Ana Paz"), pet(3, "ana paz", "Rex"), pet(4, "Leo Gil")])
+    assert sorted(row.duenio for row in cleanup.registry_cleanup(spark, folder).collect()) == ["Ana Paz"] * 3 + ["Leo Gil"]
+    rarer = spark.read.parquet(f"{job_dir(spark, 'registry_cleanup', folder)}/spellings")
+    assert [(row.duenio, row.duenio_final) for row in rarer.collect()] == [("ana paz", "Ana Paz")]

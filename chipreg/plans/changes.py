@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date
+from chipreg.operators.keys import join_changes, key_filter, split_by_keys
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
 from chipreg.sources.schemas import (
@@ -37,15 +38,20 @@ def _rejected(changes: DataFrame, reason: str, code: int | F.Column) -> DataFram
     return changes.withColumn("motivo", F.lit(reason)).withColumn("error_code", code)
 
 
+def _value_error() -> F.Column:
+    """The code of a chip change with a column that does not change or a value over its limit; null for others."""
+    limits = [(F.col("columna") == c) & (F.coalesce(F.length("valor"), F.lit(0)) > CHIP_TEXT_LIMITS[c]) for c in CHANGE_COLUMNS]
+    return (F.when(~F.coalesce(F.col("columna").isin(*CHANGE_COLUMNS), F.lit(False)), ERR_CHECK)
+            .when(reduce(lambda a, b: a | b, limits), ERR_TOO_LONG))
+
+
 def checked_changes(changes: DataFrame, chips: DataFrame) -> DataFrame:
     """Each change once, with ``motivo`` and ``error_code`` if it is invalid: no such
     chip, a value over its column's limit, or a column that does not change."""
     feed = distinct_rows(changes, "change_id")
-    known = chips.select(F.col("id").alias("microchip_id"), F.lit(True).alias("_known"))
-    limits = [(F.col("columna") == c) & (F.coalesce(F.length("valor"), F.lit(0)) > CHIP_TEXT_LIMITS[c]) for c in CHANGE_COLUMNS]
-    code = (F.when(F.col("_known").isNull(), ERR_NO_PARENT)
-            .when(~F.coalesce(F.col("columna").isin(*CHANGE_COLUMNS), F.lit(False)), ERR_CHECK)
-            .when(reduce(lambda a, b: a | b, limits), ERR_TOO_LONG))
+    named, _ = split_by_keys(chips.select("id"), "id", key_filter(changes.select("microchip_id")))
+    known = named.select(F.col("id").alias("microchip_id"), F.lit(True).alias("_known"))
+    code = F.when(F.col("_known").isNull(), ERR_NO_PARENT).otherwise(_value_error())
     marked = feed.join(known, "microchip_id", "left").withColumn("error_code", code).drop("_known")
     reason = F.when(F.col("error_code") == ERR_NO_PARENT, "chip_inexistente").when(F.col("error_code").isNotNull(), "valor_invalido")
     return marked.withColumn("motivo", reason)
@@ -67,10 +73,11 @@ def latest_values(valid: DataFrame) -> DataFrame:
 
 
 def apply_changes(chips: DataFrame, changes: DataFrame) -> DataFrame:
-    """The chip table after the feed: same rows and columns, changed values."""
-    valid, _ = split_changes(changes, chips)
-    wins = latest_values(valid).withColumnRenamed("microchip_id", "id")
-    merged = chips.join(wins, "id", "left")
+    """The chip table after the feed: same rows and columns, changed values.
+
+    Copies of a change don't alter the latest one, and changes of unknown chips meet no row."""
+    wins = latest_values(changes.where(_value_error().isNull())).withColumnRenamed("microchip_id", "id")
+    merged = join_changes(chips, wins, "id", key_filter(changes.select("microchip_id")))
     return merged.select(
         "id", "eliminado", "codigo", "fecha_implantacion",
         *[F.when(F.col(f"{c}_win").isNotNull(), F.col(f"{c}_win.valor"))
@@ -221,10 +228,10 @@ def valid_pet_changes(changes: DataFrame, as_of: dt.date) -> DataFrame:
 
 def apply_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
     """The pet table after the feed: each pet takes all values of its latest valid change."""
-    wins = (valid_pet_changes(changes, as_of)
+    wins = (changes.where(_pet_change_error(as_of).isNull())  # copies of a change don't alter the latest one
             .groupBy(F.col("mascota_id").alias("id"))
             .agg(F.max(F.struct("cambiado_en", "change_id", *PET_VALUES)).alias("_win")))
-    merged = pets.join(wins, "id", "left")
+    merged = join_changes(pets, wins, "id", key_filter(changes.select("mascota_id")))
     return merged.select(*[
         F.when(F.col("_win").isNotNull(), F.col(f"_win.{c}")).otherwise(F.col(c)).alias(c)
         if c in PET_VALUES else F.col(c) for c in pets.columns])
@@ -234,7 +241,8 @@ def rejected_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) ->
     """Changes with invalid values or for unknown pets, with ``motivo`` and ``error_code``."""
     feed = distinct_rows(changes, "change_id")
     error = _pet_change_error(as_of)
-    unknown = feed.where(error.isNull()).join(pets.select(F.col("id").alias("mascota_id")), "mascota_id", "left_anti")
+    named, _ = split_by_keys(pets.select(F.col("id").alias("mascota_id")), "mascota_id", key_filter(changes.select("mascota_id")))
+    unknown = feed.where(error.isNull()).join(named, "mascota_id", "left_anti")
     return (_rejected(feed.where(error.isNotNull()), "valor_invalido", error)
             .unionByName(_rejected(unknown, "mascota_inexistente", ERR_NO_PARENT)))
 

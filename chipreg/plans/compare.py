@@ -1,8 +1,9 @@
 """Comparing two snapshots of a table, cheaply where they hardly differ.
 
 Each snapshot is first reduced to one digest for every few hundred neighbouring
-keys. Only rows in ranges whose digests differ are then joined and compared
-value by value, so the cost follows the changes, not the table.
+keys. In ranges whose digests differ, the rows' hashes are compared. Only rows
+whose hashes differ are then joined and compared value by value, so the cost
+follows the changes, not the table.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date
+from chipreg.operators.keys import key_filter, split_by_keys
 from chipreg.plans.maintenance import without_deleted_chips
 from chipreg.plans.refresh import refresh_tables
 from chipreg.sources.tables import Tables
@@ -40,13 +42,25 @@ def check_key(snapshot: DataFrame, key: str) -> None:
 def differing_ranges(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The ranges of keys (``_range``) in which the snapshots differ.
 
-    A digest adds up a hash of each row; nulls count as a value."""
-    marked = [F.struct(F.col(c).isNull(), F.col(c)) for c in columns]
-    digest = F.sum(F.xxhash64(key, *marked).cast("decimal(38,0)"))
+    A digest adds up a hash of each row."""
+    digest = F.sum(_row_hash(key, columns).cast("decimal(38,0)"))
     sides = [df.groupBy(_range(key).alias("_range")).agg(digest.alias(name)) for df, name in ((before, "_a"), (after, "_b"))]
     return sides[0].join(sides[1], "_range", "full").where("not (_a <=> _b)").select("_range")
 
 
+def differing_keys(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The keys whose rows differ or that only one snapshot has, as ``id``."""
+    near = key_filter(differing_ranges(before, after, key, columns))
+    sides = [split_by_keys(df, _range(key), near)[0].select(F.col(key).alias("id"), _row_hash(key, columns).alias(name))
+             for df, name in ((before, "_a"), (after, "_b"))]
+    return sides[0].join(sides[1], "id", "full").where("not (_a <=> _b)").select("id")
+
+
+def _row_hash(key: str, columns: list[str]) -> F.Column:
+    """A hash of the whole row; nulls count as a value."""
+    return F.xxhash64(key, *[F.struct(F.col(c).isNull(), F.col(c)) for c in columns])
+
+
 def _range(key: str) -> F.Column:
     return F.floor(F.col(key) / RANGE_KEYS)
 
@@ -61,11 +75,9 @@ def compare_snapshots(before: DataFrame, after: DataFrame, key: str, columns: li
     """
     for snapshot in (before, after):
         check_key(snapshot, key)
-    ranges = differing_ranges(before, after, key, columns)
-    sides = []
-    for df, name in ((before, "_a"), (after, "_b")):
-        rows = df.select(F.col(key).alias("id"), F.struct(*columns).alias(name), _range(key).alias("_range"))
-        sides.append(rows.join(ranges, "_range", "left_semi").drop("_range"))
+    changed_keys = key_filter(differing_keys(before, after, key, columns))
+    sides = [split_by_keys(df, key, changed_keys)[0].select(F.col(key).alias("id"), F.struct(*columns).alias(name))
+             for df, name in ((before, "_a"), (after, "_b"))]
     text = lambda side, c: F.col(side)[c].cast("string")
     row = lambda kind, column, old, new: F.struct(
         F.lit(column).cast("string").alias("columna"), F.lit(kind).alias("cambio"), old.alias("antes"), new.alias("despues"))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chipreg.operators.keys import join_changes, key_filter
 from chipreg.operators.registry import link_pets
 from chipreg.sources.tables import Tables
 from chipreg.sources.warehouse import job_dir, write_table
@@ -103,14 +104,10 @@ def cascade_species_id_remap(spark: SparkSession, base_dir: str, mapping: DataFr
 def without_deleted_chips(pets: DataFrame, chips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(pets, chips) without the chips flagged ``eliminado = 1``; pets that pointed
     at them keep their row with a null link."""
-    deleted = chips.where(F.col("eliminado") == 1).select(F.col("id").alias("_gone"))
+    deleted = chips.where(F.col("eliminado") == 1).select(F.col("id").alias("microchip_id"), F.lit(True).alias("_gone"))
     kept = chips.where(~F.col("eliminado").eqNullSafe(1))
-    linked = pets.where(F.col("microchip_id").isNotNull())
-    cleared = linked.join(deleted, linked["microchip_id"] == deleted["_gone"], "left").select(
-        *[F.when(F.col("_gone").isNotNull(), F.lit(None).cast("long"))
-          .otherwise(F.col("microchip_id")).alias("microchip_id")
-          if c == "microchip_id" else F.col(c) for c in pets.columns])
-    return cleared.unionByName(pets.where(F.col("microchip_id").isNull())), kept
+    marked = join_changes(pets, deleted, "microchip_id", key_filter(deleted.select("microchip_id")))
+    return marked.select(*[F.when(F.col("_gone").isNull(), F.col(c)).alias(c) if c == "microchip_id" else F.col(c) for c in pets.columns]), kept
 
 
 def purge_deleted_chips(spark: SparkSession, base_dir: str) -> DataFrame:

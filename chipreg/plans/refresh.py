@@ -43,11 +43,12 @@ def refresh_tables(spark: SparkSession, base_dir: str, as_of: dt.date, out: str)
     chips = write_table(apply_changes(chips, t.chip_changes), f"{out}/microchip")
 
     write_table(rejected_pet_changes(t.mascota, t.pet_changes, as_of), f"{out}/quarantine/pet_changes")
-    pets = write_table(apply_pet_changes(t.mascota, t.pet_changes, as_of), f"{out}/changed_pets")
+    # The feed changes neither ids nor links, so the new pets are checked against those of the given table.
     batch = distinct_rows(t.pet_intake, "fila")
-    accepted, rejected = split_pet_batch(batch, pets, chips, as_of)
+    accepted, rejected = split_pet_batch(batch, t.mascota, chips, as_of)
     write_table(rejected.join(batch, "fila"), f"{out}/quarantine/pet_intake")
-    pets = write_table(pets.unionByName(assign_new_ids(accepted, pets).select(pets.columns)), f"{out}/mascota")
+    new = assign_new_ids(accepted, t.mascota).select(t.mascota.columns)
+    pets = write_table(apply_pet_changes(t.mascota, t.pet_changes, as_of).unionByName(new), f"{out}/mascota")
     return pets, chips
 
 

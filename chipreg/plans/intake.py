@@ -15,12 +15,14 @@ Strict mode fails before writing anything if any row would be rejected.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date
 from chipreg.functions.text import fold
+from chipreg.operators.keys import named_keys
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
 from chipreg.plans.integrity import (
@@ -65,66 +67,48 @@ def clash_rows(df: DataFrame, columna: str, choque: str) -> DataFrame:
                      F.lit(S.ERR_DUPLICATE).alias("error_code"), F.lit(choque).alias("choque"))
 
 
-def _first_per_key(df: DataFrame, order_col: str) -> tuple[DataFrame, DataFrame]:
-    """Splits rows with a non-null ``_key`` into the lowest ``order_col`` row
-    per key and the later ones (grouped minimum joined back)."""
-    first = df.groupBy("_key").agg(F.min(order_col).alias("_first"))
-    joined = df.join(first, "_key")
-    return (joined.where(F.col(order_col) == F.col("_first")).drop("_first"),
-            joined.where(F.col(order_col) > F.col("_first")).drop("_first"))
+def passes(rules: list[tuple[str, str, int, Column]]) -> Column:
+    """Whether a row breaks none of the rules."""
+    return ~reduce(lambda a, b: a | b, [F.coalesce(broken, F.lit(False)) for *_, broken in rules])
 
 
-def split_chip_batch(batch: DataFrame, chips: DataFrame | None, as_of: dt.date,
-                     order_col: str = "fila",
-                     registered_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def _split(rows: DataFrame, key_name: str, rules: list[tuple[str, str, int, Column]], order_col: str,
+           taken: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejections) of rows with a ``_key``, by the row rules and the keys of the
+    registry: ``taken`` ones and, if only ``known`` ones are allowed, those.
+
+    All that is to know about a key is gathered in one row and joined once."""
+    nothing = F.lit(None).cast(rows.schema[order_col].dataType)
+    mark = lambda df, first, is_taken, is_known: df.select("_key", first.alias("_first"), F.lit(is_taken).alias("_taken"), F.lit(is_known).alias("_known"))
+    marks = mark(rows.where(passes(rules) & F.col("_key").isNotNull()), F.col(order_col), False, known is None)
+    marks = marks.unionByName(mark(taken, nothing, True, known is None))
+    if known is not None:
+        marks = marks.unionByName(mark(known, nothing, False, True))
+    keys = marks.groupBy("_key").agg(F.min("_first").alias("_first"), F.max("_taken").alias("_taken"), F.max("_known").alias("_known"))
+    checked = rows.where("_key is not null").join(keys, "_key", "left").unionByName(rows.where("_key is null"), allowMissingColumns=True)
+
+    if known is not None:
+        rules = [*rules, (key_name, RULE_PARENT, S.ERR_NO_PARENT, F.col("_key").isNotNull() & ~F.coalesce("_known", F.lit(False)))]
+    clash = passes(rules) & (F.col("_taken") | (F.col(order_col) > F.col("_first")))
+    rules = [*rules, (key_name, RULE_UNIQUE, S.ERR_DUPLICATE, clash)]
+    rejected = violations(checked, ["fila"], rules, {"choque": F.when(clash, F.when(F.col("_taken"), "existing").otherwise("batch"))})
+    return checked.where(passes(rules)).drop("_key", "_first", "_taken", "_known"), rejected
+
+
+def split_chip_batch(batch: DataFrame, chips: DataFrame, as_of: dt.date, order_col: str = "fila") -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejections) of a chip batch. Rejections hold ``fila,
-    columna, regla, error_code, choque`` (``choque`` only for key clashes).
-
-    Registered codes come from ``chips``, or already folded from
-    ``registered_keys`` (column ``_key``)."""
-    row_bad = violations(batch, ["fila"], chip_row_rules(as_of)).withColumn(
-        "choque", F.lit(None).cast("string"))
-    passing = batch.join(row_bad.select("fila"), "fila", "left_anti")
-    keyed = passing.withColumn("_key", fold("codigo"))
-    registered = registered_keys if registered_keys is not None else \
-        chips.select(fold("codigo").alias("_key"))
-    existing = keyed.join(registered, "_key", "left_semi")
-    fresh = keyed.join(registered, "_key", "left_anti")
-    accepted, later = _first_per_key(fresh, order_col)
-    rejected = (row_bad.unionByName(clash_rows(existing, "codigo", "existing"))
-                .unionByName(clash_rows(later, "codigo", "batch")))
-    return accepted.drop("_key"), rejected
-
-
-def split_pet_batch(batch: DataFrame, pets: DataFrame | None, chips: DataFrame | None,
-                    as_of: dt.date, order_col: str = "fila",
-                    linked_keys: DataFrame | None = None,
-                    chip_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejections) of a pet batch, as :func:`split_chip_batch`.
-
-    Existing chip ids and already-linked chip ids come from ``chips`` and
-    ``pets``, or from ``chip_keys`` and ``linked_keys`` (column ``_key``)."""
-    chip_ids = (chip_keys.select(F.col("_key").alias("microchip_id")) if chip_keys is not None
-                else chips.select(F.col("id").alias("microchip_id")))
-    orphans = (batch.where(F.col("microchip_id").isNotNull())
-               .join(chip_ids, "microchip_id", "left_anti")
-               .select("fila", F.lit("microchip_id").alias("columna"),
-                       F.lit(RULE_PARENT).alias("regla"),
-                       F.lit(S.ERR_NO_PARENT).alias("error_code")))
-    row_bad = violations(batch, ["fila"], pet_row_rules(as_of)).unionByName(orphans).withColumn(
-        "choque", F.lit(None).cast("string"))
-    passing = batch.join(row_bad.select("fila"), "fila", "left_anti")
-    chipless = passing.where(F.col("microchip_id").isNull())
-    keyed = passing.where(F.col("microchip_id").isNotNull()).withColumn("_key", F.col("microchip_id"))
-    linked = linked_keys if linked_keys is not None else \
-        pets.select(F.col("microchip_id").alias("_key")).where(F.col("_key").isNotNull())
-    existing = keyed.join(linked, "_key", "left_semi")
-    fresh = keyed.join(linked, "_key", "left_anti")
-    first, later = _first_per_key(fresh, order_col)
-    accepted = chipless.unionByName(first.drop("_key"))
-    rejected = (row_bad.unionByName(clash_rows(existing, "microchip_id", "existing"))
-                .unionByName(clash_rows(later, "microchip_id", "batch")))
-    return accepted, rejected
+    columna, regla, error_code, choque`` (``choque`` only for key clashes)."""
+    rows = batch.withColumn("_key", fold("codigo"))
+    taken = named_keys(chips.select(fold("codigo").alias("_key")), rows.select("_key"))
+    return _split(rows, "codigo", chip_row_rules(as_of), order_col, taken)
+
+
+def split_pet_batch(batch: DataFrame, pets: DataFrame, chips: DataFrame, as_of: dt.date, order_col: str = "fila") -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejections) of a pet batch, as :func:`split_chip_batch`."""
+    rows = batch.withColumn("_key", F.col("microchip_id"))
+    linked = named_keys(pets.select(F.col("microchip_id").alias("_key")), rows.select("_key"))
+    known = named_keys(chips.select(F.col("id").alias("_key")), rows.select("_key"))
+    return _split(rows, "microchip_id", pet_row_rules(as_of), order_col, linked, known)
 
 
 def assign_new_ids(accepted: DataFrame, table: DataFrame, order_col: str = "fila") -> DataFrame:

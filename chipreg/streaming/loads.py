@@ -28,7 +28,7 @@ from chipreg.operators.registry import distinct_rows
 from chipreg.plans.attempts import LOG_COLUMNS, log_events
 from chipreg.plans.changes import CHANGE_COLUMNS, checked_changes, latest_values
 from chipreg.plans.intake import (
-    CHIP_COLUMNS, PET_COLUMNS, chip_row_rules, clash_rows, pet_row_rules, registry_table_path, split_chip_batch,
+    CHIP_COLUMNS, PET_COLUMNS, chip_row_rules, clash_rows, passes, pet_row_rules, registry_table_path, split_chip_batch,
     split_pet_batch,
 )
 from chipreg.sources.tables import Tables, stream_table
@@ -47,13 +47,6 @@ def _with_new_keys(stream: DataFrame, key: Column, valid: Column) -> DataFrame:
     return stream.dropDuplicates(["fila"]).unionByName(claimed, allowMissingColumns=True)
 
 
-def _valid(rules: list[tuple[str, str, int, Column]]) -> Column:
-    broken = F.lit(False)
-    for *_, breaks in rules:
-        broken = broken | F.coalesce(breaks, F.lit(False))
-    return ~broken
-
-
 def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, source: str, columns: list[str],
                    key: Column, key_name: str, valid: Column, split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
                    as_of: dt.date, max_files_per_trigger: int | None) -> DataFrame:
@@ -97,27 +90,19 @@ def _intake_stream(spark: SparkSession, base_dir: str, job: str, table: str, sou
     return done.select("fila", "id", *columns)
 
 
-def _registered(keys: DataFrame, rows: DataFrame, key: Column) -> DataFrame:
-    """Those of the registry's ``keys`` (column ``_key``) that a micro-batch names.
-
-    The few keys of the batch go to the registry's key column, not the other way round."""
-    checkpoint_root(rows.sparkSession)
-    return keys.join(rows.select(key.alias("_key")).distinct(), "_key", "left_semi").checkpoint()
-
-
 def chip_intake_stream_load(spark: SparkSession, base_dir: str,
                             as_of: dt.date | str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Validates and appends chip intake rows as they arrive; returns every
     accepted row with its id. Rejected rows go to the quarantine table."""
     as_of = as_date(as_of)
-    codes = Tables(spark, base_dir).microchip.select(fold("codigo").alias("_key"))
+    chips = Tables(spark, base_dir).microchip
 
     def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return split_chip_batch(rows, None, as_of, order_col="_arrival", registered_keys=_registered(codes, rows, fold("codigo")))
+        return split_chip_batch(rows, chips, as_of, order_col="_arrival")
 
     return _intake_stream(spark, base_dir, "chip_intake_stream_load", "microchip", "chip_intake", CHIP_COLUMNS, fold("codigo"),
-                          "codigo", _valid(chip_row_rules(as_of)), split, as_of, max_files_per_trigger)
+                          "codigo", passes(chip_row_rules(as_of)), split, as_of, max_files_per_trigger)
 
 
 CHIP_INTAKE_STREAM_LOAD_SQL = """
@@ -149,15 +134,12 @@ def pet_intake_stream_load(spark: SparkSession, base_dir: str,
     accepted row with its id. Text is stored as given."""
     as_of = as_date(as_of)
     t = Tables(spark, base_dir)
-    chip = F.col("microchip_id")
-    chips, links = t.microchip.select(F.col("id").alias("_key")), t.mascota.select(chip.alias("_key")).where("_key is not null")
 
     def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return split_pet_batch(rows, None, None, as_of, order_col="_arrival",
-                               linked_keys=_registered(links, rows, chip), chip_keys=_registered(chips, rows, chip))
+        return split_pet_batch(rows, t.mascota, t.microchip, as_of, order_col="_arrival")
 
-    return _intake_stream(spark, base_dir, "pet_intake_stream_load", "mascota", "pet_intake", PET_COLUMNS, chip,
-                          "microchip_id", _valid(pet_row_rules(as_of)), split, as_of, max_files_per_trigger)
+    return _intake_stream(spark, base_dir, "pet_intake_stream_load", "mascota", "pet_intake", PET_COLUMNS, F.col("microchip_id"),
+                          "microchip_id", passes(pet_row_rules(as_of)), split, as_of, max_files_per_trigger)
 
 
 PET_INTAKE_STREAM_LOAD_SQL = """

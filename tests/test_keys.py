@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chipreg.operators import keys
-from chipreg.plans import changes, compare, maintenance
+from chipreg.plans import changes, compare, intake, maintenance
 from chipreg.sources import schemas
 
 NOW, AS_OF = dt.datetime(2026, 5, 1), dt.date(2026, 12, 31)
@@ -65,3 +65,11 @@ def test_only_differing_keys_are_compared(spark):
     rows = pets(spark)
     after = rows.where("id != 8").withColumn("nombre", F.when(F.col("id") == 5, "z").otherwise(F.col("nombre")))
     assert {r.id for r in compare.differing_keys(rows, after, "id", ["nombre", "raza"]).collect()} == {5, 8}
+
+
+def test_a_pet_batch_is_joined_once_for_all_its_rules(spark, shuffled_joins):
+    batch = spark.createDataFrame([(f, 0, "a", "b", None, None, "c", chip, NOW) for f, chip in enumerate((3, 1990, 1990, 2500, None, 2001))], schemas.PET_INTAKE)
+    accepted, rejected = intake.split_pet_batch(batch, pets(spark, 10), chips(spark), AS_OF)
+    assert {r.fila for r in accepted.collect()} == {1, 4}
+    assert {(r.fila, r.error_code, r.choque) for r in rejected.collect()} == {(0, 1062, "existing"), (2, 1062, "batch"), (3, 1452, None), (5, 1452, None)}
+    assert accepted._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1

@@ -49,3 +49,23 @@ def named_keys(keys: DataFrame, names: DataFrame) -> DataFrame:
     checkpoint_root(keys.sparkSession)
     may, _ = split_by_keys(keys, keys.columns[0], key_filter(names))
     return may.distinct().join(names, keys.columns[0], "left_semi").checkpoint()
+
+
+def mark_missing(rows: DataFrame, key: str, names: DataFrame) -> DataFrame:
+    """Adds ``_missing``: whether a row's ``key`` is null or not in the only column of a large table's ``names``.
+
+    Only bare keys are compared; of the rows themselves, those of missing keys are shuffled."""
+    checkpoint_root(rows.sparkSession)
+    keys = rows.select(key)
+    named, _ = split_by_keys(names.toDF(key), key, key_filter(keys))
+    missing = keys.where(F.col(key).isNotNull()).distinct().join(named, key, "left_anti").checkpoint()
+    marked = join_changes(rows, missing.withColumn("_missing", F.lit(True)), key, key_filter(missing))
+    return marked.withColumn("_missing", F.col(key).isNull() | F.col("_missing").isNotNull())
+
+
+def split_off(rows: DataFrame, found: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(``found`` with the columns of the rows that have its keys, all other rows), for few ``found`` among many rows."""
+    checkpoint_root(rows.sparkSession)
+    found = found.checkpoint()
+    may, others = split_by_keys(rows, key, key_filter(found.select(key)))
+    return found.join(may, key), others.unionByName(may.join(found, key, "left_anti"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date
-from chipreg.operators.keys import join_changes, key_filter, split_by_keys
+from chipreg.operators.keys import join_changes, key_filter, mark_missing
 from chipreg.operators.numbering import dense_number
 from chipreg.operators.registry import distinct_rows
 from chipreg.sources.schemas import (
@@ -33,11 +33,6 @@ from chipreg.sources.warehouse import job_dir, write_table
 CHANGE_COLUMNS = ("veterinaria", "observaciones")
 
 
-def _rejected(changes: DataFrame, reason: str, code: int | F.Column) -> DataFrame:
-    code = F.lit(code) if isinstance(code, int) else code
-    return changes.withColumn("motivo", F.lit(reason)).withColumn("error_code", code)
-
-
 def _value_error() -> F.Column:
     """The code of a chip change with a column that does not change or a value over its limit; null for others."""
     limits = [(F.col("columna") == c) & (F.coalesce(F.length("valor"), F.lit(0)) > CHIP_TEXT_LIMITS[c]) for c in CHANGE_COLUMNS]
@@ -48,13 +43,10 @@ def _value_error() -> F.Column:
 def checked_changes(changes: DataFrame, chips: DataFrame) -> DataFrame:
     """Each change once, with ``motivo`` and ``error_code`` if it is invalid: no such
     chip, a value over its column's limit, or a column that does not change."""
-    feed = distinct_rows(changes, "change_id")
-    named, _ = split_by_keys(chips.select("id"), "id", key_filter(changes.select("microchip_id")))
-    known = named.select(F.col("id").alias("microchip_id"), F.lit(True).alias("_known"))
-    code = F.when(F.col("_known").isNull(), ERR_NO_PARENT).otherwise(_value_error())
-    marked = feed.join(known, "microchip_id", "left").withColumn("error_code", code).drop("_known")
+    code = F.when(F.col("_missing"), ERR_NO_PARENT).otherwise(_value_error())
+    marked = mark_missing(changes, "microchip_id", chips.select("id")).withColumn("error_code", code).drop("_missing")
     reason = F.when(F.col("error_code") == ERR_NO_PARENT, "chip_inexistente").when(F.col("error_code").isNotNull(), "valor_invalido")
-    return marked.withColumn("motivo", reason)
+    return distinct_rows(marked.withColumn("motivo", reason), "change_id")
 
 
 def split_changes(changes: DataFrame, chips: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -239,12 +231,10 @@ def apply_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> Da
 
 def rejected_pet_changes(pets: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
     """Changes with invalid values or for unknown pets, with ``motivo`` and ``error_code``."""
-    feed = distinct_rows(changes, "change_id")
     error = _pet_change_error(as_of)
-    named, _ = split_by_keys(pets.select(F.col("id").alias("mascota_id")), "mascota_id", key_filter(changes.select("mascota_id")))
-    unknown = feed.where(error.isNull()).join(named, "mascota_id", "left_anti")
-    return (_rejected(feed.where(error.isNotNull()), "valor_invalido", error)
-            .unionByName(_rejected(unknown, "mascota_inexistente", ERR_NO_PARENT)))
+    marked = mark_missing(changes, "mascota_id", pets.select("id")).where(error.isNotNull() | F.col("_missing"))
+    reason = F.when(error.isNotNull(), "valor_invalido").otherwise("mascota_inexistente")
+    return distinct_rows(marked.select(*changes.columns, reason.alias("motivo"), F.coalesce(error, F.lit(ERR_NO_PARENT)).alias("error_code")), "change_id")
 
 
 def pet_change_upsert(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chipreg.functions.dates import as_date
 from chipreg.functions.text import fold
+from chipreg.operators.keys import split_off
 from chipreg.operators.registry import CHIP_DETAIL, distinct_rows
 from chipreg.plans.changes import apply_changes, apply_pet_changes, rejected_pet_changes, split_changes
 from chipreg.plans.intake import assign_new_ids, split_chip_batch, split_pet_batch
@@ -34,9 +35,9 @@ def refresh_tables(spark: SparkSession, base_dir: str, as_of: dt.date, out: str)
     changes, pet changes, new pets. Each step works on the tables that the one
     before left; what it rejects goes to ``quarantine`` with its error code."""
     t = Tables(spark, base_dir)
-    batch = distinct_rows(t.chip_intake, "fila")
-    accepted, rejected = split_chip_batch(batch, t.microchip, as_of)
-    write_table(rejected.join(batch, "fila"), f"{out}/quarantine/chip_intake")
+    batch = write_table(distinct_rows(t.chip_intake, "fila"), f"{out}/batch/chip_intake")
+    rejected, accepted = split_off(batch, split_chip_batch(batch, t.microchip, as_of)[1], "fila")
+    write_table(rejected, f"{out}/quarantine/chip_intake")
     new = write_table(assign_new_ids(accepted, t.microchip).select(t.microchip.columns), f"{out}/new_chips")
     chips = t.microchip.unionByName(new)
     write_table(split_changes(t.chip_changes, chips)[1], f"{out}/quarantine/chip_changes")
@@ -44,9 +45,9 @@ def refresh_tables(spark: SparkSession, base_dir: str, as_of: dt.date, out: str)
 
     write_table(rejected_pet_changes(t.mascota, t.pet_changes, as_of), f"{out}/quarantine/pet_changes")
     # The feed changes neither ids nor links, so the new pets are checked against those of the given table.
-    batch = distinct_rows(t.pet_intake, "fila")
-    accepted, rejected = split_pet_batch(batch, t.mascota, chips, as_of)
-    write_table(rejected.join(batch, "fila"), f"{out}/quarantine/pet_intake")
+    batch = write_table(distinct_rows(t.pet_intake, "fila"), f"{out}/batch/pet_intake")
+    rejected, accepted = split_off(batch, split_pet_batch(batch, t.mascota, chips, as_of)[1], "fila")
+    write_table(rejected, f"{out}/quarantine/pet_intake")
     new = assign_new_ids(accepted, t.mascota).select(t.mascota.columns)
     pets = write_table(apply_pet_changes(t.mascota, t.pet_changes, as_of).unionByName(new), f"{out}/mascota")
     return pets, chips

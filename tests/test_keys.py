@@ -73,3 +73,19 @@ def test_a_pet_batch_is_joined_once_for_all_its_rules(spark, shuffled_joins):
     assert {r.fila for r in accepted.collect()} == {1, 4}
     assert {(r.fila, r.error_code, r.choque) for r in rejected.collect()} == {(0, 1062, "existing"), (2, 1062, "batch"), (3, 1452, None), (5, 1452, None)}
     assert accepted._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+
+
+def test_changes_of_known_rows_are_not_shuffled(spark, shuffled_joins):
+    feed = spark.createDataFrame([(i, i, "veterinaria", "b", NOW) for i in range(1000)] + [(1000, 99999, "veterinaria", "x", NOW)] * 2
+                                 + [(1001, None, "veterinaria", "x", NOW), (1002, 5, "id", "x", NOW)], "change_id long, microchip_id long, columna string, valor string, cambiado_en timestamp").coalesce(1)
+    marked = keys.mark_missing(feed, "microchip_id", chips(spark).select("id"))
+    assert marked.count() == 1004 and {r.microchip_id for r in marked.where("_missing").collect()} == {99999, None} and moved(marked) < 10
+    rejected = changes.split_changes(feed, chips(spark))[1]
+    assert sorted((r.change_id, r.error_code) for r in rejected.collect()) == [(1000, 1452), (1001, 1452), (1002, schemas.ERR_CHECK)]
+
+
+def test_accepted_rows_of_a_batch_are_not_shuffled(spark, shuffled_joins):
+    found = spark.createDataFrame([(3, "x"), (3, "y"), (8, "x")], "id long, regla string")
+    rejected, accepted = keys.split_off(chips(spark), found, "id")
+    assert sorted((r.id, r.regla, r.codigo) for r in rejected.collect()) == [(3, "x", "C3"), (3, "y", "C3"), (8, "x", "C8")]
+    assert accepted.count() == 1998 and accepted.where("id in (3, 8)").isEmpty() and moved(accepted) < 10

@@ -25,7 +25,7 @@ from chipreg.functions.dates import as_date
 from chipreg.functions.text import fold_sql
 from chipreg.plans.attempts import attempt_audit_log
 from chipreg.plans.benchmark import benchmark_run_summary
-from chipreg.plans.refresh import refresh_tables
+from chipreg.plans.refresh import refreshed
 from chipreg.sources.tables import Tables
 from chipreg.sources.warehouse import job_dir, publish_folder, published_folder, write_table
 
@@ -178,13 +178,13 @@ def registry_database_publish(spark: SparkSession, base_dir: str, as_of: dt.date
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     _present(spark, database, [*CATALOGS, *BUCKET_KEYS, "tx_log", "bench_results", *VIEWS])
     given = Tables(spark, base_dir)
-    pets, chips = refresh_tables(spark, base_dir, as_of, f"{folder}/refresh")
+    pets, chips = refreshed(spark, base_dir, as_of, f"{folder}/refresh")
     contents = {
         **{name: getattr(given, name) for name in CATALOGS},
         "microchip": chips.select(given.microchip.columns), "mascota": pets.select(given.mascota.columns),
         "tx_log": attempt_audit_log(spark, base_dir), "bench_results": benchmark_run_summary(spark, base_dir),
     }
-    buckets = min(MOST_BUCKETS, max(4, chips.count() // BUCKET_ROWS))
+    buckets = min(MOST_BUCKETS, max(4, given.microchip.count() // BUCKET_ROWS))
     definitions = []
     for name, df in contents.items():
         definitions.append(_table(df, name, folder, buckets))

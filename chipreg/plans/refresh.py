@@ -30,10 +30,10 @@ def _refresh_dir(spark: SparkSession, base_dir: str, as_of: dt.date) -> str:
     return job_dir(spark, "registry_refresh", base_dir, as_of)
 
 
-def refresh_tables(spark: SparkSession, base_dir: str, as_of: dt.date, out: str) -> tuple[DataFrame, DataFrame]:
-    """(pets, chips) after all pending inputs, written below ``out``: new chips, chip
+def refreshed(spark: SparkSession, base_dir: str, as_of: dt.date, out: str) -> tuple[DataFrame, DataFrame]:
+    """(pets, chips) after all pending inputs, for the caller to write: new chips, chip
     changes, pet changes, new pets. Each step works on the tables that the one
-    before left; what it rejects goes to ``quarantine`` with its error code."""
+    before left; what it rejects goes to ``quarantine`` below ``out`` with its error code."""
     t = Tables(spark, base_dir)
     batch = write_table(distinct_rows(t.chip_intake, "fila"), f"{out}/batch/chip_intake")
     rejected, accepted = split_off(batch, split_chip_batch(batch, t.microchip, as_of)[1], "fila")
@@ -41,16 +41,20 @@ def refresh_tables(spark: SparkSession, base_dir: str, as_of: dt.date, out: str)
     new = write_table(assign_new_ids(accepted, t.microchip).select(t.microchip.columns), f"{out}/new_chips")
     chips = t.microchip.unionByName(new)
     write_table(split_changes(t.chip_changes, chips)[1], f"{out}/quarantine/chip_changes")
-    chips = write_table(apply_changes(chips, t.chip_changes), f"{out}/microchip")
 
     write_table(rejected_pet_changes(t.mascota, t.pet_changes, as_of), f"{out}/quarantine/pet_changes")
-    # The feed changes neither ids nor links, so the new pets are checked against those of the given table.
+    # The feeds change neither ids nor links, so the new pets are checked against those from before.
     batch = write_table(distinct_rows(t.pet_intake, "fila"), f"{out}/batch/pet_intake")
     rejected, accepted = split_off(batch, split_pet_batch(batch, t.mascota, chips, as_of)[1], "fila")
     write_table(rejected, f"{out}/quarantine/pet_intake")
     new = assign_new_ids(accepted, t.mascota).select(t.mascota.columns)
-    pets = write_table(apply_pet_changes(t.mascota, t.pet_changes, as_of).unionByName(new), f"{out}/mascota")
-    return pets, chips
+    return apply_pet_changes(t.mascota, t.pet_changes, as_of).unionByName(new), apply_changes(chips, t.chip_changes)
+
+
+def refresh_tables(spark: SparkSession, base_dir: str, as_of: dt.date, out: str) -> tuple[DataFrame, DataFrame]:
+    """(pets, chips) of :func:`refreshed`, written below ``out``."""
+    pets, chips = refreshed(spark, base_dir, as_of, out)
+    return write_table(pets, f"{out}/mascota"), write_table(chips, f"{out}/microchip")
 
 
 def registry_refresh(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None) -> DataFrame:

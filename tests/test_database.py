@@ -5,6 +5,7 @@ import os
 import pytest
 
 from chipreg.plans import attempts, database, generate, privacy, refresh, reports, views
+from chipreg.sources.tables import is_dir
 
 DB = "registro"
 SAME_AS = {
@@ -56,6 +57,11 @@ def test_reports_link_pets_and_chips_without_a_shuffle(spark, folder, published,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_pets_and_chips_are_written_once(spark, published):
+    folder = database.published_folder(spark, database._home(spark, DB))
+    assert all(is_dir(spark, f"{folder}/{name}") and not is_dir(spark, f"{folder}/refresh/{name}") for name in ("mascota", "microchip"))
+
+
 def test_inserts_take_defaults_and_show_in_views(spark, folder):
     database.registry_database_publish(spark, folder, database="pruebas")
     spark.sql("INSERT INTO pruebas.microchip (id, codigo) VALUES (-5, 'CHIP-NEW')")
